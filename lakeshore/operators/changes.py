@@ -98,13 +98,15 @@ def upsert(target: DataFrame, updates: DataFrame, key: str, seq: str,
     return untouched.unionByName(merged)
 
 
-def soft_delete(state: DataFrame, key: str, deleted: Column,
+def soft_delete(state: DataFrame, key: str, deleted: str,
                 flag: str = "deleted") -> DataFrame:
-    """Rows stay, but a deleted row keeps only its key; every other column is NULL."""
-    others = [c for c in state.columns if c != key]
+    """Rows stay, but a row whose boolean column ``deleted`` is true keeps only its key;
+    every other column is NULL. The marker is returned as ``flag``."""
+    d = F.col(deleted)
+    others = [c for c in state.columns if c not in (key, deleted)]
     return state.select(
-        key, *[F.when(deleted, F.lit(None)).otherwise(F.col(c)).alias(c) for c in others],
-        deleted.alias(flag))
+        key, *[F.when(d, F.lit(None)).otherwise(F.col(c)).alias(c) for c in others],
+        d.alias(flag))
 
 
 def update_where(df: DataFrame, cond: Column, assignments: Mapping[str, Column],
