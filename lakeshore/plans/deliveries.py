@@ -373,3 +373,27 @@ UNION ALL
 SELECT 'right', 'where', count(DISTINCT d.delivery_id)
 FROM deliveries d RIGHT JOIN delivery_suppliers s ON d.supplier_id = s.supplier_id WHERE s.country = 'Ardenia'
 """
+
+
+def supplier_name_key(name: str) -> str:
+    """Comparable form of a supplier name: NFC-normalised, trimmed, lower-cased."""
+    import unicodedata
+
+    return unicodedata.normalize("NFC", name).strip().lower()
+
+
+def ordered_slow_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a per-row Python function over suppliers in parallel batches; every output row
+    keeps its input position (1..n by supplier id), fixed before the parallel step."""
+    from lakeshore.operators.udfs import map_ordered
+
+    s = _suppliers(spark, data_dir)
+    return map_ordered(s, supplier_name_key, "name", "name_key", "string", ["supplier_id"],
+                       bucket=F.floor(F.col("supplier_id") / 4096), keep=["supplier_id"])
+
+
+ORDERED_SLOW_ENRICHMENT_SQL = """
+SELECT row_number() OVER (ORDER BY supplier_id) AS position, supplier_id,
+       lower(trim(nfc_normalize(name))) AS name_key
+FROM delivery_suppliers
+"""

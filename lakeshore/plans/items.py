@@ -330,3 +330,23 @@ def address_clean_udf(spark: SparkSession, data_dir: str) -> DataFrame:
     spark.udf.register("address_clean", fn)
     a = _addresses(spark, data_dir)
     return a.select("item_id", "actual_date", "address", fn("address").alias("address_clean"))
+
+
+def item_price_satellite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data-vault satellite of item prices: a row only when an item's price changes (NULL
+    equal to NULL), with a hash of the price (``md5('')`` for NULL)."""
+    from lakeshore.operators.modelling import vault_satellite
+
+    versions = price_versions(_prices(spark, data_dir))
+    hash_diff = F.md5(F.coalesce(F.col("price").cast("string"), F.lit("")))
+    return vault_satellite(versions, "item_id", "actual_date", hash_diff, ["price"])
+
+
+ITEM_PRICE_SATELLITE_SQL = VERSIONS_SQL + """
+SELECT item_id, load_date, price, hash_diff FROM (
+  SELECT item_id, actual_date AS load_date, price,
+         md5(coalesce(CAST(price AS VARCHAR), '')) AS hash_diff,
+         lag(price) OVER (PARTITION BY item_id ORDER BY actual_date) AS prev,
+         row_number() OVER (PARTITION BY item_id ORDER BY actual_date) AS rn
+  FROM versions) WHERE rn = 1 OR prev IS DISTINCT FROM price
+"""
