@@ -172,12 +172,17 @@ def accounts_upsert_by_currency(spark: SparkSession, data_dir: str,
                     .join(upserts.select(KEY, "currency"), [KEY, "currency"], "left_anti"))
             new_rows = upserts.select(*current.columns)
             moved_from = current.join(deleted, KEY, "left_semi").select("currency")
-        touched = new_rows.select("currency").unionByName(moved_from).distinct()
+        touched = store_parquet(new_rows.select("currency").unionByName(moved_from).distinct(),
+                                f"{base}/{scope}_touched")
         rewritten = kept.join(touched, "currency", "left_semi").unionByName(new_rows)
         staged = store_parquet(rewritten, f"{base}/{scope}_staged", ["currency"])
+        # Partitions left without rows are not rewritten by a dynamic overwrite; they are
+        # recorded and excluded on read.
+        emptied = store_parquet(
+            touched.join(staged.select("currency").distinct(), "currency", "left_anti"),
+            f"{base}/{scope}_emptied")
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("currency").parquet(table))
-        emptied = touched.join(staged.select("currency").distinct(), "currency", "left_anti")
         final = spark.read.parquet(table).join(emptied, "currency", "left_anti")
         out.append(final.select(F.lit(scope).alias("key_scope"), *ACCOUNT_COLS))
     return out[0].unionByName(out[1])

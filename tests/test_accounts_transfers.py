@@ -28,3 +28,16 @@ from tests.oracle import assert_same
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_matches_sql(spark, data_dir, job, sql):
     assert_same(job(spark, data_dir), data_dir, sql)
+
+
+def test_upsert_by_currency_scopes(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    out = accounts.accounts_upsert_by_currency(spark, data_dir)
+    glob = out.where(F.col("key_scope") == "global").drop("key_scope")
+    local = out.where(F.col("key_scope") == "local").drop("key_scope")
+    current = accounts.accounts_current(spark, data_dir)
+    assert glob.exceptAll(current).isEmpty() and current.exceptAll(glob).isEmpty()
+    # Local keys are unique per currency partition, and every current row is present.
+    assert local.groupBy("currency", "account_id").count().where("count > 1").isEmpty()
+    assert current.exceptAll(local).isEmpty()
