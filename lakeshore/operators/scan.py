@@ -30,26 +30,42 @@ def global_positions(df: DataFrame, order: Sequence[Column], bucket: Column,
     Each slice is numbered on its own, and slice offsets come from a window over the
     per-slice counts (one row per slice).
     """
-    sliced = df.withColumn(_B, bucket)
-    counts = sliced.groupBy(_B).agg(F.count(F.lit(1)).alias("_cnt"))
+    sliced = df.withColumn(_B, bucket).repartition(_B)
+    local = _stored(sliced.withColumn("_ln", F.row_number().over(
+        Window.partitionBy(_B).orderBy(*order))))
+    counts = local.groupBy(_B).agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select(
         _B, F.coalesce(F.sum("_cnt").over(
             Window.orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .alias("_off"))
-    local = sliced.withColumn("_ln", F.row_number().over(
-        Window.partitionBy(_B).orderBy(*order)))
     return (local.join(offsets, _B)
             .withColumn(name, (F.col("_off") + F.col("_ln")).cast("long"))
             .drop(_B, "_off", "_ln"))
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    The per-slice summary and the row-level pass both read the stored rows, so the input
+    (often a deduplication) is computed once, and a lost executor costs a re-read, not a
+    recomputation. The stored rows keep their partitioning.
+    """
+    return df.checkpoint(eager=True)
+
+
+def _slices(df: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
+    """Rows hash-partitioned on ``(keys, slice)``: the one shuffle of the scan. Windows,
+    per-slice summaries and the join back all run on this partitioning."""
+    return df.withColumn(_B, bucket).repartition(*keys, _B)
+
+
 def keyed_positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                     bucket: Column, name: str = "seq_no") -> DataFrame:
     """Position 1..n of each row within its key, in ``order``; hot keys stay split."""
-    sliced = df.withColumn(_B, bucket)
-    local = sliced.withColumn("_ln", F.row_number().over(
-        Window.partitionBy(*keys, _B).orderBy(*order)))
-    counts = sliced.groupBy(*keys, _B).agg(F.count(F.lit(1)).alias("_cnt"))
+    sliced = _slices(df, keys, bucket)
+    local = _stored(sliced.withColumn("_ln", F.row_number().over(
+        Window.partitionBy(*keys, _B).orderBy(*order))))
+    counts = local.groupBy(*keys, _B).agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select(*keys, _B, F.coalesce(
         F.sum("_cnt").over(_earlier(keys)), F.lit(0)).alias("_off"))
     return (local.join(offsets, [*keys, _B])
@@ -64,13 +80,14 @@ def keyed_runs(df: DataFrame, keys: Sequence[str], order: Sequence[Column], buck
     Returns ``keys, run_no, value, first_<time_col>, run_length``. A row starts a run when
     it is the key's first row or its value differs from the previous row's (NULL equal to
     NULL). Run numbers are global per key: the run starts of earlier slices are carried
-    forward as a count.
+    forward as a count. ``order`` must be a total order within a key (end it with a
+    unique column), since two window passes must agree on it.
     """
     v = F.col(value)
     w_local = Window.partitionBy(*keys, _B).orderBy(*order)
-    sliced = df.withColumn(_B, bucket)
-    local = (sliced.withColumn("_ln", F.row_number().over(w_local))
-             .withColumn("_prev", F.lag(v).over(w_local)))
+    sliced = _slices(df, keys, bucket)
+    local = _stored(sliced.withColumn("_ln", F.row_number().over(w_local))
+                    .withColumn("_prev", F.lag(v).over(w_local)))
     inner_start = (F.col("_ln") > 1) & ~F.col("_prev").eqNullSafe(v)
     summary = local.groupBy(*keys, _B).agg(
         F.max_by(v, F.col("_ln")).alias("_last"),
@@ -109,19 +126,21 @@ def keyed_interval_islands(df: DataFrame, keys: Sequence[str], start: str, end:
     ``keys, island_start, island_end, members``.
     """
     s, e = F.col(start), F.col(end)
-    sliced = df.withColumn(_B, bucket)
+    sliced = _slices(df, keys, bucket)
     w_local = Window.partitionBy(*keys, _B).orderBy(start)
-    local = sliced.withColumn("_prev_end", F.max(e).over(
-        w_local.rowsBetween(Window.unboundedPreceding, -1)))
-    end_carry = (sliced.groupBy(*keys, _B).agg(F.max(e).alias("_slice_end"))
+    local = _stored(sliced.withColumn("_prev_end", F.max(e).over(
+        w_local.rowsBetween(Window.unboundedPreceding, -1))))
+    end_carry = (local.groupBy(*keys, _B).agg(F.max(e).alias("_slice_end"))
                  .select(*keys, _B, F.max("_slice_end").over(_earlier(keys)).alias("_carry")))
     flagged = (local.join(end_carry, [*keys, _B])
                .withColumn("_reach", F.greatest("_prev_end", "_carry")))
     flagged = flagged.withColumn(
         "_opens", F.col("_reach").isNull() | (s > F.col("_reach")))
+    # A range frame takes every row with a start up to this one, ties included, so rows
+    # sharing a start always land in the same island whatever order ties are sorted in.
     local_open = F.max(F.when(F.col("_opens"), s)).over(
-        w_local.rowsBetween(Window.unboundedPreceding, 0))
-    flagged = flagged.withColumn("_local_open", local_open)
+        w_local.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    flagged = _stored(flagged.withColumn("_local_open", local_open))
     open_carry = (flagged.groupBy(*keys, _B)
                   .agg(F.max(F.when(F.col("_opens"), s)).alias("_slice_open"))
                   .select(*keys, _B,

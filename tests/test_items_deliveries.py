@@ -70,3 +70,26 @@ def test_address_clean_sql_and_dataframe_agree(spark, data_dir):
 def test_hub_rerun_adds_nothing(spark, data_dir):
     hub = deliveries.supplier_hub(spark, data_dir)
     assert deliveries.supplier_hub(spark, data_dir, existing=hub).count() == 0
+
+
+def test_interval_islands_small_cases(spark):
+    from lakeshore.operators.scan import keyed_interval_islands
+    cases = {
+        1: ([(1, 2), (2, 3), (4, 5)], [(1, 3, 2), (4, 5, 1)]),
+        2: ([(1, 2), (4, 5)], [(1, 2, 1), (4, 5, 1)]),
+        3: ([(2, 2), (2, 5)], [(2, 5, 2)]),
+        4: ([(1, 2), (2, 3), (3, 4)], [(1, 4, 3)]),
+        5: ([(1, 10), (2, 3)], [(1, 10, 2)]),
+        6: ([(1, 2)], [(1, 2, 1)]),
+        7: ([(5, 6), (5, 6), (1, 5), (7, 8), (7, 9), (9, 9)], [(1, 6, 3), (7, 9, 3)]),
+    }
+    rows = [(k, s, e) for k, (iv, _) in cases.items() for s, e in iv]
+    df = spark.createDataFrame(rows, "k int, s int, e int")
+    from pyspark.sql import functions as F
+    # Slices of width 3 force islands to cross slice boundaries.
+    got = keyed_interval_islands(df, ["k"], "s", "e", F.floor(F.col("s") / 3)).collect()
+    by_key = {}
+    for r in got:
+        by_key.setdefault(r.k, []).append((r.island_start, r.island_end, r.members))
+    for k, (_, want) in cases.items():
+        assert sorted(by_key[k]) == want, k
