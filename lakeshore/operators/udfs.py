@@ -37,14 +37,19 @@ def reduce_by_key(df: DataFrame, key: str, value: str, *,
             rows = [(k, *s) for k, s in states.items()]
             yield pd.DataFrame(rows, columns=[key, *names])
 
-    def final(pdf: pd.DataFrame) -> pd.DataFrame:
-        acc = None
-        for s in pdf[names].itertuples(index=False, name=None):
-            acc = s if acc is None else merge(acc, s)
-        return pd.DataFrame([(pdf[key].iloc[0], *acc)], columns=[key, *names])
+    def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        merged: dict = {}
+        for pdf in batches:
+            for k, *state in pdf[[key, *names]].itertuples(index=False, name=None):
+                state = tuple(state)
+                merged[k] = state if k not in merged else merge(merged[k], state)
+        if merged:
+            yield pd.DataFrame([(k, *s) for k, s in merged.items()], columns=[key, *names])
 
     partials = df.select(key, value).mapInPandas(partial, partial_schema)
-    return partials.groupBy(key).applyInPandas(final, partial_schema)
+    # All partial states of a key meet in one partition; each holds at most one state per
+    # input partition, so a hot key adds only a few rows there.
+    return partials.repartition(key).mapInPandas(final, partial_schema)
 
 
 def map_partitions(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame],

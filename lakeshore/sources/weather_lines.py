@@ -20,35 +20,41 @@ def parse_weather_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``obs_date``, ``zip``, ``temp``, ``valid`` and ``reason`` to each line row.
 
     ``obs_date``, ``zip`` and ``temp`` are set only for valid lines; ``reason`` only for
-    invalid ones.
+    invalid ones. The parse runs in stages (split, trim, type, judge) so every field is
+    split, trimmed and converted once per line.
     """
-    fields = F.split(F.col(line_col), ",", -1)
-    n = F.size(fields)
-    raw_date = F.trim(F.get(fields, 0), F.lit(FIELD_TRIM))
-    raw_zip = F.trim(F.get(fields, 1), F.lit(FIELD_TRIM))
-    raw_temp = F.trim(F.get(fields, 2), F.lit(FIELD_TRIM))
-    date_ok = raw_date.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-    parsed_date = F.try_to_date(raw_date, "yyyy-MM-dd")
-    zip_ok = raw_zip.rlike(r"^[0-9]{6}$")
-    temp_ok = raw_temp.rlike(r"^-?[0-9]+$")
-    temp_val = raw_temp.try_cast("long")
+    trim_chars = F.lit(FIELD_TRIM)
+    cols = lines.columns
+    fields = lines.select(*cols, F.split(F.col(line_col), ",", -1).alias("_f"))
+    trimmed = fields.select(
+        *cols, F.size("_f").alias("_n"),
+        (F.trim(F.col(line_col), trim_chars) == "").alias("_blank"),
+        F.trim(F.get("_f", 0), trim_chars).alias("_d"),
+        F.trim(F.get("_f", 1), trim_chars).alias("_z"),
+        F.trim(F.get("_f", 2), trim_chars).alias("_t"))
+    typed = trimmed.select(
+        *cols, "_n", "_blank", "_z",
+        F.col("_d").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$").alias("_d_ok"),
+        F.try_to_date("_d", "yyyy-MM-dd").alias("_date"),
+        F.col("_z").rlike(r"^[0-9]{6}$").alias("_z_ok"),
+        F.col("_t").rlike(r"^-?[0-9]+$").alias("_t_ok"),
+        F.col("_t").try_cast("long").alias("_temp"))
     reason = (
-        F.when(F.trim(F.col(line_col), F.lit(FIELD_TRIM)) == "", F.lit("blank line"))
-        .when(n != 3, F.lit("field count"))
-        .when(~date_ok | parsed_date.isNull(), F.lit("bad date"))
-        .when(~zip_ok, F.lit("bad zip"))
-        .when(~temp_ok | temp_val.isNull(), F.lit("bad temperature"))
-        .when((temp_val < MIN_TEMP) | (temp_val > MAX_TEMP), F.lit("temperature out of range"))
-    )
-    valid = reason.isNull()
-    return lines.select(
-        "*",
-        F.when(valid, parsed_date).alias("obs_date"),
-        F.when(valid, raw_zip).alias("zip"),
-        F.when(valid, temp_val.cast("int")).alias("temp"),
-        valid.alias("valid"),
-        reason.alias("reason"),
-    )
+        F.when(F.col("_blank"), F.lit("blank line"))
+        .when(F.col("_n") != 3, F.lit("field count"))
+        .when(~F.col("_d_ok") | F.col("_date").isNull(), F.lit("bad date"))
+        .when(~F.col("_z_ok"), F.lit("bad zip"))
+        .when(~F.col("_t_ok") | F.col("_temp").isNull(), F.lit("bad temperature"))
+        .when((F.col("_temp") < MIN_TEMP) | (F.col("_temp") > MAX_TEMP),
+              F.lit("temperature out of range")))
+    judged = typed.select(*cols, "_date", "_z", "_temp", reason.alias("reason"))
+    valid = F.col("reason").isNull()
+    return judged.select(
+        *cols,
+        F.when(valid, F.col("_date")).alias("obs_date"),
+        F.when(valid, F.col("_z")).alias("zip"),
+        F.when(valid, F.col("_temp").cast("int")).alias("temp"),
+        valid.alias("valid"), "reason")
 
 
 def valid_readings(lines: DataFrame) -> DataFrame:
