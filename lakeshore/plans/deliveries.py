@@ -310,25 +310,10 @@ FROM delivery_suppliers
 def join_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the five join types of deliveries and item prices on the product,
     from per-key counts only: no join result is produced."""
-    left = (_deliveries(spark, data_dir).groupBy(F.col("product_id").alias("k"))
-            .agg(F.count(F.lit(1)).alias("l")))
-    right = (read_table(spark, data_dir, "item_prices").groupBy(F.col("item_id").alias("k"))
-             .agg(F.count(F.lit(1)).alias("r")))
-    both = left.join(right, "k", "full").select(
-        F.col("k"), F.coalesce("l", F.lit(0)).alias("l"), F.coalesce("r", F.lit(0)).alias("r"))
-    matched = F.col("k").isNotNull() & (F.col("l") > 0) & (F.col("r") > 0)
-    totals = both.agg(
-        F.sum(F.when(matched, F.col("l") * F.col("r")).otherwise(0)).alias("inner"),
-        F.sum(F.when(~matched, F.col("l")).otherwise(0)).alias("left_only"),
-        F.sum(F.when(~matched, F.col("r")).otherwise(0)).alias("right_only"),
-        F.sum("l").alias("lrows"), F.sum("r").alias("rrows"))
-    return totals.select(
-        F.col("inner").cast("bigint").alias("inner_rows"),
-        (F.col("inner") + F.col("left_only")).cast("bigint").alias("left_rows"),
-        (F.col("inner") + F.col("right_only")).cast("bigint").alias("right_rows"),
-        (F.col("inner") + F.col("left_only") + F.col("right_only")).cast("bigint")
-        .alias("full_rows"),
-        (F.col("lrows") * F.col("rrows")).cast("bigint").alias("cross_rows"))
+    from lakeshore.operators.relational import join_sizes
+
+    return join_sizes(_deliveries(spark, data_dir), read_table(spark, data_dir, "item_prices"),
+                      "product_id", "item_id")
 
 
 JOIN_CARDINALITY_SQL = """
@@ -397,3 +382,37 @@ SELECT row_number() OVER (ORDER BY supplier_id) AS position, supplier_id,
        lower(trim(nfc_normalize(name))) AS name_key
 FROM delivery_suppliers
 """
+
+
+def country_item_deliveries(spark: SparkSession, data_dir: str,
+                            country: str = "Ardenia") -> DataFrame:
+    """Per product delivered by suppliers of ``country``: distinct deliveries, units and
+    the product's latest address.
+
+    A chain of joins (deliveries, suppliers, latest item addresses) with the filter on
+    the far dimension: Catalyst pushes the country filter into the supplier scan and
+    prunes deliveries through the join before the address lookup.
+    """
+    from lakeshore.operators.dedup import last_per_key
+
+    d = _deliveries(spark, data_dir).distinct()
+    s = _suppliers(spark, data_dir).where(F.col("country") == country).select("supplier_id")
+    latest = last_per_key(read_table(spark, data_dir, "item_addresses"), ["item_id"],
+                          ["actual_date", "address"]).select(
+        F.col("item_id").alias("product_id"), "address")
+    per_product = (d.join(s, "supplier_id").groupBy("product_id")
+                   .agg(F.count(F.lit(1)).alias("deliveries"),
+                        F.coalesce(F.sum(F.col("quantity").cast("long")), F.lit(0))
+                        .alias("units")))
+    return per_product.join(latest, "product_id", "left")
+
+
+COUNTRY_ITEM_DELIVERIES_SQL = """
+WITH a AS (SELECT item_id, address FROM item_addresses QUALIFY row_number() OVER (
+             PARTITION BY item_id ORDER BY actual_date DESC, address DESC NULLS LAST) = 1),
+p AS (SELECT d.product_id, count(*) AS deliveries, CAST(coalesce(sum(d.quantity), 0) AS BIGINT) AS units
+      FROM (SELECT DISTINCT * FROM deliveries) d
+      JOIN delivery_suppliers s ON d.supplier_id = s.supplier_id AND s.country = 'Ardenia'
+      GROUP BY d.product_id)
+SELECT p.product_id, p.deliveries, p.units, a.address FROM p LEFT JOIN a ON p.product_id = a.item_id
+"""

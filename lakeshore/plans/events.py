@@ -388,3 +388,74 @@ def user_events_secondary_sort(spark: SparkSession, data_dir: str,
     laid = (e.repartition(partitions, "user_id")
             .sortWithinPartitions("user_id", "event_time", "event_id"))
     return laid.withColumn("partition_id", F.spark_partition_id())
+
+
+def user_funnel_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's navigation path: the event types of consecutive runs in order, with
+    array summaries (first steps, distinct steps, first cart and purchase positions,
+    whether a purchase follows the first cart, the path without page views, last step).
+
+    The path is built from run rows in run-number chunks, so a very active user's path
+    is assembled from sorted pieces.
+    """
+    ev = distinct_events(_raw(spark, data_dir)).where(F.col("user_id").isNotNull())
+    runs = keyed_runs(ev.select("user_id", "event_id", "event_time", "event_type"),
+                      ["user_id"], _order(), hour_slice(), "event_type", "event_time")
+    paths = chunked_lists(runs, ["user_id"], [F.col("run_no")],
+                          F.floor(F.col("run_no") / 4096), F.col("event_type"), "path")
+    path = F.col("path")
+    cart = F.array_position(path, "add_to_cart").cast("int")
+    return paths.select(
+        "user_id", "path", F.size(path).cast("int").alias("steps"),
+        F.slice(path, 1, 3).alias("first_steps"),
+        F.array_sort(F.array_distinct(path)).alias("visited"),
+        cart.alias("cart_pos"),
+        F.array_position(path, "purchase").cast("int").alias("purchase_pos"),
+        ((cart > 0) & F.array_contains(F.slice(path, cart + 1, F.size(path)), "purchase"))
+        .alias("converted"),
+        F.array_remove(path, "page_view").alias("without_views"),
+        F.element_at(path, -1).alias("last_step"))
+
+
+USER_FUNNEL_PATHS_SQL = DISTINCT_EVENTS_SQL + """
+, o AS (SELECT user_id, event_type, event_time, event_id,
+               lag(event_type) OVER (PARTITION BY user_id ORDER BY event_time, event_id) AS prev
+        FROM ev WHERE user_id IS NOT NULL),
+p AS (SELECT user_id, list(event_type ORDER BY event_time, event_id) AS path FROM o
+      WHERE prev IS NULL OR prev <> event_type GROUP BY user_id),
+q AS (SELECT *, CAST(coalesce(list_position(path, 'add_to_cart'), 0) AS INTEGER) AS cart_pos FROM p)
+SELECT user_id, path, CAST(len(path) AS INTEGER) AS steps, path[1:3] AS first_steps,
+       list_sort(list_distinct(path)) AS visited, cart_pos,
+       CAST(coalesce(list_position(path, 'purchase'), 0) AS INTEGER) AS purchase_pos,
+       cart_pos > 0 AND list_contains(path[cart_pos + 1:], 'purchase') AS converted,
+       list_filter(path, lambda x: x <> 'page_view') AS without_views, path[-1] AS last_step
+FROM q
+"""
+
+
+def user_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, a map from event type to distinct events, with lookups that default to
+    zero (page views, purchases) and the most frequent type (ties: smallest name)."""
+    ev = distinct_events(_raw(spark, data_dir)).where(F.col("user_id").isNotNull())
+    counts = ev.groupBy("user_id", "event_type").agg(F.count(F.lit(1)).alias("n"))
+    mixed = counts.groupBy("user_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("event_type", "n"))).alias("type_counts"),
+        F.min(F.struct((-F.col("n")).alias("neg"), F.col("event_type"))).alias("_top"))
+    m = F.col("type_counts")
+    return mixed.select(
+        "user_id", "type_counts",
+        F.coalesce(F.try_element_at(m, F.lit("page_view")), F.lit(0)).cast("bigint")
+        .alias("page_views"),
+        F.coalesce(F.try_element_at(m, F.lit("purchase")), F.lit(0)).cast("bigint")
+        .alias("purchases"),
+        F.col("_top.event_type").alias("top_type"))
+
+
+USER_TYPE_MIX_SQL = DISTINCT_EVENTS_SQL + """
+, c AS (SELECT user_id, event_type, count(*) AS n FROM ev WHERE user_id IS NOT NULL GROUP BY 1, 2)
+SELECT user_id, map_from_entries(list((event_type, n))) AS type_counts,
+       coalesce(sum(n) FILTER (WHERE event_type = 'page_view'), 0) AS page_views,
+       coalesce(sum(n) FILTER (WHERE event_type = 'purchase'), 0) AS purchases,
+       arg_min(event_type, (-n, event_type)) AS top_type
+FROM c GROUP BY user_id
+"""

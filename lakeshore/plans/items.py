@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.columns import MICROS_PER_DAY, day_start_utc, utc_date
 from lakeshore.operators import temporal
-from lakeshore.operators.dedup import first_per_key, last_per_key
+from lakeshore.operators.dedup import last_per_key
 from lakeshore.operators.scan import global_positions
 from lakeshore.session import work_path
 from lakeshore.sources.storage import store_parquet
@@ -206,19 +206,12 @@ SELECT item_id, count(*) AS history_rows FROM
 def item_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item, its prices and its addresses as two ordered lists; a side without values
     is an empty list. One tagged union and one grouping, no join."""
-    p = _prices(spark, data_dir).distinct().select(
-        "item_id", F.when(F.col("price").isNotNull(),
-                          F.struct("actual_date", F.col("price"))).alias("p"),
-        F.lit(None).cast("struct<actual_date:timestamp,address:string>").alias("a"))
-    a = _addresses(spark, data_dir).distinct().select(
-        "item_id", F.lit(None).cast("struct<actual_date:timestamp,price:int>").alias("p"),
-        F.when(F.col("address").isNotNull(),
-               F.struct("actual_date", F.col("address"))).alias("a"))
-    grouped = p.unionByName(a).groupBy("item_id").agg(
-        F.sort_array(F.collect_list("p")).alias("_p"),
-        F.sort_array(F.collect_list("a")).alias("_a"))
-    return grouped.select("item_id", F.transform("_p", lambda x: x["price"]).alias("prices"),
-                          F.transform("_a", lambda x: x["address"]).alias("addresses"))
+    from lakeshore.operators.relational import cogroup
+
+    p = _prices(spark, data_dir).distinct()
+    a = _addresses(spark, data_dir).distinct()
+    return cogroup(p, a, "item_id", F.col("price"), F.col("address"),
+                   [F.col("actual_date")], [F.col("actual_date")], "prices", "addresses")
 
 
 def item_change_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,19 +253,15 @@ def address_dictionary(spark: SparkSession, data_dir: str, out_dir: str | None =
     ranked within each slice, and offset by the sizes of earlier slices. The coded copy
     of the table is written alongside.
     """
+    from lakeshore.operators.relational import dictionary_encode
+
     base = out_dir or work_path(spark, "address_dictionary")
-    a = _addresses(spark, data_dir)
-    uses = a.where(F.col("address").isNotNull()).groupBy("address").agg(
-        F.count(F.lit(1)).alias("uses"))
-    coded = global_positions(uses, [F.col("address")],
-                             F.substring("address", 1, prefix_chars).cast("binary"), "_pos")
-    dictionary = store_parquet(
-        coded.select((F.col("_pos") - 1).cast("int").alias("code"), "address", "uses"),
-        f"{base}/dictionary")
-    table = a.join(dictionary.select("address", "code"), "address", "left").select(
-        "item_id", F.col("code").alias("address_code"), "actual_date")
-    table.write.parquet(f"{base}/coded")
-    return dictionary
+    dictionary, coded = dictionary_encode(_addresses(spark, data_dir), "address", "code",
+                                          prefix_chars)
+    stored = store_parquet(dictionary, f"{base}/dictionary")
+    coded.select("item_id", F.col("code").alias("address_code"), "actual_date") \
+        .write.parquet(f"{base}/coded")
+    return stored
 
 
 ADDRESS_DICTIONARY_SQL = """

@@ -279,3 +279,36 @@ UNION ALL SELECT 'unknown_dst', (SELECT count(*) FROM transfers WHERE dst_accoun
                                  AND dst_account NOT IN (SELECT account_id FROM known))
 UNION ALL SELECT 'duplicate_row', (SELECT CAST(coalesce(sum(k - 1), 0) AS BIGINT) FROM g)
 """
+
+
+def transfer_channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel: distinct transfers with a positive amount, their total, the share of
+    the grand total, and whether the channel total is above the mean channel total.
+
+    Written as SQL over the transfers DataFrame: a CTE, a derived table and scalar
+    subqueries, evaluated once each by the planner.
+    """
+    return spark.sql(
+        """
+        WITH valid AS (
+          SELECT DISTINCT * FROM {transfers} WHERE amount IS NOT NULL AND amount > 0
+        )
+        SELECT channel, transfers, total,
+               CAST(total AS DOUBLE) / (SELECT CAST(sum(amount) AS DOUBLE) FROM valid) AS share,
+               total > (SELECT avg(t) FROM (SELECT sum(amount) AS t FROM valid GROUP BY channel))
+                 AS above_average
+        FROM (SELECT channel, count(*) AS transfers,
+                     CAST(sum(amount) AS DECIMAL(28,2)) AS total
+              FROM valid GROUP BY channel) per_channel
+        """,
+        transfers=_transfers(spark, data_dir))
+
+
+TRANSFER_CHANNEL_REPORT_SQL = """
+WITH valid AS (SELECT DISTINCT * FROM transfers WHERE amount IS NOT NULL AND amount > 0)
+SELECT channel, transfers, total,
+       CAST(total AS DOUBLE) / (SELECT CAST(sum(amount) AS DOUBLE) FROM valid) AS share,
+       total > (SELECT avg(t) FROM (SELECT sum(amount) AS t FROM valid GROUP BY channel)) AS above_average
+FROM (SELECT channel, count(*) AS transfers, CAST(sum(amount) AS DECIMAL(28,2)) AS total
+      FROM valid GROUP BY channel) per_channel
+"""

@@ -28,6 +28,16 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType,
             .option("timestampFormat", TIMESTAMP_FORMAT).csv(path))
 
 
+def write_text_lines(df: DataFrame, col: str, path: str) -> None:
+    """Plain text files, one line per row of the string column ``col``."""
+    df.select(col).write.text(path)
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """One row per line (column ``value``); a line break inside a value splits it."""
+    return spark.read.text(path)
+
+
 def write_json_lines(df: DataFrame, path: str) -> None:
     df.write.option("timestampFormat", TIMESTAMP_FORMAT).json(path)
 
