@@ -56,11 +56,14 @@ def join_sizes(left: DataFrame, right: DataFrame, left_key: str, right_key: str)
     both = lc.join(rc, "_k", "full").select(
         "_k", F.coalesce("_l", F.lit(0)).alias("l"), F.coalesce("_r", F.lit(0)).alias("r"))
     matched = F.col("_k").isNotNull() & (F.col("l") > 0) & (F.col("r") > 0)
+    def total(c: Column) -> Column:
+        return F.coalesce(F.sum(c), F.lit(0))
+
     t = both.agg(
-        F.sum(F.when(matched, F.col("l") * F.col("r")).otherwise(0)).alias("i"),
-        F.sum(F.when(~matched, F.col("l")).otherwise(0)).alias("lo"),
-        F.sum(F.when(~matched, F.col("r")).otherwise(0)).alias("ro"),
-        F.sum("l").alias("ln"), F.sum("r").alias("rn"))
+        total(F.when(matched, F.col("l") * F.col("r")).otherwise(0)).alias("i"),
+        total(F.when(~matched, F.col("l")).otherwise(0)).alias("lo"),
+        total(F.when(~matched, F.col("r")).otherwise(0)).alias("ro"),
+        total(F.col("l")).alias("ln"), total(F.col("r")).alias("rn"))
     return t.select(
         F.col("i").cast("bigint").alias("inner_rows"),
         (F.col("i") + F.col("lo")).cast("bigint").alias("left_rows"),
