@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeshore.session import reliable_checkpoint
+
 _B = "_slice"
 
 
@@ -50,7 +52,7 @@ def _stored(df: DataFrame) -> DataFrame:
     (often a deduplication) is computed once, and a lost executor costs a re-read, not a
     recomputation. The stored rows keep their partitioning.
     """
-    return df.checkpoint(eager=True)
+    return reliable_checkpoint(df)
 
 
 def _slices(df: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:

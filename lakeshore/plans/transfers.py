@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.operators import changes
-from lakeshore.session import table_name, work_path
+from lakeshore.session import reliable_checkpoint, table_name, work_path
 from lakeshore.sources.storage import store_parquet
 from lakeshore.sources.tables import read_table
 
@@ -182,7 +182,9 @@ def apply_transfers(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     base = out_dir or work_path(spark, "apply_transfers")
     accounts = _current_accounts(spark, data_dir)
-    ids = accounts.select(F.col("account_id"))
+    # Live account ids are far fewer than transfers: hash them per shuffle partition
+    # instead of sorting the transfers for a merge join.
+    ids = accounts.select(F.col("account_id")).hint("shuffle_hash")
     t = _transfers(spark, data_dir).distinct()
     checked = (t.join(ids.select(F.col("account_id").alias("src_account"),
                                  F.lit(True).alias("_src_ok")), "src_account", "left")
@@ -195,7 +197,7 @@ def apply_transfers(spark: SparkSession, data_dir: str, out_dir: str | None = No
               .when(F.col("_src_ok").isNull(), "unknown source")
               .when(F.col("_dst_ok").isNull(), "unknown destination"))
     flagged = checked.withColumn("reason", reason).drop("_src_ok", "_dst_ok")
-    flagged = flagged.checkpoint(eager=True)
+    flagged = reliable_checkpoint(flagged)
     flagged.where(F.col("reason").isNotNull()).write.parquet(f"{base}/rejected")
     valid = flagged.where(F.col("reason").isNull())
     legs = valid.select(F.explode(F.array(

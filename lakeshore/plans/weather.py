@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.operators.aggregates import mergeable_stats, merge_stats
-from lakeshore.session import table_name, work_path
+from lakeshore.session import reliable_checkpoint, table_name, work_path
 from lakeshore.sources.tables import read_table
 from lakeshore.sources.weather_lines import parse_weather_lines, valid_readings
 
@@ -138,7 +138,7 @@ def shared_scan_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     survives executor loss) and all three reports read that one stored copy.
     """
     readings = valid_readings(_lines(spark, data_dir)).select("obs_date", "zip", "temp")
-    shared = readings.checkpoint(eager=True)
+    shared = reliable_checkpoint(readings)
 
     def report(name: str, key) -> DataFrame:
         return (shared.groupBy(key.alias("group_key"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -59,3 +59,13 @@ def work_path(spark: SparkSession, name: str) -> str:
 def table_name(prefix: str) -> str:
     """A fresh catalog table name, so reruns never collide with an earlier table."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the stored copy.
+
+    Cuts the lineage: later steps, and retries after a lost executor, read the stored
+    rows instead of recomputing them.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

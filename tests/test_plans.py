@@ -83,3 +83,12 @@ def test_ordered_scan_needs_one_shuffle_of_the_rows(spark, data_dir):
     # plan read those rows instead of scanning and deduplicating the table again.
     assert plan.count("FileScan parquet") == 0
     assert plan.count("Scan ExistingRDD") == 2
+
+
+def test_account_checks_hash_the_smaller_side(spark, data_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = optimized(transfers.apply_transfers(spark, data_dir))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "ShuffledHashJoin" in plan
