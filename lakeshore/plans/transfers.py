@@ -172,22 +172,17 @@ def _current_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.snapshot(log, "account_id", "lsn").select("account_id", "balance")
 
 
-def apply_transfers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Balances after applying every valid transfer to the current accounts.
+def validate_transfers(transfers: DataFrame, live_ids: DataFrame) -> DataFrame:
+    """Each transfer with ``reason``: NULL when valid, else why it is rejected (NULL or
+    non-positive amount, NULL destination, self transfer, unknown source or destination).
 
-    A transfer is valid when its amount is positive, both accounts are distinct, known
-    and live; otherwise it is rejected whole and written with its reason. Valid transfers
-    become two signed legs, summed per account (partial aggregation absorbs popular
-    accounts) and added to the opening balance. The sum of balances is conserved.
+    Live account ids are far fewer than transfers, so they are hashed per shuffle
+    partition instead of sorting the transfers for merge joins.
     """
-    base = out_dir or work_path(spark, "apply_transfers")
-    accounts = _current_accounts(spark, data_dir)
-    # Live account ids are far fewer than transfers: hash them per shuffle partition
-    # instead of sorting the transfers for a merge join.
-    ids = accounts.select(F.col("account_id")).hint("shuffle_hash")
-    t = _transfers(spark, data_dir).distinct()
-    checked = (t.join(ids.select(F.col("account_id").alias("src_account"),
-                                 F.lit(True).alias("_src_ok")), "src_account", "left")
+    ids = live_ids.hint("shuffle_hash")
+    checked = (transfers
+               .join(ids.select(F.col("account_id").alias("src_account"),
+                                F.lit(True).alias("_src_ok")), "src_account", "left")
                .join(ids.select(F.col("account_id").alias("dst_account"),
                                 F.lit(True).alias("_dst_ok")), "dst_account", "left"))
     reason = (F.when(F.col("amount").isNull(), "null amount")
@@ -196,7 +191,21 @@ def apply_transfers(spark: SparkSession, data_dir: str, out_dir: str | None = No
               .when(F.col("src_account") == F.col("dst_account"), "self transfer")
               .when(F.col("_src_ok").isNull(), "unknown source")
               .when(F.col("_dst_ok").isNull(), "unknown destination"))
-    flagged = checked.withColumn("reason", reason).drop("_src_ok", "_dst_ok")
+    return checked.withColumn("reason", reason).drop("_src_ok", "_dst_ok")
+
+
+def apply_transfers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Balances after applying every valid transfer to the current accounts.
+
+    A transfer is valid when its amount is positive, both accounts are distinct, known
+    and live; otherwise it is rejected whole and written with its reason. Valid transfers
+    become two signed legs, summed per account (partial aggregation absorbs popular
+    accounts) and added to the opening balance. The sum of balances is conserved.
+    """
+    base = out_dir or work_path(spark, "apply_transfers")
+    accounts = _current_accounts(spark, data_dir)
+    flagged = validate_transfers(_transfers(spark, data_dir).distinct(),
+                                 accounts.select("account_id"))
     flagged = reliable_checkpoint(flagged)
     flagged.where(F.col("reason").isNotNull()).write.parquet(f"{base}/rejected")
     valid = flagged.where(F.col("reason").isNull())

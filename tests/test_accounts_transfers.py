@@ -41,3 +41,11 @@ def test_upsert_by_currency_scopes(spark, data_dir):
     # Local keys are unique per currency partition, and every current row is present.
     assert local.groupBy("currency", "account_id").count().where("count > 1").isEmpty()
     assert current.exceptAll(local).isEmpty()
+
+
+def test_apply_transfers_conserves_the_total(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    totals = transfers.apply_transfers(spark, data_dir).agg(
+        F.sum("balance_before").alias("b"), F.sum("balance_after").alias("a")).first()
+    assert totals.a == totals.b

@@ -88,7 +88,9 @@ def test_ordered_scan_needs_one_shuffle_of_the_rows(spark, data_dir):
 def test_account_checks_hash_the_smaller_side(spark, data_dir):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = optimized(transfers.apply_transfers(spark, data_dir))
+        t = spark.read.parquet(f"{data_dir}/transfers.parquet")
+        ids = spark.read.parquet(f"{data_dir}/account_changes.parquet").select("account_id")
+        plan = optimized(transfers.validate_transfers(t, ids))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "ShuffledHashJoin" in plan
