@@ -169,3 +169,29 @@ def chunked_lists(df: DataFrame, keys: Sequence[str], order: Sequence[Column], b
     return (chunk.groupBy(*keys)
             .agg(F.sort_array(F.collect_list(F.struct(_B, "_chunk"))).alias("_chunks"))
             .select(*keys, F.flatten(F.transform("_chunks", lambda c: c["_chunk"])).alias(name)))
+
+
+def keyed_ranks(df: DataFrame, keys: Sequence[str], value: str, bucket: Column,
+                rank_name: str = "rank", dense_name: str = "dense_rank") -> DataFrame:
+    """Rank rows within each key by ``value`` descending, with gaps and densely.
+
+    ``bucket`` must never decrease as ``value`` grows (for example the whole part of a
+    price), so every row of a higher bucket has a strictly higher value. Rows are ranked
+    within ``(key, bucket)``, and each bucket is offset by the rows and distinct values
+    of the buckets above it, so a key with very many rows is spread over many tasks.
+    """
+    sliced = _slices(df, keys, bucket)
+    w = Window.partitionBy(*keys, _B).orderBy(F.col(value).desc())
+    local = reliable_checkpoint(sliced.withColumn("_r", F.rank().over(w))
+                                .withColumn("_d", F.dense_rank().over(w)))
+    summary = local.groupBy(*keys, _B).agg(F.count(F.lit(1)).alias("_n"),
+                                           F.count_distinct(value).alias("_nd"))
+    above = (Window.partitionBy(*keys).orderBy(F.col(_B).desc())
+             .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = summary.select(*keys, _B,
+                             F.coalesce(F.sum("_n").over(above), F.lit(0)).alias("_ro"),
+                             F.coalesce(F.sum("_nd").over(above), F.lit(0)).alias("_do"))
+    return (local.join(offsets, [*keys, _B])
+            .withColumn(rank_name, (F.col("_ro") + F.col("_r")).cast("int"))
+            .withColumn(dense_name, (F.col("_do") + F.col("_d")).cast("int"))
+            .drop(_B, "_r", "_d", "_ro", "_do"))

@@ -15,6 +15,7 @@ from lakeshore.operators.aggregates import top_k_per_group
 from lakeshore.operators.dedup import last_per_key
 from lakeshore.operators.modelling import normalize
 from lakeshore.operators.quality import dependency_share
+from lakeshore.operators.scan import keyed_ranks
 from lakeshore.session import work_path
 from lakeshore.sources.tables import read_table
 
@@ -63,12 +64,17 @@ QUALIFY row_number() OVER (PARTITION BY exchange, symbol, ex_date
 
 
 def symbol_close_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per trading day, every distinct quote ranked by close, with gaps and densely."""
-    q = _quotes(spark, data_dir).distinct().where(F.col("price_close").isNotNull())
-    w = Window.partitionBy("trade_date").orderBy(F.col("price_close").desc())
-    return q.select("trade_date", "exchange", "symbol", "price_close",
-                    F.rank().over(w).cast("int").alias("close_rank"),
-                    F.dense_rank().over(w).cast("int").alias("dense_rank"))
+    """Per trading day, every distinct quote ranked by close, with gaps and densely.
+
+    A day holds one row per listed symbol, which grows with the market, so ranks are
+    computed per (day, whole-unit price band) and offset by the bands above it.
+    """
+    q = (_quotes(spark, data_dir).distinct().where(F.col("price_close").isNotNull())
+         .select("trade_date", "exchange", "symbol", "price_close"))
+    band = F.when(F.isnan("price_close"), F.lit(2**62)).otherwise(F.floor("price_close"))
+    ranked = keyed_ranks(q, ["trade_date"], "price_close", band, "close_rank", "dense_rank")
+    return ranked.select("trade_date", "exchange", "symbol", "price_close", "close_rank",
+                         "dense_rank")
 
 
 SYMBOL_CLOSE_RANK_SQL = """

@@ -51,18 +51,32 @@ FROM transfers WHERE amount IS NOT NULL GROUP BY 1
 
 
 def largest_transfers(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
-    """The ``k`` largest distinct transfers by amount (then id), numbered 1..k.
-
-    ``orderBy(...).limit(k)`` is planned as a top-k (each task keeps only its best ``k``
-    rows); numbering the ``k`` survivors is trivial.
-    """
-    t = _transfers(spark, data_dir).where(F.col("amount").isNotNull()).distinct()
+    """The ``k`` largest distinct transfers by amount (then id), numbered 1..k."""
+    t = _transfers(spark, data_dir).where(F.col("amount").isNotNull())
     order = [F.col("amount").desc(), F.col("transfer_id").asc()]
-    top = t.orderBy(*order).limit(k)
+    top = top_k_distinct(t, order, k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("pos"),
                       "transfer_id", "src_account", "dst_account", "amount", "requested_at")
 
 
+def top_k_distinct(df: DataFrame, order: list, k: int) -> DataFrame:
+    """The first ``k`` distinct rows in ``order``, for an order under which identical
+    rows tie (so copies sit next to each other).
+
+    Each attempt is a top-n pass (every task keeps only its best ``n`` rows), never a
+    distinct over the whole table: the best ``n`` raw rows, deduplicated, hold the top
+    ``k`` distinct rows as soon as ``k`` distinct rows survive. ``n`` doubles until they
+    do or the table is exhausted.
+    """
+    n = 2 * k
+    while True:
+        candidates = reliable_checkpoint(df.orderBy(*order).limit(n))
+        distinct = candidates.distinct()
+        if distinct.count() >= k or candidates.count() < n:
+            return distinct.orderBy(*order).limit(k)
+        n *= 2
+
+
 LARGEST_TRANSFERS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY amount DESC, transfer_id) AS INTEGER) AS pos,
        transfer_id, src_account, dst_account, amount, requested_at

@@ -223,3 +223,24 @@ def test_text_lines_round_trip(spark, tmp_path):
     write_text_lines(df, "line", str(tmp_path / "t"))
     assert sorted(r.value for r in read_text_lines(spark, str(tmp_path / "t")).collect()) == \
         ["", "one two", "three"]
+
+
+@PROPS
+@given(st.lists(st.tuples(st.sampled_from([1, 1, 2]), st.sampled_from([0.5, 1.0, 1.5, 2.25, 3.0, 3.5, 7.0])),
+                min_size=1, max_size=40))
+def test_keyed_ranks_equal_window_ranks(spark, rows):
+    df = spark.createDataFrame([(i, k, v) for i, (k, v) in enumerate(rows)], "id int, k int, v double")
+    got = scan.keyed_ranks(df, ["k"], "v", F.floor("v"), "r", "d")
+    w = Window.partitionBy("k").orderBy(F.col("v").desc())
+    want = df.select("id", F.rank().over(w).alias("r"), F.dense_rank().over(w).alias("d"))
+    assert sorted(map(tuple, got.select("id", "r", "d").collect())) == \
+        sorted(map(tuple, want.collect()))
+
+
+def test_top_k_distinct_skips_copies(spark):
+    from lakeshore.plans.transfers import top_k_distinct
+    # Made-up rows: the three largest amounts each appear several times.
+    rows = [(1, 900)] * 5 + [(2, 800)] * 5 + [(3, 700)] * 5 + [(i, 100 - i) for i in range(4, 40)]
+    df = spark.createDataFrame(rows, "id int, amount int")
+    got = top_k_distinct(df, [F.col("amount").desc(), F.col("id").asc()], 4).collect()
+    assert [(r.id, r.amount) for r in got] == [(1, 900), (2, 800), (3, 700), (4, 96)]
