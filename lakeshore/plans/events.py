@@ -53,7 +53,7 @@ def with_purchase(events: DataFrame) -> DataFrame:
                         & F.col("amount").isNotNull()))
 
 
-# DuckDB: one copy per event id and normalised types, shared by the reference queries.
+# DuckDB: one copy per event id and normalised types, shared by the SQL statements below.
 DISTINCT_EVENTS_SQL = r"""
 WITH ev AS (
   SELECT event_id, user_id, lower(regexp_replace(event_type, '^\s+|\s+$', '', 'g')) AS event_type,

@@ -20,7 +20,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "weather_lines").select("file_name", "line_no", "line")
 
 
-# DuckDB form of the line validation, shared by the reference queries below.
+# DuckDB form of the line validation, shared by the SQL statements of results below.
 VALID_READINGS_SQL = r"""
 WITH split_lines AS (
   SELECT file_name, line_no, string_split(line, ',') AS parts FROM weather_lines

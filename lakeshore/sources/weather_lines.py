@@ -20,7 +20,7 @@ def parse_weather_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``obs_date``, ``zip``, ``temp``, ``valid`` and ``reason`` to each line row.
 
     ``obs_date``, ``zip`` and ``temp`` are set only for valid lines; ``reason`` only for
-    invalid ones. The parse runs in stages (split, trim, type, judge) so every field is
+    invalid ones. The parse runs in stages (split, trim, type, classify) so every field is
     split, trimmed and converted once per line.
     """
     trim_chars = F.lit(FIELD_TRIM)
@@ -47,9 +47,9 @@ def parse_weather_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         .when(~F.col("_t_ok") | F.col("_temp").isNull(), F.lit("bad temperature"))
         .when((F.col("_temp") < MIN_TEMP) | (F.col("_temp") > MAX_TEMP),
               F.lit("temperature out of range")))
-    judged = typed.select(*cols, "_date", "_z", "_temp", reason.alias("reason"))
+    classified = typed.select(*cols, "_date", "_z", "_temp", reason.alias("reason"))
     valid = F.col("reason").isNull()
-    return judged.select(
+    return classified.select(
         *cols,
         F.when(valid, F.col("_date")).alias("obs_date"),
         F.when(valid, F.col("_z")).alias("zip"),
