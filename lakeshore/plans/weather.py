@@ -68,6 +68,28 @@ def weather_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WEATHER_LINES_PARSE_SQL = VALID_READINGS_SQL + "SELECT * FROM valid_readings"
 
+WEATHER_QUARANTINE_SQL = r"""
+WITH parts AS (
+  SELECT file_name, line_no, line, string_split(line, ',') AS p FROM weather_lines
+), f AS (
+  SELECT file_name, line_no, line, len(p) AS n,
+         trim(p[1], ' ' || chr(9) || chr(13)) AS d, trim(p[2], ' ' || chr(9) || chr(13)) AS z,
+         trim(p[3], ' ' || chr(9) || chr(13)) AS t
+  FROM parts
+), r AS (
+  SELECT file_name, line_no, line, CASE
+    WHEN trim(line, ' ' || chr(9) || chr(13)) = '' THEN 'blank line'
+    WHEN n <> 3 THEN 'field count'
+    WHEN NOT regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}') OR try_strptime(d, '%Y-%m-%d') IS NULL
+      THEN 'bad date'
+    WHEN NOT regexp_full_match(z, '[0-9]{6}') THEN 'bad zip'
+    WHEN NOT regexp_full_match(t, '-?[0-9]+') OR TRY_CAST(t AS BIGINT) IS NULL THEN 'bad temperature'
+    WHEN TRY_CAST(t AS BIGINT) NOT BETWEEN -90 AND 60 THEN 'temperature out of range'
+  END AS reason FROM f
+)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
 
 def yearly_max_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest valid reading of each calendar year, over all zips."""

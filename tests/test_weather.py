@@ -13,6 +13,7 @@ from tests.oracle import assert_same
     (weather.observe_load_counters, weather.OBSERVE_LOAD_COUNTERS_SQL),
     (weather.zip_temperature_spread, weather.ZIP_TEMPERATURE_SPREAD_SQL),
     (weather.singleton_zips, weather.SINGLETON_ZIPS_SQL),
+    (weather.weather_quarantine, weather.WEATHER_QUARANTINE_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_weather_matches_sql(spark, data_dir, job, sql):
     assert_same(job(spark, data_dir), data_dir, sql)
