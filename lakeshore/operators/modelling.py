@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeshore.functions.columns import col_of, md5_text
+from lakeshore.session import reliable_checkpoint
 
 
 def vault_hub(sightings: DataFrame, key: str, load_ts: str, source: str, hk_name: str,
@@ -86,7 +87,9 @@ def anchor_tables(log: DataFrame, natural_key: str, seq: str, time_col: str,
     to each knot.
     """
     hk = f"{anchor_name}_hk"
-    keyed = log.withColumn(hk, md5_text(natural_key))
+    # Every table below reads the log; store it once, partitioned by the anchor key, so
+    # the per-attribute change detection needs no further shuffle.
+    keyed = reliable_checkpoint(log.withColumn(hk, md5_text(natural_key)).repartition(hk))
     out = {
         anchor_name: keyed.groupBy(hk).agg(F.min(time_col).alias("first_load")),
         f"{anchor_name}_natural_key": keyed.select(hk, F.col(natural_key).cast("string")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.columns import md5_text, utc_instant
 from lakeshore.operators import changes
-from lakeshore.session import work_path
+from lakeshore.session import reliable_checkpoint, work_path
 from lakeshore.sources.storage import store_parquet
 from lakeshore.sources.tables import read_table
 
@@ -153,8 +153,9 @@ def accounts_upsert_by_currency(spark: SparkSession, data_dir: str,
     base = out_dir or work_path(spark, "accounts_by_currency")
     log = _log(spark, data_dir)
     at = utc_instant(cutoff)
-    initial = changes.snapshot(log, KEY, SEQ, "op", TIME, at).select(*ACCOUNT_COLS)
-    updates = changes.latest_changes(log.where(F.col(TIME) > at), KEY, SEQ)
+    initial = reliable_checkpoint(
+        changes.snapshot(log, KEY, SEQ, "op", TIME, at).select(*ACCOUNT_COLS))
+    updates = reliable_checkpoint(changes.latest_changes(log.where(F.col(TIME) > at), KEY, SEQ))
     out = []
     for scope in ("global", "local"):
         table = f"{base}/{scope}"

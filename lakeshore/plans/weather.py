@@ -55,8 +55,7 @@ def weather_lines_parse(spark: SparkSession, data_dir: str,
     (parsed.withColumn("part", F.when(F.col("valid"), "readings").otherwise("quarantine"))
      .select("part", "file_name", "line_no", "obs_date", "zip", "temp", "reason")
      .write.partitionBy("part").parquet(out))
-    stored = spark.read.parquet(out)
-    return (stored.where(F.col("part") == "readings")
+    return (spark.read.parquet(f"{out}/part=readings")
             .select("file_name", "line_no", "obs_date", "zip", "temp"))
 
 
@@ -91,9 +90,15 @@ SELECT * FROM r WHERE reason IS NOT NULL
 """
 
 
-def yearly_max_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Highest valid reading of each calendar year, over all zips."""
-    readings = valid_readings(_lines(spark, data_dir))
+def yearly_max_temperature(spark: SparkSession, data_dir: str,
+                           out_dir: str | None = None) -> DataFrame:
+    """Highest valid reading of each calendar year, over all zips.
+
+    The lines are loaded as in :func:`weather_lines_parse` (typed readings plus a
+    quarantine of invalid lines with their reasons), and the yearly maxima are computed
+    from the stored readings.
+    """
+    readings = weather_lines_parse(spark, data_dir, out_dir)
     return (readings.groupBy(F.year("obs_date").cast("int").alias("year"))
             .agg(F.max("temp").alias("max_temp")))
 

@@ -87,3 +87,26 @@ def test_user_layouts(spark, data_dir):
         assert sum(r.rows for r in red if r.mode == mode) == total
     rpp = events.rows_per_partition(spark, data_dir)
     assert rpp.count() == total
+
+
+def test_compaction_files_are_few_bounded_and_sorted(spark, data_dir):
+    import pandas as pd
+
+    df = layouts.events_compaction(spark, data_dir, small_files=64, rows_per_file=5_000)
+    files = df.inputFiles()
+    total = df.count()
+    assert len(files) < 64
+    for path in files:
+        part = pd.read_parquet(path.replace("file://", ""))
+        assert len(part) <= 5_000
+        keys = list(zip(part["user_id"].fillna(-2**62), part["event_time"], part["event_id"]))
+        assert keys == sorted(keys)
+    assert total == duck(data_dir).execute("SELECT count(*) FROM app_events").fetchone()[0]
+
+
+def test_payload_fields_survive_json_round_trip(spark, data_dir):
+    fields = events.payload_fields(spark, data_dir).drop("event_id", "received_at", "valid_json")
+    schema = fields.schema
+    back = fields.select(F.from_json(F.to_json(F.struct(*fields.columns)), schema).alias("r")) \
+        .select("r.*")
+    assert fields.exceptAll(back).isEmpty() and back.exceptAll(fields).isEmpty()

@@ -23,3 +23,12 @@ from tests.oracle import assert_same
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_matches_sql(spark, data_dir, job, sql):
     assert_same(job(spark, data_dir), data_dir, sql)
+
+
+def test_normalized_quotes_join_back(spark, data_dir, tmp_path):
+    symbols = quotes.quotes_normalize(spark, data_dir, out_dir=str(tmp_path / "facts"))
+    facts = spark.read.parquet(str(tmp_path / "facts"))
+    original = spark.read.parquet(f"{data_dir}/daily_quotes.parquet")
+    rebuilt = facts.join(symbols.select("symbol_key", "exchange", "symbol"), "symbol_key") \
+        .select(*original.columns)
+    assert rebuilt.exceptAll(original).isEmpty() and original.exceptAll(rebuilt).isEmpty()
