@@ -41,8 +41,10 @@ def test_period_filter_is_pushed_into_the_scan(spark, data_dir):
 
 
 def test_scans_read_only_needed_columns(spark, data_dir):
-    plan = optimized(weather.yearly_max_temperature(spark, data_dir))
+    plan = optimized(weather.city_max_temperature(spark, data_dir))
     assert "ReadSchema: struct<line:string>" in plan
+    plan = optimized(weather.yearly_max_temperature(spark, data_dir))
+    assert "ReadSchema: struct<obs_date:date,temp:int>" in plan
     plan = optimized(deliveries.max_odd_square(spark, data_dir))
     assert "ReadSchema: struct<quantity:int>" in plan
 
