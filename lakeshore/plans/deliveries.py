@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.functions.columns import (date_lit, day_start_utc, md5_text, month_id,
-                                         utc_date)
+from lakeshore.functions.columns import date_lit, day_start_utc, month_id, utc_date
 from lakeshore.operators.modelling import vault_hub, vault_link
 from lakeshore.operators.scan import keyed_interval_islands
 from lakeshore.session import table_name, work_path

@@ -17,7 +17,7 @@ def series(spark: SparkSession, n: int, labels: Sequence[tuple[str, int]] = (),
     Every value is a function of the id (MD5-based), so reruns and retried tasks give the
     same rows, and the table is generated in parallel.
     """
-    df = spark.range(1, n + 1, numPartitions=partitions).withColumnRenamed("id", "id")
+    df = spark.range(1, n + 1, numPartitions=partitions)
     h = F.conv(F.substring(F.md5(F.col("id").cast("string")), 1, 8), 16, 10).cast("long")
     cols = [F.col("id"), F.concat(F.lit("name_"), F.substring(F.md5(F.col("id")
                                                                     .cast("string")), 1, 10))
