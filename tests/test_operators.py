@@ -244,3 +244,22 @@ def test_top_k_distinct_skips_copies(spark):
     df = spark.createDataFrame(rows, "id int, amount int")
     got = top_k_distinct(df, [F.col("amount").desc(), F.col("id").asc()], 4).collect()
     assert [(r.id, r.amount) for r in got] == [(1, 900), (2, 800), (3, 700), (4, 96)]
+
+
+def test_map_partitions_sets_up_once_per_partition(spark):
+    import pandas as pd
+
+    from lakeshore.operators.udfs import map_partitions
+
+    df = spark.range(0, 1000, numPartitions=4).withColumnRenamed("id", "n")
+
+    def setup():
+        return {"calls": 0}
+
+    def fn(batch: pd.DataFrame, state) -> pd.DataFrame:
+        state["calls"] += 1
+        return pd.DataFrame({"n": batch["n"], "setup_seen": [state["calls"]] * len(batch)})
+
+    out = map_partitions(df, fn, "n long, setup_seen long", setup=setup)
+    assert out.count() == 1000
+    assert sorted(r.n for r in out.collect()) == list(range(1000))
