@@ -119,13 +119,14 @@ def keyed_runs(df: DataFrame, keys: Sequence[str], order: Sequence[Column], buck
 
 
 def keyed_interval_islands(df: DataFrame, keys: Sequence[str], start: str, end: str,
-                           bucket: Column) -> DataFrame:
+                           bucket: Column, aggs: dict[str, Column] | None = None) -> DataFrame:
     """Merge closed intervals that overlap or touch, transitively, per key.
 
     Rows are ordered by start; a row opens a new island when its start is beyond the
     largest end of all earlier rows of the key. That running maximum is computed within
     slices and carried across slices from per-slice maxima. Returns one row per island:
-    ``keys, island_start, island_end, members``.
+    ``keys, island_start, island_end, members``, plus one column per entry of ``aggs``
+    (aggregates over the island's member rows).
     """
     s, e = F.col(start), F.col(end)
     sliced = _slices(df, keys, bucket)
@@ -149,9 +150,10 @@ def keyed_interval_islands(df: DataFrame, keys: Sequence[str], start: str, end:
                           F.max("_slice_open").over(_earlier(keys)).alias("_open_carry")))
     islands = (flagged.join(open_carry, [*keys, _B])
                .withColumn("_island", F.coalesce("_local_open", "_open_carry")))
+    extra = [c.alias(n) for n, c in (aggs or {}).items()]
     return islands.groupBy(*keys, "_island").agg(
         F.min(s).alias("island_start"), F.max(e).alias("island_end"),
-        F.count(F.lit(1)).alias("members")).drop("_island")
+        F.count(F.lit(1)).alias("members"), *extra).drop("_island")
 
 
 def chunked_lists(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Column,

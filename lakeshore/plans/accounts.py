@@ -7,7 +7,7 @@ diffs, expiry, upserts, soft and hard deletes and in-place updates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.functions.columns import md5_text, utc_instant
@@ -289,3 +289,37 @@ SELECT account_id, owner_name, currency, balance, tier FROM (
 def account_hash_key(col="account_id"):
     """Hash key of an account for modelling tables: md5 of its decimal id."""
     return md5_text(col)
+
+
+def account_balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slowly-changing (type 2) history of every account from its change feed.
+
+    Changes are taken in lsn order; a change opens a new version only when it alters the
+    owner, currency, balance, tier or deleted state (NULL equal to NULL). Each version
+    holds from its ``valid_from`` until the next version's (``valid_to`` NULL for the
+    current one). Windows run per account, whose history is bounded.
+    """
+    log = _log(spark, data_dir).distinct()
+    w = Window.partitionBy(KEY).orderBy(SEQ)
+    state = F.struct(*STATE_COLS, (F.col("op") == "d").alias("deleted"))
+    versions = (log.withColumn("_state", state)
+                .withColumn("_keep", ~F.lag("_state").over(w).eqNullSafe(F.col("_state")))
+                .where("_keep"))
+    return versions.select(
+        KEY, SEQ, F.col(TIME).alias("valid_from"), F.lead(TIME).over(w).alias("valid_to"),
+        *STATE_COLS, F.col("_state.deleted").alias("deleted"))
+
+
+ACCOUNT_BALANCE_HISTORY_SQL = """
+WITH c AS (SELECT DISTINCT * FROM account_changes),
+s AS (SELECT *, lag(owner_name) OVER w AS p_owner, lag(currency) OVER w AS p_cur,
+             lag(balance) OVER w AS p_bal, lag(tier) OVER w AS p_tier, lag(op = 'd') OVER w AS p_del,
+             row_number() OVER w AS rn
+      FROM c WINDOW w AS (PARTITION BY account_id ORDER BY lsn)),
+k AS (SELECT * FROM s WHERE rn = 1 OR p_owner IS DISTINCT FROM owner_name OR p_cur IS DISTINCT FROM currency
+        OR p_bal IS DISTINCT FROM balance OR p_tier IS DISTINCT FROM tier OR p_del IS DISTINCT FROM (op = 'd'))
+SELECT account_id, lsn, changed_at AS valid_from,
+       lead(changed_at) OVER (PARTITION BY account_id ORDER BY lsn) AS valid_to,
+       owner_name, currency, balance, tier, op = 'd' AS deleted
+FROM k
+"""

@@ -19,7 +19,8 @@ from lakeshore.functions.json_fields import (integer_field, is_object, number_fi
 from lakeshore.operators.aggregates import frequent_values, salted_aggregate
 from lakeshore.operators.dedup import first_delivery
 from lakeshore.operators.quality import daily_volume_anomalies
-from lakeshore.operators.scan import chunked_lists, keyed_positions, keyed_runs
+from lakeshore.operators.scan import (chunked_lists, keyed_interval_islands, keyed_positions,
+                                      keyed_runs)
 from lakeshore.sources.tables import read_table
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -459,3 +460,65 @@ SELECT user_id, map_from_entries(list((event_type, n))) AS type_counts,
        arg_min(event_type, (-n, event_type)) AS top_type
 FROM c GROUP BY user_id
 """
+
+
+SESSION_GAP_MICROS = 30 * 60 * 1_000_000
+
+
+def user_sessions_batch(events: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> DataFrame:
+    """Sessions of each user's distinct events: a new session starts after ``gap_micros``
+    or more without events.
+
+    Each event covers the closed span ``[t, t + gap - 1 microsecond]``; overlapping spans
+    merge into one session, so a gap of exactly ``gap`` starts a new one. The merge is
+    the sliced island scan (day slices), so a very active user is spread over many tasks.
+    Returns ``user_id, session_start, session_end (last event + gap), events, carts,
+    purchases, first_cart, last_purchase``.
+    """
+    ev = events.where(F.col("user_id").isNotNull()).select(
+        "user_id", "event_type", F.col("event_time").alias("s"),
+        F.timestamp_micros(F.unix_micros("event_time") + F.lit(gap_micros - 1)).alias("e"))
+    t = F.col("event_type")
+    islands = keyed_interval_islands(
+        ev, ["user_id"], "s", "e", utc_date("s"),
+        aggs={"carts": F.count_if(t == "add_to_cart"),
+              "purchases": F.count_if(t == "purchase"),
+              "first_cart": F.min(F.when(t == "add_to_cart", F.col("s"))),
+              "last_purchase": F.max(F.when(t == "purchase", F.col("s")))})
+    return islands.select(
+        "user_id", F.col("island_start").alias("session_start"),
+        F.timestamp_micros(F.unix_micros("island_end") + F.lit(1)).alias("session_end"),
+        F.col("members").alias("events"), "carts", "purchases", "first_cart", "last_purchase")
+
+
+def session_funnel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of session start: sessions, sessions with a cart, sessions with a
+    purchase after their first cart, and the distinct users with such a converting
+    session. Sessions come from the batch sessionisation of distinct events."""
+    sessions = user_sessions_batch(distinct_events(_raw(spark, data_dir)))
+    converted = F.col("last_purchase") > F.col("first_cart")
+    return (sessions.groupBy(utc_date("session_start").alias("session_date"))
+            .agg(F.count(F.lit(1)).alias("sessions"),
+                 F.count_if(F.col("carts") > 0).alias("cart_sessions"),
+                 F.count_if(converted).alias("converting_sessions"),
+                 F.count_distinct(F.when(converted, F.col("user_id"))).alias("converting_users")))
+
+
+SESSION_FUNNEL_CONVERSION_SQL = DISTINCT_EVENTS_SQL + """
+, g AS (SELECT user_id, event_type, event_time,
+               CASE WHEN event_time - lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time)
+                         < INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts
+        FROM ev WHERE user_id IS NOT NULL),
+s AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY event_time
+                                  ROWS UNBOUNDED PRECEDING) AS sid FROM g),
+sess AS (SELECT user_id, min(event_time) AS start,
+                count(*) FILTER (WHERE event_type = 'add_to_cart') AS carts,
+                min(event_time) FILTER (WHERE event_type = 'add_to_cart') AS first_cart,
+                max(event_time) FILTER (WHERE event_type = 'purchase') AS last_purchase
+         FROM s GROUP BY user_id, sid)
+SELECT CAST(start AT TIME ZONE 'UTC' AS DATE) AS session_date, count(*) AS sessions,
+       count(*) FILTER (WHERE carts > 0) AS cart_sessions,
+       count(*) FILTER (WHERE last_purchase > first_cart) AS converting_sessions,
+       count(DISTINCT user_id) FILTER (WHERE last_purchase > first_cart) AS converting_users
+FROM sess GROUP BY 1
+"""

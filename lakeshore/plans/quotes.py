@@ -266,3 +266,38 @@ SELECT 'daily_quotes', 'symbol', 'exchange', sum(CASE WHEN nb = 1 THEN n ELSE 0
 FROM (SELECT symbol, count(*) AS n, count(DISTINCT coalesce(exchange, chr(0) || 'null')) AS nb
       FROM daily_quotes GROUP BY symbol)
 """
+
+
+def quote_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every weekday from a symbol's first to its last quote, with the latest known close
+    carried forward and ``filled`` marking days without a quoted close.
+
+    A per-symbol calendar spine joined to the kept quotes, then a forward fill (last
+    non-NULL close over earlier days); a symbol's window spans its trading days only.
+    """
+    q = kept_quotes(_quotes(spark, data_dir)).select(*QUOTE_KEY, "price_close")
+    span = q.groupBy(*SYMBOL).agg(F.min("trade_date").alias("lo"),
+                                  F.max("trade_date").alias("hi"))
+    spine = (span.select(*SYMBOL, F.explode(F.sequence("lo", "hi")).alias("trade_date"))
+             .where(~F.dayofweek("trade_date").isin(1, 7))
+             .unionByName(q.select(*QUOTE_KEY)).distinct())
+    days = spine.join(q, QUOTE_KEY, "left")
+    w = (Window.partitionBy(*SYMBOL).orderBy("trade_date")
+         .rowsBetween(Window.unboundedPreceding, 0))
+    return days.select(*QUOTE_KEY, F.last("price_close", ignorenulls=True).over(w).alias("close"),
+                       F.col("price_close").isNull().alias("filled"))
+
+
+QUOTE_GAP_FILL_SQL = KEPT_QUOTES_SQL + """
+, span AS (SELECT exchange, symbol, min(trade_date) AS lo, max(trade_date) AS hi FROM kept GROUP BY 1, 2),
+spine AS (
+  SELECT exchange, symbol, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS trade_date
+  FROM span),
+days AS (SELECT * FROM spine WHERE dayofweek(trade_date) NOT IN (0, 6)
+         UNION SELECT exchange, symbol, trade_date FROM kept)
+SELECT d.exchange, d.symbol, d.trade_date,
+       last_value(k.price_close IGNORE NULLS) OVER (PARTITION BY d.exchange, d.symbol ORDER BY d.trade_date
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS close,
+       k.price_close IS NULL AS filled
+FROM days d LEFT JOIN kept k USING (exchange, symbol, trade_date)
+"""
