@@ -10,10 +10,18 @@ from pyspark.sql import functions as F
 
 def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
           largest: bool) -> DataFrame:
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    # The struct compares field by field: the order first, then the other columns as a
+    # final tie-break. A plain column used for ordering is carried once, under its name,
+    # so wide columns (such as payloads) are not shuffled twice.
+    fields, named = [], set()
+    for i, o in enumerate(order):
+        if isinstance(o, str) and o in df.columns and o not in keys and o not in named:
+            fields.append(F.col(o))
+            named.add(o)
+        else:
+            fields.append((F.col(o) if isinstance(o, str) else o).alias(f"_o{i}"))
     rest = [c for c in df.columns if c not in keys]
-    ranked = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_cols)],
-                      *[F.col(c) for c in rest])
+    ranked = F.struct(*fields, *[F.col(c) for c in rest if c not in named])
     agg = F.max(ranked) if largest else F.min(ranked)
     return (df.groupBy(*keys).agg(agg.alias("_w"))
             .select(*keys, *[F.col(f"_w.{c}").alias(c) for c in rest]))
