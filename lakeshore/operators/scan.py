@@ -63,15 +63,21 @@ def _slices(df: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
 
 def keyed_positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                     bucket: Column, name: str = "seq_no") -> DataFrame:
-    """Position 1..n of each row within its key, in ``order``; hot keys stay split."""
-    sliced = _slices(df, keys, bucket)
-    local = _stored(sliced.withColumn("_ln", F.row_number().over(
-        Window.partitionBy(*keys, _B).orderBy(*order))))
-    counts = local.groupBy(*keys, _B).agg(F.count(F.lit(1)).alias("_cnt"))
+    """Position 1..n of each row within its key, in ``order``; hot keys stay split.
+
+    The rows are stored once (so the input is computed once); slice counts come from the
+    stored rows by a partial aggregate; the rows are then hash-partitioned on
+    ``(key, slice)`` once, and both the join with the offsets and the numbering window
+    run on that partitioning.
+    """
+    base = _stored(df.withColumn(_B, bucket))
+    counts = base.groupBy(*keys, _B).agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select(*keys, _B, F.coalesce(
         F.sum("_cnt").over(_earlier(keys)), F.lit(0)).alias("_off"))
-    return (local.join(offsets, [*keys, _B])
-            .withColumn(name, (F.col("_off") + F.col("_ln")).cast("long"))
+    placed = base.repartition(*keys, _B).join(offsets, [*keys, _B])
+    numbered = placed.withColumn("_ln", F.row_number().over(
+        Window.partitionBy(*keys, _B).orderBy(*order)))
+    return (numbered.withColumn(name, (F.col("_off") + F.col("_ln")).cast("long"))
             .drop(_B, "_off", "_ln"))
 
 
@@ -119,41 +125,51 @@ def keyed_runs(df: DataFrame, keys: Sequence[str], order: Sequence[Column], buck
 
 
 def keyed_interval_islands(df: DataFrame, keys: Sequence[str], start: str, end: str,
-                           bucket: Column, aggs: dict[str, Column] | None = None) -> DataFrame:
+                           bucket: Column,
+                           aggs: dict[str, tuple[Column, str]] | None = None) -> DataFrame:
     """Merge closed intervals that overlap or touch, transitively, per key.
 
     Rows are ordered by start; a row opens a new island when its start is beyond the
-    largest end of all earlier rows of the key. That running maximum is computed within
-    slices and carried across slices from per-slice maxima. Returns one row per island:
-    ``keys, island_start, island_end, members``, plus one column per entry of ``aggs``
-    (aggregates over the island's member rows).
+    largest end of all earlier rows of the key. Returns one row per island:
+    ``keys, island_start, island_end, members``, plus one column per entry of ``aggs``,
+    given as ``name: (aggregate over member rows, merge)`` with merge one of ``"sum"``,
+    ``"min"`` or ``"max"``.
+
+    Work on rows is one shuffle: the stored rows are hash-partitioned on
+    ``(key, slice)``, the largest end of earlier slices is joined in (from a per-slice
+    summary), a window marks opening rows, and the rows are summed into partial islands
+    per slice without a further shuffle. A partial island whose opening row lies in an
+    earlier slice is then attached to the last island opened before its slice (again from
+    a per-slice summary) and partial islands are merged. No step puts a key's rows in
+    one task.
     """
     s, e = F.col(start), F.col(end)
-    sliced = _slices(df, keys, bucket)
-    w_local = Window.partitionBy(*keys, _B).orderBy(start)
-    local = _stored(sliced.withColumn("_prev_end", F.max(e).over(
-        w_local.rowsBetween(Window.unboundedPreceding, -1))))
-    end_carry = (local.groupBy(*keys, _B).agg(F.max(e).alias("_slice_end"))
+    aggs = aggs or {}
+    base = _stored(df.withColumn(_B, bucket))
+    end_carry = (base.groupBy(*keys, _B).agg(F.max(e).alias("_slice_end"))
                  .select(*keys, _B, F.max("_slice_end").over(_earlier(keys)).alias("_carry")))
-    flagged = (local.join(end_carry, [*keys, _B])
-               .withColumn("_reach", F.greatest("_prev_end", "_carry")))
-    flagged = flagged.withColumn(
-        "_opens", F.col("_reach").isNull() | (s > F.col("_reach")))
+    w_local = Window.partitionBy(*keys, _B).orderBy(start)
+    placed = base.repartition(*keys, _B).join(end_carry, [*keys, _B])
+    reach = F.greatest(F.max(e).over(w_local.rowsBetween(Window.unboundedPreceding, -1)),
+                       F.col("_carry"))
+    flagged = placed.withColumn("_opens", reach.isNull() | (s > reach))
     # A range frame takes every row with a start up to this one, ties included, so rows
     # sharing a start always land in the same island whatever order ties are sorted in.
-    local_open = F.max(F.when(F.col("_opens"), s)).over(
-        w_local.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    flagged = _stored(flagged.withColumn("_local_open", local_open))
-    open_carry = (flagged.groupBy(*keys, _B)
-                  .agg(F.max(F.when(F.col("_opens"), s)).alias("_slice_open"))
+    flagged = flagged.withColumn("_local_open", F.max(F.when(F.col("_opens"), s)).over(
+        w_local.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
+    partial = flagged.groupBy(*keys, _B, "_local_open").agg(
+        F.min(s).alias("_s"), F.max(e).alias("_e"), F.count(F.lit(1)).alias("_n"),
+        *[c.alias(f"_p_{n}") for n, (c, _) in aggs.items()])
+    open_carry = (partial.groupBy(*keys, _B).agg(F.max("_local_open").alias("_slice_open"))
                   .select(*keys, _B,
                           F.max("_slice_open").over(_earlier(keys)).alias("_open_carry")))
-    islands = (flagged.join(open_carry, [*keys, _B])
+    merges = {"sum": F.sum, "min": F.min, "max": F.max}
+    islands = (partial.join(open_carry, [*keys, _B])
                .withColumn("_island", F.coalesce("_local_open", "_open_carry")))
-    extra = [c.alias(n) for n, c in (aggs or {}).items()]
     return islands.groupBy(*keys, "_island").agg(
-        F.min(s).alias("island_start"), F.max(e).alias("island_end"),
-        F.count(F.lit(1)).alias("members"), *extra).drop("_island")
+        F.min("_s").alias("island_start"), F.max("_e").alias("island_end"),
+        F.sum("_n").alias("members"),
+        *[merges[m](f"_p_{n}").alias(n) for n, (_, m) in aggs.items()]).drop("_island")
 
 
 def chunked_lists(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Column,

@@ -481,14 +481,15 @@ def user_sessions_batch(events: DataFrame, gap_micros: int = SESSION_GAP_MICROS)
     t = F.col("event_type")
     islands = keyed_interval_islands(
         ev, ["user_id"], "s", "e", utc_date("s"),
-        aggs={"carts": F.count_if(t == "add_to_cart"),
-              "purchases": F.count_if(t == "purchase"),
-              "first_cart": F.min(F.when(t == "add_to_cart", F.col("s"))),
-              "last_purchase": F.max(F.when(t == "purchase", F.col("s")))})
+        aggs={"carts": (F.count_if(t == "add_to_cart"), "sum"),
+              "purchases": (F.count_if(t == "purchase"), "sum"),
+              "first_cart": (F.min(F.when(t == "add_to_cart", F.col("s"))), "min"),
+              "last_purchase": (F.max(F.when(t == "purchase", F.col("s"))), "max")})
     return islands.select(
         "user_id", F.col("island_start").alias("session_start"),
         F.timestamp_micros(F.unix_micros("island_end") + F.lit(1)).alias("session_end"),
-        F.col("members").alias("events"), "carts", "purchases", "first_cart", "last_purchase")
+        F.col("members").alias("events"), F.col("carts").cast("bigint"),
+        F.col("purchases").cast("bigint"), "first_cart", "last_purchase")
 
 
 def session_funnel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
