@@ -157,9 +157,9 @@ def keyed_interval_islands(df: DataFrame, keys: Sequence[str], start: str, end:
     # sharing a start always land in the same island whatever order ties are sorted in.
     flagged = flagged.withColumn("_local_open", F.max(F.when(F.col("_opens"), s)).over(
         w_local.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
-    partial = flagged.groupBy(*keys, _B, "_local_open").agg(
+    partial = _stored(flagged.groupBy(*keys, _B, "_local_open").agg(
         F.min(s).alias("_s"), F.max(e).alias("_e"), F.count(F.lit(1)).alias("_n"),
-        *[c.alias(f"_p_{n}") for n, (c, _) in aggs.items()])
+        *[c.alias(f"_p_{n}") for n, (c, _) in aggs.items()]))
     open_carry = (partial.groupBy(*keys, _B).agg(F.max("_local_open").alias("_slice_open"))
                   .select(*keys, _B,
                           F.max("_slice_open").over(_earlier(keys)).alias("_open_carry")))
