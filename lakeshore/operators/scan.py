@@ -87,41 +87,41 @@ def keyed_runs(df: DataFrame, keys: Sequence[str], order: Sequence[Column], buck
 
     Returns ``keys, run_no, value, first_<time_col>, run_length``. A row starts a run when
     it is the key's first row or its value differs from the previous row's (NULL equal to
-    NULL). Run numbers are global per key: the run starts of earlier slices are carried
-    forward as a count. ``order`` must be a total order within a key (end it with a
-    unique column), since two window passes must agree on it.
+    NULL). ``order`` must be a total order within a key (end it with a unique column).
+
+    Row-level work is one shuffle of the stored rows on ``(key, slice)``: a window
+    numbers the runs inside each slice and the rows are summed into partial runs without
+    a further shuffle. Per-slice summaries (run count, first and last value) decide
+    whether a slice's first partial run continues the previous slice's last run, and give
+    each slice its run-number offset; continuing partial runs are then merged.
     """
     v = F.col(value)
     w_local = Window.partitionBy(*keys, _B).orderBy(*order)
-    sliced = _slices(df, keys, bucket)
-    local = _stored(sliced.withColumn("_ln", F.row_number().over(w_local))
-                    .withColumn("_prev", F.lag(v).over(w_local)))
-    inner_start = (F.col("_ln") > 1) & ~F.col("_prev").eqNullSafe(v)
-    summary = local.groupBy(*keys, _B).agg(
-        F.max_by(v, F.col("_ln")).alias("_last"),
-        F.min_by(v, F.col("_ln")).alias("_first"),
-        F.count_if(inner_start).alias("_inner"))
-    w = _earlier(keys)
-    prev_last = F.lag("_last").over(Window.partitionBy(*keys).orderBy(_B))
-    is_first_slice = F.row_number().over(Window.partitionBy(*keys).orderBy(_B)) == 1
-    summary = summary.select(
-        *keys, _B, "_inner",
-        (is_first_slice | ~prev_last.eqNullSafe(F.col("_first"))).alias("_first_starts"))
+    base = _stored(df.withColumn(_B, bucket))
+    local = base.repartition(*keys, _B).withColumn("_prev", F.lag(v).over(w_local)) \
+        .withColumn("_ln", F.row_number().over(w_local))
+    starts = (F.col("_ln") == 1) | ~F.col("_prev").eqNullSafe(v)
+    local = local.withColumn("_lrun", F.sum(starts.cast("long")).over(
+        w_local.rowsBetween(Window.unboundedPreceding, 0)))
+    partial = _stored(local.groupBy(*keys, _B, "_lrun").agg(
+        F.first(v).alias("_v"), F.min(time_col).alias("_t"), F.count(F.lit(1)).alias("_n")))
+    by_slice = Window.partitionBy(*keys).orderBy(_B)
+    summary = partial.groupBy(*keys, _B).agg(
+        F.max("_lrun").alias("_runs"), F.min_by("_v", F.col("_lrun")).alias("_first"),
+        F.max_by("_v", F.col("_lrun")).alias("_last"))
+    continues = ((F.row_number().over(by_slice) > 1)
+                 & F.lag("_last").over(by_slice).eqNullSafe(F.col("_first")))
+    summary = summary.withColumn("_cont", continues.cast("long"))
     summary = summary.select(
-        *keys, _B, "_first_starts",
-        F.coalesce(F.sum(F.col("_inner") + F.col("_first_starts").cast("long")).over(w),
-                   F.lit(0)).alias("_run_off"))
-    starts = (local.join(summary, [*keys, _B])
-              .withColumn("_start", F.when(F.col("_ln") == 1, F.col("_first_starts"))
-                          .otherwise(inner_start)))
-    numbered = starts.withColumn(
-        "run_no",
-        F.col("_run_off") + F.sum(F.col("_start").cast("long")).over(
-            w_local.rowsBetween(Window.unboundedPreceding, 0)))
+        *keys, _B, "_cont",
+        F.coalesce(F.sum(F.col("_runs") - F.col("_cont")).over(_earlier(keys)), F.lit(0))
+        .alias("_off"))
+    numbered = partial.join(summary, [*keys, _B]).withColumn(
+        "run_no", F.col("_off") + F.col("_lrun") - F.col("_cont"))
     return numbered.groupBy(*keys, "run_no").agg(
-        F.first(v).alias(value),
-        F.min(time_col).alias(f"first_{time_col}"),
-        F.count(F.lit(1)).alias("run_length"))
+        F.min_by("_v", F.struct(_B, "_lrun")).alias(value),
+        F.min("_t").alias(f"first_{time_col}"),
+        F.sum("_n").alias("run_length"))
 
 
 def keyed_interval_islands(df: DataFrame, keys: Sequence[str], start: str, end: str,
