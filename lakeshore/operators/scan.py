@@ -32,17 +32,16 @@ def global_positions(df: DataFrame, order: Sequence[Column], bucket: Column,
     Each slice is numbered on its own, and slice offsets come from a window over the
     per-slice counts (one row per slice).
     """
-    sliced = df.withColumn(_B, bucket).repartition(_B)
-    local = _stored(sliced.withColumn("_ln", F.row_number().over(
-        Window.partitionBy(_B).orderBy(*order))))
-    counts = local.groupBy(_B).agg(F.count(F.lit(1)).alias("_cnt"))
+    base = _stored(df.withColumn(_B, bucket))
+    counts = base.groupBy(_B).agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select(
         _B, F.coalesce(F.sum("_cnt").over(
             Window.orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .alias("_off"))
-    return (local.join(offsets, _B)
-            .withColumn(name, (F.col("_off") + F.col("_ln")).cast("long"))
-            .drop(_B, "_off", "_ln"))
+    placed = base.repartition(_B).join(offsets, _B)
+    local = F.row_number().over(Window.partitionBy(_B).orderBy(*order))
+    return (placed.withColumn(name, (F.col("_off") + local).cast("long"))
+            .drop(_B, "_off"))
 
 
 def _stored(df: DataFrame) -> DataFrame:
@@ -50,17 +49,12 @@ def _stored(df: DataFrame) -> DataFrame:
 
     The per-slice summary and the row-level pass both read the stored rows, so the input
     (often a deduplication) is computed once, and a lost executor costs a re-read, not a
-    recomputation. The stored rows keep their partitioning.
+    recomputation. Stored rows do not keep a partitioning, so callers store before their
+    one shuffle, not after it.
     """
     return reliable_checkpoint(df)
 
 
-def _slices(df: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
-    """Rows hash-partitioned on ``(keys, slice)``: the one shuffle of the scan. Windows,
-    per-slice summaries and the join back all run on this partitioning."""
-    return df.withColumn(_B, bucket).repartition(*keys, _B)
-
-
 def keyed_positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                     bucket: Column, name: str = "seq_no") -> DataFrame:
     """Position 1..n of each row within its key, in ``order``; hot keys stay split.
@@ -196,20 +190,19 @@ def keyed_ranks(df: DataFrame, keys: Sequence[str], value: str, bucket: Column,
     ``bucket`` must never decrease as ``value`` grows (for example the whole part of a
     price), so every row of a higher bucket has a strictly higher value. Rows are ranked
     within ``(key, bucket)``, and each bucket is offset by the rows and distinct values
-    of the buckets above it, so a key with very many rows is spread over many tasks.
+    of the buckets above it, so a key with very many rows is spread over many tasks. The
+    rows are stored once and shuffled once; the offsets come from a per-bucket summary.
     """
-    sliced = _slices(df, keys, bucket)
-    w = Window.partitionBy(*keys, _B).orderBy(F.col(value).desc())
-    local = reliable_checkpoint(sliced.withColumn("_r", F.rank().over(w))
-                                .withColumn("_d", F.dense_rank().over(w)))
-    summary = local.groupBy(*keys, _B).agg(F.count(F.lit(1)).alias("_n"),
-                                           F.count_distinct(value).alias("_nd"))
+    base = _stored(df.withColumn(_B, bucket))
+    summary = base.groupBy(*keys, _B).agg(F.count(F.lit(1)).alias("_n"),
+                                          F.count_distinct(value).alias("_nd"))
     above = (Window.partitionBy(*keys).orderBy(F.col(_B).desc())
              .rowsBetween(Window.unboundedPreceding, -1))
     offsets = summary.select(*keys, _B,
                              F.coalesce(F.sum("_n").over(above), F.lit(0)).alias("_ro"),
                              F.coalesce(F.sum("_nd").over(above), F.lit(0)).alias("_do"))
-    return (local.join(offsets, [*keys, _B])
-            .withColumn(rank_name, (F.col("_ro") + F.col("_r")).cast("int"))
-            .withColumn(dense_name, (F.col("_do") + F.col("_d")).cast("int"))
-            .drop(_B, "_r", "_d", "_ro", "_do"))
+    placed = base.repartition(*keys, _B).join(offsets, [*keys, _B])
+    w = Window.partitionBy(*keys, _B).orderBy(F.col(value).desc())
+    return (placed.withColumn(rank_name, (F.col("_ro") + F.rank().over(w)).cast("int"))
+            .withColumn(dense_name, (F.col("_do") + F.dense_rank().over(w)).cast("int"))
+            .drop(_B, "_ro", "_do"))
