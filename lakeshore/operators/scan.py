@@ -206,3 +206,28 @@ def keyed_ranks(df: DataFrame, keys: Sequence[str], value: str, bucket: Column,
     return (placed.withColumn(rank_name, (F.col("_ro") + F.rank().over(w)).cast("int"))
             .withColumn(dense_name, (F.col("_do") + F.dense_rank().over(w)).cast("int"))
             .drop(_B, "_ro", "_do"))
+
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def keyed_rolling(df: DataFrame, keys: Sequence[str], time_col: str, width_micros: int,
+                  aggs: dict[str, Column]) -> DataFrame:
+    """Add rolling aggregates over each key's rows in ``[t - width, t]`` (inclusive).
+
+    Rows are sliced by UTC day of ``time_col``; each row also goes, as context, to the
+    slices of the following days its window can reach. Every frame then lies wholly in
+    one ``(key, day)`` slice, so a key with very many rows is spread over its days, and
+    each row is copied at most ``ceil(width / day)`` times. Only a slice's own rows are
+    returned.
+    """
+    reach = -(-width_micros // MICROS_PER_DAY)
+    t = F.unix_micros(F.col(time_col))
+    day = F.floor(t / F.lit(MICROS_PER_DAY))
+    copies = df.withColumn("_d", day).withColumn(
+        "_k", F.explode(F.sequence(F.lit(0), F.lit(reach))))
+    placed = copies.withColumn(_B, F.col("_d") + F.col("_k"))
+    w = (Window.partitionBy(*keys, _B).orderBy(t)
+         .rangeBetween(-width_micros, 0))
+    rolled = placed.select("*", *[a.over(w).alias(n) for n, a in aggs.items()])
+    return rolled.where(F.col("_k") == 0).drop("_d", "_k", _B)

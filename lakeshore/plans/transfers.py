@@ -337,3 +337,36 @@ SELECT channel, transfers, total,
 FROM (SELECT channel, count(*) AS transfers, CAST(sum(amount) AS DECIMAL(28,2)) AS total
       FROM valid GROUP BY channel) per_channel
 """
+
+
+def transfer_velocity_alerts(spark: SparkSession, data_dir: str,
+                             threshold: str = "5000.00") -> DataFrame:
+    """Transfers at which the source account's sent amount over the preceding 24 hours
+    (inclusive, this transfer included) exceeds ``threshold``: a velocity alert.
+
+    Distinct transfers with a positive amount; the rolling window is computed in day
+    slices per account (each transfer also joins the next day's slice as context), so a
+    popular account is spread over its days.
+    """
+    from lakeshore.operators.scan import keyed_rolling
+
+    t = (_transfers(spark, data_dir).distinct()
+         .where(F.col("amount").isNotNull() & (F.col("amount") > 0)))
+    rolled = keyed_rolling(t, ["src_account"], "requested_at", 86_400_000_000,
+                           {"rolling_amount": F.sum("amount"),
+                            "rolling_count": F.count(F.lit(1))})
+    return (rolled.where(F.col("rolling_amount") > F.lit(threshold).cast("decimal(18,2)"))
+            .select("src_account", "transfer_id", "requested_at", "amount",
+                    F.col("rolling_amount").cast(MONEY).alias("rolling_amount"),
+                    "rolling_count"))
+
+
+TRANSFER_VELOCITY_ALERTS_SQL = """
+WITH t AS (SELECT DISTINCT * FROM transfers WHERE amount IS NOT NULL AND amount > 0),
+r AS (SELECT *, sum(amount) OVER w AS rolling_amount, count(*) OVER w AS rolling_count
+      FROM t WINDOW w AS (PARTITION BY src_account ORDER BY requested_at
+                          RANGE BETWEEN INTERVAL 24 HOURS PRECEDING AND CURRENT ROW))
+SELECT src_account, transfer_id, requested_at, amount,
+       CAST(rolling_amount AS DECIMAL(28,2)) AS rolling_amount, rolling_count
+FROM r WHERE rolling_amount > 5000.00
+"""

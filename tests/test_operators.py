@@ -263,3 +263,17 @@ def test_map_partitions_sets_up_once_per_partition(spark):
     out = map_partitions(df, fn, "n long, setup_seen long", setup=setup)
     assert out.count() == 1000
     assert sorted(r.n for r in out.collect()) == list(range(1000))
+
+
+@PROPS
+@given(st.lists(st.tuples(st.sampled_from([1, 1, 2]), st.integers(0, 5 * 24 * 60), st.integers(1, 9)),
+                min_size=1, max_size=40))
+def test_keyed_rolling_equals_range_window(spark, rows):
+    base = dt.datetime(2022, 1, 1, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(i, k, base + dt.timedelta(minutes=m), v)
+                                for i, (k, m, v) in enumerate(rows)], "id int, k int, t timestamp, v int")
+    width = 36 * 3600 * 1_000_000
+    got = scan.keyed_rolling(df, ["k"], "t", width, {"s": F.sum("v"), "n": F.count(F.lit(1))})
+    w = Window.partitionBy("k").orderBy(F.unix_micros("t")).rangeBetween(-width, 0)
+    want = df.select("id", F.sum("v").over(w).alias("s"), F.count(F.lit(1)).over(w).alias("n"))
+    assert sorted(map(tuple, got.select("id", "s", "n").collect())) == sorted(map(tuple, want.collect()))
