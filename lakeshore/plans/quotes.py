@@ -301,3 +301,32 @@ SELECT d.exchange, d.symbol, d.trade_date,
        k.price_close IS NULL AS filled
 FROM days d LEFT JOIN kept k USING (exchange, symbol, trade_date)
 """
+
+
+def dividend_yield_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and calendar year of the ex-date: dividends paid (latest announcement
+    per key, zero dividends kept), their total, the average close on those ex-dates that
+    have a quote, and the yield = total / average close (NULL without a quoted close)."""
+    div = last_per_key(read_table(spark, data_dir, "dividends"),
+                       ["exchange", "symbol", "ex_date"], ["announced_at", "dividend"])
+    closes = kept_quotes(_quotes(spark, data_dir)).select(
+        *SYMBOL, F.col("trade_date").alias("ex_date"), "price_close")
+    joined = div.join(closes, [*SYMBOL, "ex_date"], "left")
+    per_year = joined.groupBy(*SYMBOL, F.year("ex_date").cast("int").alias("year")).agg(
+        F.count(F.lit(1)).alias("dividends"), F.sum("dividend").alias("total_dividend"),
+        F.avg("price_close").alias("avg_close"))
+    return per_year.withColumn(
+        "dividend_yield", F.when(F.col("avg_close") != 0,
+                                 F.col("total_dividend") / F.col("avg_close")))
+
+
+DIVIDEND_YIELD_BY_SYMBOL_SQL = KEPT_QUOTES_SQL + """
+, d AS (SELECT * FROM dividends QUALIFY row_number() OVER (
+          PARTITION BY exchange, symbol, ex_date ORDER BY announced_at DESC, dividend DESC) = 1),
+j AS (SELECT d.exchange, d.symbol, d.ex_date, d.dividend, k.price_close FROM d
+      LEFT JOIN kept k ON d.exchange = k.exchange AND d.symbol = k.symbol AND d.ex_date = k.trade_date)
+SELECT exchange, symbol, CAST(year(ex_date) AS INTEGER) AS year, count(*) AS dividends,
+       sum(dividend) AS total_dividend, avg(price_close) AS avg_close,
+       CASE WHEN avg(price_close) <> 0 THEN sum(dividend) / avg(price_close) END AS dividend_yield
+FROM j GROUP BY 1, 2, 3
+"""

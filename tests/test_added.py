@@ -13,6 +13,7 @@ from tests.oracle import assert_same
     (quotes.quote_gap_fill, quotes.QUOTE_GAP_FILL_SQL),
     (accounts.account_balance_history, accounts.ACCOUNT_BALANCE_HISTORY_SQL),
     (transfers.transfer_velocity_alerts, transfers.TRANSFER_VELOCITY_ALERTS_SQL),
+    (quotes.dividend_yield_by_symbol, quotes.DIVIDEND_YIELD_BY_SYMBOL_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_matches_sql(spark, data_dir, job, sql):
     assert_same(job(spark, data_dir), data_dir, sql)
