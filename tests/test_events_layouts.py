@@ -110,3 +110,20 @@ def test_payload_fields_survive_json_round_trip(spark, data_dir):
     back = fields.select(F.from_json(F.to_json(F.struct(*fields.columns)), schema).alias("r")) \
         .select("r.*")
     assert fields.exceptAll(back).isEmpty() and back.exceptAll(fields).isEmpty()
+
+
+def test_time_range_read_is_half_open(spark, tmp_path):
+    import datetime as dt
+
+    from lakeshore.functions.columns import utc_instant
+    from lakeshore.sources.layout import read_time_range, write_by_day
+
+    utc = dt.timezone.utc
+    # Made-up events on both sides of the range ends.
+    times = [dt.datetime(2024, 4, 1, 0, 0, tzinfo=utc), dt.datetime(2024, 4, 7, 23, 59, tzinfo=utc),
+             dt.datetime(2024, 4, 8, 0, 0, tzinfo=utc), dt.datetime(2024, 3, 31, 23, 59, tzinfo=utc)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "id int, event_time timestamp")
+    write_by_day(df, str(tmp_path / "t"), "event_time")
+    got = read_time_range(spark, str(tmp_path / "t"), "event_time",
+                          utc_instant("2024-04-01"), utc_instant("2024-04-08"))
+    assert sorted(r.id for r in got.collect()) == [0, 1]

@@ -93,3 +93,22 @@ def test_interval_islands_small_cases(spark):
         by_key.setdefault(r.k, []).append((r.island_start, r.island_end, r.members))
     for k, (_, want) in cases.items():
         assert sorted(by_key[k]) == want, k
+
+
+def test_validity_ranges_chain_without_gaps(spark, data_dir):
+    from pyspark.sql import Window
+
+    r = items.item_price_validity(spark, data_dir)
+    w = Window.partitionBy("item_id").orderBy("valid_from")
+    nxt = r.withColumn("next_from", F.lead("valid_from").over(w))
+    assert nxt.where(~F.col("valid_to").eqNullSafe(F.col("next_from"))).count() == 0
+    assert r.where(F.col("valid_to") <= F.col("valid_from")).count() == 0
+
+
+def test_merged_windows_are_disjoint_and_apart(spark, data_dir):
+    from pyspark.sql import Window
+
+    m = deliveries.merge_delivery_windows(spark, data_dir)
+    w = Window.partitionBy("supplier_id").orderBy("window_start")
+    gaps = m.withColumn("prev_end", F.lag("window_end").over(w))
+    assert gaps.where(F.col("window_start") <= F.col("prev_end")).count() == 0
