@@ -176,6 +176,7 @@ def deliveries_bucketed_join(spark: SparkSession, data_dir: str, buckets: int =
 
 def save_bucketed_copy(spark: SparkSession, df: DataFrame, key: str, buckets: int,
                        prefix: str) -> DataFrame:
+    """Store ``df`` as a new catalog table (named from ``prefix``) bucketed on ``key``."""
     return layout.save_bucketed(df, table_name(prefix), key, buckets)
 
 
