@@ -74,3 +74,18 @@ def rule_failures(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
     does not fail it)."""
     flags = F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(n)) for n, c in rules.items()])
     return (df.select("*", F.explode(flags).alias("rule")).where(F.col("rule").isNotNull()))
+
+
+def repeat_rows(df: DataFrame, times: str, chunk: int = 100_000,
+                partitions: int | None = None) -> DataFrame:
+    """Each row repeated ``times`` times (0 or less: dropped), without one task producing
+    a huge repeat count: counts are cut into chunks of at most ``chunk``, the chunks are
+    spread over partitions, and each chunk is expanded where it lands."""
+    n = F.col(times)
+    chunks = (df.where(n > 0)
+              .withColumn("_c", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk))))
+              .withColumn("_len", F.least(F.lit(chunk), n - F.col("_c") * chunk)))
+    spread = chunks.repartition(partitions) if partitions else chunks.repartition(
+        F.col("_c"), *[F.col(c) for c in df.columns if c != times])
+    return (spread.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_len"))))
+            .drop("_c", "_len", "_i"))

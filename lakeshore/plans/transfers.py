@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.operators import changes
+from lakeshore.operators.quality import duplicate_groups, repeat_rows, rule_failures
 from lakeshore.session import reliable_checkpoint, table_name, work_path
 from lakeshore.sources.storage import store_parquet
 from lakeshore.sources.tables import read_table
@@ -264,24 +265,25 @@ def transfers_quality(spark: SparkSession, data_dir: str, out_dir: str | None =
     t = _transfers(spark, data_dir)
     known = read_table(spark, data_dir, "account_changes").select("account_id").distinct()
     cols = t.columns
-    dup_rank = F.row_number().over(Window.partitionBy(*cols).orderBy(F.lit(1)))
-    flagged = (t.withColumn("_dup", dup_rank > 1)
-               .join(known.select(F.col("account_id").alias("src_account"),
-                                  F.lit(True).alias("_src_known")), "src_account", "left")
+    flagged = (t.join(known.select(F.col("account_id").alias("src_account"),
+                                   F.lit(True).alias("_src_known")), "src_account", "left")
                .join(known.select(F.col("account_id").alias("dst_account"),
                                   F.lit(True).alias("_dst_known")), "dst_account", "left"))
     rules = {
         "null_dst": F.col("dst_account").isNull(),
         "null_amount": F.col("amount").isNull(),
-        "nonpositive_amount": F.coalesce(F.col("amount") <= 0, F.lit(False)),
-        "self_transfer": F.coalesce(F.col("src_account") == F.col("dst_account"), F.lit(False)),
+        "nonpositive_amount": F.col("amount") <= 0,
+        "self_transfer": F.col("src_account") == F.col("dst_account"),
         "unknown_src": F.col("src_account").isNotNull() & F.col("_src_known").isNull(),
         "unknown_dst": F.col("dst_account").isNotNull() & F.col("_dst_known").isNull(),
-        "duplicate_row": F.col("_dup"),
     }
-    failures = (flagged.select(*cols, F.explode(F.array(*[
-        F.when(cond, F.lit(name)) for name, cond in rules.items()])).alias("rule"))
-        .where(F.col("rule").isNotNull()))
+    row_failures = rule_failures(flagged, rules).select(*cols, "rule")
+    # Identical rows: a group of k copies contributes k-1 failing rows. Groups come from
+    # a partial aggregate and the k-1 copies are regenerated spread over tasks, so even a
+    # group holding a large share of the table is never one task's work.
+    groups = duplicate_groups(t, cols).withColumn("extra", F.col("copies") - 1).drop("copies")
+    dup_failures = repeat_rows(groups, "extra").select(*cols, F.lit("duplicate_row").alias("rule"))
+    failures = row_failures.unionByName(dup_failures)
     stored = store_parquet(failures, f"{base}/quarantine")
     counts = stored.groupBy("rule").agg(F.count(F.lit(1)).alias("failing_rows"))
     all_rules = spark.createDataFrame([(r,) for r in QUALITY_RULES], "rule string")

@@ -277,3 +277,11 @@ def test_keyed_rolling_equals_range_window(spark, rows):
     w = Window.partitionBy("k").orderBy(F.unix_micros("t")).rangeBetween(-width, 0)
     want = df.select("id", F.sum("v").over(w).alias("s"), F.count(F.lit(1)).over(w).alias("n"))
     assert sorted(map(tuple, got.select("id", "s", "n").collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_repeat_rows_in_chunks(spark):
+    from lakeshore.operators.quality import repeat_rows
+    df = spark.createDataFrame([("a", 25), ("b", 0), ("c", 10), ("d", -3), ("e", 1)],
+                               "k string, n long")
+    got = repeat_rows(df, "n", chunk=10).groupBy("k").count()
+    assert {r.k: r["count"] for r in got.collect()} == {"a": 25, "c": 10, "e": 1}
