@@ -25,24 +25,39 @@ def asof_join(probes: DataFrame, history: DataFrame, probe_key: str, probe_time:
               hist_key: str, hist_time: str, values: Sequence[str]) -> DataFrame:
     """For each probe, the latest history row of its key at or before the probe time.
 
-    Both sides are stacked and sorted per key by time, history before probes on equal
+    Both sides are stacked and ordered per key by time, history before probes on equal
     times; a forward fill of the last history row (as one struct, so a NULL value in the
-    latest version is not filled from an older one) gives each probe its version. This is
-    one shuffle and one sort, with no per-key fan-out. Adds ``values`` and ``hist_time``;
-    NULL when no version applies.
+    latest version is not filled from an older one) gives each probe its version. The
+    fill runs per ``(key, UTC day)`` slice on rows stored and shuffled once; the last
+    version of earlier days comes from a per-slice summary, so a key with very many rows
+    is spread over its days. Adds ``values`` and ``hist_time``; NULL when no version
+    applies.
     """
+    from lakeshore.session import reliable_checkpoint
+
+    ver_type = history.select(
+        F.struct(*[F.col(v) for v in values], F.col(hist_time).alias("_since"))).schema[0].dataType
+    probe_type = probes.select(F.struct(*[F.col(c) for c in probes.columns])).schema[0].dataType
     h = history.select(
         F.col(hist_key).alias("_k"), F.col(hist_time).alias("_t"), F.lit(0).alias("_side"),
         F.struct(*[F.col(v) for v in values], F.col(hist_time).alias("_since")).alias("_ver"),
-        F.lit(None).cast(probes.select(F.struct(*[F.col(c) for c in probes.columns])).schema[0]
-                         .dataType).alias("_probe"))
+        F.lit(None).cast(probe_type).alias("_probe"))
     p = probes.select(
         F.col(probe_key).alias("_k"), F.col(probe_time).alias("_t"), F.lit(1).alias("_side"),
-        F.lit(None).cast(h.schema["_ver"].dataType).alias("_ver"),
+        F.lit(None).cast(ver_type).alias("_ver"),
         F.struct(*[F.col(c) for c in probes.columns]).alias("_probe"))
-    w = (Window.partitionBy("_k").orderBy("_t", "_side")
+    day = F.floor(F.unix_micros("_t") / F.lit(86_400_000_000))
+    base = reliable_checkpoint(h.unionByName(p).withColumn("_slice", day))
+    by_slice = Window.partitionBy("_k").orderBy("_slice")
+    summary = (base.groupBy("_k", "_slice")
+               .agg(F.max_by("_ver", F.when(F.col("_side") == 0, F.col("_t"))).alias("_last"))
+               .select("_k", "_slice", F.last("_last", ignorenulls=True).over(
+                   by_slice.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry")))
+    w = (Window.partitionBy("_k", "_slice").orderBy("_t", "_side")
          .rowsBetween(Window.unboundedPreceding, 0))
-    filled = h.unionByName(p).withColumn("_cur", F.last("_ver", ignorenulls=True).over(w))
+    placed = base.repartition("_k", "_slice").join(summary, ["_k", "_slice"])
+    filled = placed.withColumn(
+        "_cur", F.coalesce(F.last("_ver", ignorenulls=True).over(w), F.col("_carry")))
     return (filled.where(F.col("_side") == 1)
             .select("_probe.*", *[F.col(f"_cur.{v}").alias(v) for v in values],
                     F.col("_cur._since").alias(hist_time)))
