@@ -59,15 +59,33 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-@F.pandas_udf("array<long>")
-def band_hashes(sets: pd.Series) -> pd.Series:
-    """A hash for each band of each set's signature."""
-    bands = signatures(list(sets)).reshape(-1, BANDS, ROWS)
+@F.pandas_udf("bands array<long>, sketch binary")
+def banded(sets: pd.Series) -> pd.DataFrame:
+    """For each set a hash of each band of its signature, and a byte of each bin."""
+    bins = signatures(list(sets))
+    bands = bins.reshape(-1, BANDS, ROWS)
     mixed = np.broadcast_to(np.arange(BANDS, dtype="uint64"), bands.shape[:2]).copy()
     for k in range(ROWS):
         mixed = (mixed ^ bands[:, :, k]) * np.uint64(0xFF51AFD7ED558CCD)
         mixed ^= mixed >> np.uint64(29)
-    return pd.Series(list(mixed.view("int64")))
+    return pd.DataFrame({"bands": list(mixed.view("int64")),
+                         "sketch": [row.tobytes() for row in bins.astype("uint8")]})
+
+
+def may_match(percent: int):
+    """Whether two sketches, of sets with at least ``n`` shingles, agree in so many bins that
+    the sets can overlap by ``percent``: six standard deviations below the expected share."""
+
+    @F.pandas_udf("boolean")
+    def check(a: pd.Series, b: pd.Series, n: pd.Series) -> pd.Series:
+        if not len(a):
+            return pd.Series([], dtype=bool)
+        left, right = (np.frombuffer(b"".join(x), "uint8").reshape(-1, BINS) for x in (a, b))
+        share = percent / 100
+        slack = 6 * np.sqrt(share * (1 - share) / np.minimum(BINS, n.to_numpy()))
+        return pd.Series((left == right).mean(axis=1) >= share - slack)
+
+    return check
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -125,19 +143,21 @@ def near_duplicates(docs: DataFrame, percent: int = 80, star_rounds: int = 2) ->
         .select("doc_id", F.sort_array(shingle_set(F.col("w"))).alias("shingles"))
         .select("doc_id", F.size("shingles").cast("long").alias("n_shingles"),
                 F.xxhash64("shingles").alias("k1"), F.hash("shingles").alias("k2"),
-                band_hashes("shingles").alias("bands")), "shingles")
+                banded("shingles").alias("b"))
+        .select("doc_id", "n_shingles", "k1", "k2", "b.*"), "shingles")
     classes = stored(
         sets.filter("n_shingles > 0 and doc_id is not null").groupBy("k1", "k2", "n_shingles")
-        .agg(F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands")), "classes")
+        .agg(F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands"),
+             F.any_value("sketch").alias("sketch")), "classes")
 
-    members = (classes.select(F.col("first_id").alias("id"), F.col("n_shingles").alias("n"),
+    members = (classes.select(F.col("first_id").alias("id"), F.col("n_shingles").alias("n"), "sketch",
                               F.explode("bands").alias("bucket"))
                .withColumn("root", F.col("id")))
     links = classes.sparkSession.createDataFrame([], "a long, b long")
     roots = links.select(F.col("a").alias("node"), F.col("b").alias("root"))
     for turn in range(star_rounds + 1):
         # The same documents tend to be centres of all their buckets, so pairs recur.
-        centre = F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("order"), "id", "n", "root"))
+        centre = F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("order"), "id", "n", "root", "sketch"))
         others = members.groupBy("bucket").agg(
             centre.alias("c"), F.count("*").alias("size"), F.min("root").alias("low"),
             F.max("root").alias("high")).filter("size > 1 and low < high").drop("low", "high")
@@ -145,26 +165,27 @@ def near_duplicates(docs: DataFrame, percent: int = 80, star_rounds: int = 2) ->
         if members.isEmpty():
             break
         if turn < star_rounds:
-            pairs = members.select("id", "n", "root", F.col("c.id").alias("id2"),
+            pairs = members.select("id", "n", "root", "sketch", F.col("c.sketch").alias("sketch2"), F.col("c.id").alias("id2"),
                                    F.col("c.n").alias("n2"), F.col("c.root").alias("root2"))
         else:
             right = members.select("bucket", F.col("id").alias("id2"), F.col("n").alias("n2"),
-                                   F.col("root").alias("root2"))
+                                   F.col("root").alias("root2"), F.col("sketch").alias("sketch2"))
             pairs = members.join(right, "bucket").filter("id < id2")
         # Sets whose sizes differ by more can't overlap enough.
         fits = F.least("n", "n2") * 100 >= F.greatest("n", "n2") * percent
         pairs = stored(
             pairs.filter("root <> root2").filter(fits)
+            .filter(may_match(percent)("sketch", "sketch2", F.least("n", "n2")))
             .select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b")).distinct(), "pairs")
         links = stored(_confirmed(pairs, texts, percent), "confirmed").unionByName(
             roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
         roots = connected_components(links)
-        members = (members.filter("size > 2 and id <> c.id").select("bucket", "id", "n")
+        members = (members.filter("size > 2 and id <> c.id").select("bucket", "id", "n", "sketch")
                    .join(roots.withColumnRenamed("node", "id"), "id", "left")
                    .withColumn("root", F.coalesce("root", "id")))
     groups = classes.select("k1", "k2", "n_shingles", F.col("first_id").alias("node")).join(
         roots, "node", "left").select("k1", "k2", "n_shingles", F.coalesce("root", "node").alias("root"))
-    return (sets.drop("bands").join(groups, ["k1", "k2", "n_shingles"], "left")
+    return (sets.drop("bands", "sketch").join(groups, ["k1", "k2", "n_shingles"], "left")
             .withColumn("component_id", F.when(F.col("doc_id").isNotNull(),
                                                F.coalesce("root", "doc_id")))
             .select("doc_id", "n_shingles", "component_id",
