@@ -127,7 +127,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side["a"], "a").join(side["b"], "b").filter(alike).select("a", "b")
 
 
-def near_duplicates(docs: DataFrame, percent: int = 80, star_rounds: int = 2) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 80, star_rounds: int = 5) -> DataFrame:
     """Group documents whose shingle sets overlap by ``percent`` of their union or more,
     directly or through others.
 
