@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 from lakeshore.llm.text import ascii_lower, let, words
 from lakeshore.llm.storage import stored
@@ -59,7 +60,7 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-@F.pandas_udf("bands array<long>, sketch binary")
+@F.pandas_udf(StructType().add("bands", ArrayType(LongType())).add("sketch", BinaryType()))
 def banded(sets: pd.Series) -> pd.DataFrame:
     """For each set a hash of each band of its signature, and a byte of each bin."""
     bins = signatures(list(sets))
