@@ -155,7 +155,22 @@ def accounts_upsert_by_currency(spark: SparkSession, data_dir: str,
     at = utc_instant(cutoff)
     initial = reliable_checkpoint(
         changes.snapshot(log, KEY, SEQ, "op", TIME, at).select(*ACCOUNT_COLS))
-    updates = reliable_checkpoint(changes.latest_changes(log.where(F.col(TIME) > at), KEY, SEQ))
+    later = log.where(F.col(TIME) > at)
+    updates = reliable_checkpoint(changes.latest_changes(later, KEY, SEQ))
+    # Within a currency the latest change since the account's last delete counts.
+    last_delete = later.where(F.col("op") == "d").groupBy(KEY).agg(F.max(SEQ).alias("_deleted"))
+    own = F.struct(SEQ, *[c for c in ACCOUNT_COLS if c not in (KEY, SEQ, "currency")])
+    local_updates = reliable_checkpoint(
+        later.where(F.col("op") != "d").join(last_delete, KEY, "left")
+        .where(F.col("_deleted").isNull() | (F.col(SEQ) > F.col("_deleted")))
+        .groupBy(KEY, "currency").agg(F.max(own).alias("_row"))
+        .select(KEY, "currency", "_row.*"))
+
+    def same_currency(df: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        """Semi or anti join on currency, in which NULL equals NULL."""
+        others = others.select(F.col("currency").alias("_currency"))
+        return df.join(others, F.col("currency").eqNullSafe(F.col("_currency")), how)
+
     out = []
     for scope in ("global", "local"):
         table = f"{base}/{scope}"
@@ -167,24 +182,25 @@ def accounts_upsert_by_currency(spark: SparkSession, data_dir: str,
             new_rows = updates.where(F.col("op") != "d").select(*current.columns)
             moved_from = current.join(touched_keys, KEY, "left_semi").select("currency")
         else:
-            deleted = updates.where(F.col("op") == "d").select(KEY)
-            upserts = updates.where(F.col("op") != "d")
-            kept = (current.join(deleted, KEY, "left_anti")
-                    .join(upserts.select(KEY, "currency"), [KEY, "currency"], "left_anti"))
-            new_rows = upserts.select(*current.columns)
+            deleted = last_delete.select(KEY)
+            replaced = local_updates.select(F.col(KEY).alias("_key"), F.col("currency").alias("_currency"))
+            kept = (current.join(deleted, KEY, "left_anti").join(
+                replaced, (F.col(KEY) == F.col("_key"))
+                & F.col("currency").eqNullSafe(F.col("_currency")), "left_anti"))
+            new_rows = local_updates.select(*current.columns)
             moved_from = current.join(deleted, KEY, "left_semi").select("currency")
         touched = store_parquet(new_rows.select("currency").unionByName(moved_from).distinct(),
                                 f"{base}/{scope}_touched")
-        rewritten = kept.join(touched, "currency", "left_semi").unionByName(new_rows)
+        rewritten = same_currency(kept, touched, "left_semi").unionByName(new_rows)
         staged = store_parquet(rewritten, f"{base}/{scope}_staged", ["currency"])
         # Partitions left without rows are not rewritten by a dynamic overwrite; they are
         # recorded and excluded on read.
         emptied = store_parquet(
-            touched.join(staged.select("currency").distinct(), "currency", "left_anti"),
+            same_currency(touched, staged.select("currency").distinct(), "left_anti"),
             f"{base}/{scope}_emptied")
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("currency").parquet(table))
-        final = spark.read.parquet(table).join(emptied, "currency", "left_anti")
+        final = same_currency(spark.read.parquet(table), emptied, "left_anti")
         out.append(final.select(F.lit(scope).alias("key_scope"), *ACCOUNT_COLS))
     return out[0].unionByName(out[1])
 

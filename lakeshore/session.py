@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", shuffle_partitions: int = 400,
                   app_name: str = "lakeshore") -> SparkSession:
     """A session with the settings every job here assumes: UTC, AQE on, no web UI."""
     spark = (

@@ -14,8 +14,10 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Headerless delimited text, one line per row, NULL as an empty field."""
+    """Headerless delimited text, one line per row, NULL as an empty field. Outer spaces
+    of a field are part of it."""
     (df.write.option("header", False).option("sep", sep).option("nullValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", TIMESTAMP_FORMAT).csv(path))
 
 
