@@ -7,8 +7,9 @@ share a bucket.
 
 Equal sets are merged first. In each bucket all members are then compared with one centre,
 so candidates grow with the documents and not with their pairs, and every candidate is
-confirmed on the full sets. Members that a centre did not join are compared with further
-centres, and what is left open after that with each other.
+confirmed on the full sets. Documents that still share a bucket with another group are
+joined exactly: sets that overlap enough have one of their rarest shingles in common, so
+only those are matched.
 """
 
 from __future__ import annotations
@@ -128,7 +129,45 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side["a"], "a").join(side["b"], "b").filter(alike).select("a", "b")
 
 
-def near_duplicates(docs: DataFrame, percent: int = 80, star_rounds: int = 5) -> DataFrame:
+def rare_shingle_pairs(open_docs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of different groups that may overlap by ``percent``; misses none.
+
+    ``open_docs`` has ``id``, ``n`` (its set's size), ``root`` (its group) and ``sketch``.
+    Order shingles from rare to common. The first one that two sets share leaves room, in what
+    follows it in each set, for the whole overlap that they need. So it is among the first few.
+    """
+    shingles = stored(texts.join(open_docs.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+                      .groupBy(F.col("doc_id").alias("id")).agg(F.any_value("text").alias("text"))
+                      .select("id", F.explode(let(words(ascii_lower(F.col("text"))), shingle_set))
+                              .alias("shingle")), "open_shingles")
+    n = F.size("ordered")
+    first_few = (n - F.ceil(n * percent / 100) + 1).cast("int")
+    rare = (shingles.join(shingles.groupBy("shingle").agg(F.count("*").alias("df")), "shingle")
+            .groupBy("id")
+            .agg(F.sort_array(F.collect_list(F.struct("df", "shingle"))).alias("ordered"))
+            .select("id", F.posexplode(F.slice("ordered", 1, first_few))).filter("col.df > 1")
+            .select("id", "pos", F.col("col.shingle").alias("shingle")))
+    rare = stored(rare.join(open_docs, "id"), "rare_shingles")
+    # Most holders of a shingle may be in one group already; they need no pairs among them.
+    largest = (rare.groupBy("shingle", "root").agg(F.count("*").alias("size")).groupBy("shingle")
+               .agg(F.max_by("root", F.struct("size", "root")).alias("main"), F.count("*").alias("groups"))
+               .filter("groups > 1").drop("groups"))
+    left = rare.join(largest, "shingle").filter("root <> main")
+    right = rare.select("shingle", *[F.col(c).alias(f"{c}2") for c in ("id", "n", "root", "sketch", "pos")])
+    room = F.least(F.col("n") - F.col("pos"), F.col("n2") - F.col("pos2"))
+    return (left.join(right, "shingle")
+            .filter("root <> root2 and (root2 = main or id < id2)")
+            .filter(room * (100 + percent) >= (F.col("n") + F.col("n2")) * percent)
+            .filter(_sizes_fit(percent)).filter(may_match(percent)("sketch", "sketch2", F.least("n", "n2")))
+            .select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b")).distinct())
+
+
+def _sizes_fit(percent: int) -> Column:
+    """Sets whose sizes differ by more can't overlap enough."""
+    return F.least("n", "n2") * 100 >= F.greatest("n", "n2") * percent
+
+
+def near_duplicates(docs: DataFrame, percent: int = 80, star_rounds: int = 1) -> DataFrame:
     """Group documents whose shingle sets overlap by ``percent`` of their union or more,
     directly or through others.
 
@@ -156,6 +195,13 @@ def near_duplicates(docs: DataFrame, percent: int = 80, star_rounds: int = 5) ->
                .withColumn("root", F.col("id")))
     links = classes.sparkSession.createDataFrame([], "a long, b long")
     roots = links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+
+    def grouped(pairs: DataFrame) -> DataFrame:
+        """Each linked document's group, with the pairs that prove similar added."""
+        found = stored(_confirmed(stored(pairs, "pairs"), texts, percent), "confirmed")
+        return connected_components(found.unionByName(
+            roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
+
     for turn in range(star_rounds + 1):
         # The same documents tend to be centres of all their buckets, so pairs recur.
         centre = F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("order"), "id", "n", "root", "sketch"))
@@ -165,22 +211,16 @@ def near_duplicates(docs: DataFrame, percent: int = 80, star_rounds: int = 5) ->
         members = stored(members.join(others, "bucket"), "buckets")
         if members.isEmpty():
             break
-        if turn < star_rounds:
-            pairs = members.select("id", "n", "root", "sketch", F.col("c.sketch").alias("sketch2"), F.col("c.id").alias("id2"),
-                                   F.col("c.n").alias("n2"), F.col("c.root").alias("root2"))
-        else:
-            right = members.select("bucket", F.col("id").alias("id2"), F.col("n").alias("n2"),
-                                   F.col("root").alias("root2"), F.col("sketch").alias("sketch2"))
-            pairs = members.join(right, "bucket").filter("id < id2")
-        # Sets whose sizes differ by more can't overlap enough.
-        fits = F.least("n", "n2") * 100 >= F.greatest("n", "n2") * percent
-        pairs = stored(
-            pairs.filter("root <> root2").filter(fits)
+        if turn == star_rounds:
+            open_docs = stored(members.select("id", "n", "root", "sketch").distinct(), "open")
+            roots = grouped(rare_shingle_pairs(open_docs, texts, percent))
+            break
+        roots = grouped(
+            members.select("id", "n", "root", "sketch", F.col("c.id").alias("id2"), F.col("c.n").alias("n2"),
+                           F.col("c.root").alias("root2"), F.col("c.sketch").alias("sketch2"))
+            .filter("root <> root2").filter(_sizes_fit(percent))
             .filter(may_match(percent)("sketch", "sketch2", F.least("n", "n2")))
-            .select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b")).distinct(), "pairs")
-        links = stored(_confirmed(pairs, texts, percent), "confirmed").unionByName(
-            roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
-        roots = connected_components(links)
+            .select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b")).distinct())
         members = (members.filter("size > 2 and id <> c.id").select("bucket", "id", "n", "sketch")
                    .join(roots.withColumnRenamed("node", "id"), "id", "left")
                    .withColumn("root", F.coalesce("root", "id")))
