@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -85,3 +85,10 @@ def timestamp_text_utc(ts: Column | str) -> Column:
         "%s %02d:%02d:%02d.%06d", d.cast("string"),
         F.floor(secs / 3600).cast("int"), F.floor(F.pmod(secs, F.lit(3600)) / 60).cast("int"),
         F.pmod(secs, F.lit(60)).cast("int"), frac.cast("long"))
+
+
+def in_month(day: Column | str, month: int) -> Column:
+    """Whether a date lies in a month such as 202011; as a date range, so scans can skip by it."""
+    first = date(month // 100, month % 100, 1)
+    following = (first + timedelta(days=31)).replace(day=1)
+    return (col_of(day) >= F.lit(first)) & (col_of(day) < F.lit(following))

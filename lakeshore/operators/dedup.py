@@ -46,6 +46,8 @@ def first_delivery(events: DataFrame, id_col: str = "event_id",
                                                "payload")) -> DataFrame:
     """One copy per event id from an at-least-once log: the earliest received copy.
 
-    Copies received at the same instant are ordered by ``tie_break``, NULLs first.
+    Copies received at the same instant are ordered by those of ``tie_break``
+    that ``events`` has, NULLs first.
     """
-    return first_per_key(events, [id_col], [received, *tie_break])
+    present = [c for c in tie_break if c in events.columns]
+    return first_per_key(events, [id_col], [received, *present])

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.functions.columns import date_lit, day_start_utc, month_id, utc_date
+from lakeshore.functions.columns import date_lit, day_start_utc, in_month, month_id, utc_date
 from lakeshore.operators.modelling import vault_hub, vault_link
 from lakeshore.operators.scan import keyed_interval_islands
 from lakeshore.session import table_name, work_path
@@ -90,7 +90,7 @@ def top_supplier_of_month(spark: SparkSession, data_dir: str, month: int = 20201
     The month's per-supplier amounts are compared with their maximum, computed as a
     scalar subquery (one small aggregate, no join to the rows).
     """
-    d = _deliveries(spark, data_dir).distinct().where(month_id("delivery_date") == month)
+    d = _deliveries(spark, data_dir).distinct().where(in_month("delivery_date", month))
     amounts = d.groupBy("supplier_id").agg(F.coalesce(F.sum(_amount()), F.lit(0))
                                            .alias("amount"))
     top = amounts.where(F.col("amount") == amounts.select(F.max("amount")).scalar())

@@ -35,6 +35,11 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "app_events")
 
 
+def _headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events without their payload, the widest column, which the scan then skips."""
+    return _raw(spark, data_dir).drop("payload")
+
+
 def hour_slice(ts: str = "event_time") -> Column:
     """Hour of an instant as a number: the slice used for per-user ordered scans."""
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(MICROS_PER_HOUR))
@@ -74,7 +79,7 @@ WITH ev AS (
 
 def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct events per normalised event type."""
-    return (distinct_events(_raw(spark, data_dir)).groupBy("event_type")
+    return (distinct_events(_headers(spark, data_dir)).groupBy("event_type")
             .agg(F.count(F.lit(1)).alias("events")))
 
 
@@ -85,7 +90,7 @@ SELECT event_type, count(*) AS events FROM ev GROUP BY event_type
 
 def user_event_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's distinct events numbered 1..n in (event_time, event_id) order."""
-    ev = distinct_events(_raw(spark, data_dir)).where(F.col("user_id").isNotNull())
+    ev = distinct_events(_headers(spark, data_dir)).where(F.col("user_id").isNotNull())
     numbered = keyed_positions(ev.select("user_id", "event_id", "event_time"), ["user_id"],
                                _order(), hour_slice())
     return numbered.select("user_id", "event_id", "event_time", "seq_no")
@@ -166,7 +171,7 @@ FROM d LEFT JOIN d p ON p.user_id = d.user_id AND p.event_date = d.event_date -
 def event_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days whose distinct-event count strays by more than half from the mean of the seven
     days before; days without events count as zero."""
-    daily = (distinct_events(_raw(spark, data_dir))
+    daily = (distinct_events(_headers(spark, data_dir))
              .groupBy(utc_date("event_time").alias("event_date"))
              .agg(F.count(F.lit(1)).alias("events")))
     return daily_volume_anomalies(daily, "event_date", "events").select(
@@ -256,7 +261,7 @@ def user_event_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     Lists are sorted in hour chunks per user and the chunks concatenated in order; only
     the final concatenation sees a user's whole list, which the result row must hold.
     """
-    ev = distinct_events(_raw(spark, data_dir)).where(F.col("user_id").isNotNull())
+    ev = distinct_events(_headers(spark, data_dir)).where(F.col("user_id").isNotNull())
     lists = chunked_lists(ev, ["user_id"], _order(), hour_slice(), F.col("event_type"),
                           "event_types")
     return lists.select("user_id", "event_types", F.size("event_types").cast("bigint").alias("n"))
@@ -272,7 +277,7 @@ def user_basket_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Array summaries of each user's time-ordered event types: size, distinct set, first
     purchase position, last type and whether all are page views. Built from per-user
     positions and mergeable aggregates, never from one materialised list."""
-    ev = distinct_events(_raw(spark, data_dir)).where(F.col("user_id").isNotNull())
+    ev = distinct_events(_headers(spark, data_dir)).where(F.col("user_id").isNotNull())
     numbered = keyed_positions(ev.select("user_id", "event_id", "event_time", "event_type"),
                                ["user_id"], _order(), hour_slice())
     t = F.col("event_type")
@@ -297,7 +302,7 @@ FROM l
 
 def event_type_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's time-ordered events collapsed into runs of equal event type."""
-    ev = distinct_events(_raw(spark, data_dir)).where(F.col("user_id").isNotNull())
+    ev = distinct_events(_headers(spark, data_dir)).where(F.col("user_id").isNotNull())
     runs = keyed_runs(ev.select("user_id", "event_id", "event_time", "event_type"),
                       ["user_id"], _order(), hour_slice(), "event_type", "event_time")
     return runs.select("user_id", "run_no", "event_type", "first_event_time", "run_length")
@@ -399,7 +404,7 @@ def user_funnel_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     The path is built from run rows in run-number chunks, so a very active user's path
     is assembled from sorted pieces.
     """
-    ev = distinct_events(_raw(spark, data_dir)).where(F.col("user_id").isNotNull())
+    ev = distinct_events(_headers(spark, data_dir)).where(F.col("user_id").isNotNull())
     runs = keyed_runs(ev.select("user_id", "event_id", "event_time", "event_type"),
                       ["user_id"], _order(), hour_slice(), "event_type", "event_time")
     paths = chunked_lists(runs, ["user_id"], [F.col("run_no")],
@@ -437,7 +442,7 @@ FROM q
 def user_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, a map from event type to distinct events, with lookups that default to
     zero (page views, purchases) and the most frequent type (ties: smallest name)."""
-    ev = distinct_events(_raw(spark, data_dir)).where(F.col("user_id").isNotNull())
+    ev = distinct_events(_headers(spark, data_dir)).where(F.col("user_id").isNotNull())
     counts = ev.groupBy("user_id", "event_type").agg(F.count(F.lit(1)).alias("n"))
     mixed = counts.groupBy("user_id").agg(
         F.map_from_entries(F.collect_list(F.struct("event_type", "n"))).alias("type_counts"),
@@ -496,7 +501,7 @@ def session_funnel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day of session start: sessions, sessions with a cart, sessions with a
     purchase after their first cart, and the distinct users with such a converting
     session. Sessions come from the batch sessionisation of distinct events."""
-    sessions = user_sessions_batch(distinct_events(_raw(spark, data_dir)))
+    sessions = user_sessions_batch(distinct_events(_headers(spark, data_dir)))
     converted = F.col("last_purchase") > F.col("first_cart")
     return (sessions.groupBy(utc_date("session_start").alias("session_date"))
             .agg(F.count(F.lit(1)).alias("sessions"),

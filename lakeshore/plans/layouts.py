@@ -7,10 +7,12 @@ back, so the returned DataFrame is the stored table.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.functions.columns import month_id, utc_date, utc_instant
+from lakeshore.functions.columns import in_month, month_id, utc_date, utc_instant
 from lakeshore.session import table_name, work_path
 from lakeshore.sources import layout
 from lakeshore.sources.formats import (multiset_equal, read_delimited, read_json_lines,
@@ -102,8 +104,8 @@ def daily_quotes_overwrite(spark: SparkSession, data_dir: str, month: int = 2010
     q = read_table(spark, data_dir, "daily_quotes").withColumn("month_id",
                                                                 month_id("trade_date"))
     path = work_path(spark, "quotes_by_month")
-    q.write.partitionBy("month_id").parquet(path)
-    reload = q.where(F.col("month_id") == month).distinct()
+    q.hint("rebalance", "month_id").write.partitionBy("month_id").parquet(path)
+    reload = q.where(in_month("trade_date", month)).distinct()
     staged = work_path(spark, "quotes_reload")
     reload.write.parquet(staged)
     for _ in range(2):
@@ -129,7 +131,7 @@ def events_retention(spark: SparkSession, data_dir: str, as_of: str = "2024-06-0
     e = read_table(spark, data_dir, "app_events").withColumn("event_date",
                                                               utc_date("event_time"))
     name = table_name("events_by_day")
-    e.write.format("parquet").partitionBy("event_date").saveAsTable(name)
+    e.hint("rebalance", "event_date").write.format("parquet").partitionBy("event_date").saveAsTable(name)
     keep_from = (dt.date.fromisoformat(as_of) - dt.timedelta(days=keep_days)).isoformat()
     layout.drop_partitions_before(spark, name, "event_date", keep_from)
     return spark.table(name).select(*e.columns)
@@ -145,12 +147,12 @@ def events_compaction(spark: SparkSession, data_dir: str, small_files: int = 64,
                       rows_per_file: int = 1_000_000) -> DataFrame:
     """Compact a fragmented event table into few large files sorted by (user, time, id).
 
-    The fragmented copy (``small_files`` files, as left by many small appends) is written
-    first; compaction writes a new folder and never touches the one it reads.
+    The fragmented copy (at least ``small_files`` files, and several for each one that
+    compaction leaves, as after many small appends) is written first; compaction writes a new folder and never touches the one it reads.
     """
     e = read_table(spark, data_dir, "app_events")
     src = work_path(spark, "events_fragmented")
-    e.repartition(small_files).write.parquet(src)
+    e.repartition(max(small_files, 4 * math.ceil(e.count() / rows_per_file))).write.parquet(src)
     dst = work_path(spark, "events_compacted")
     layout.compact(spark.read.parquet(src), dst,
                    [F.col("user_id").asc_nulls_first(), F.col("event_time"), F.col("event_id")],

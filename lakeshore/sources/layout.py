@@ -26,8 +26,11 @@ def redistribute(df: DataFrame, n: int, by: Sequence[str], mode: str = "hash") -
 
 
 def write_by_day(df: DataFrame, path: str, ts_col: str, part_col: str = "event_date") -> None:
-    """Write with one folder per UTC date of ``ts_col``."""
-    df.withColumn(part_col, utc_date(ts_col)).write.partitionBy(part_col).parquet(path)
+    """Write with one folder per UTC date of ``ts_col``.
+
+    Rows of a day are brought together first, so a folder gets few files; large days are split.
+    """
+    df.withColumn(part_col, utc_date(ts_col)).hint("rebalance", part_col).write.partitionBy(part_col).parquet(path)
 
 
 def read_time_range(spark: SparkSession, path: str, ts_col: str, lo: Column, hi: Column,
@@ -46,8 +49,8 @@ def read_time_range(spark: SparkSession, path: str, ts_col: str, lo: Column, hi:
 
 def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
     """Replace only the partitions present in ``df``; other partitions stay. Rerunning
-    with the same rows gives the same table."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    with the same rows gives the same table. Rows of a partition are brought together first."""
+    (df.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*by).parquet(path))
 
 

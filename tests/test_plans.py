@@ -3,6 +3,7 @@ group limits, broadcasts and the splitting of hot keys."""
 
 from pyspark.sql import functions as F
 
+from lakeshore.functions.columns import in_month
 from lakeshore.plans import accounts, deliveries, events, quotes, transfers, weather
 
 
@@ -96,3 +97,19 @@ def test_account_checks_hash_the_smaller_side(spark, data_dir):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "ShuffledHashJoin" in plan
+
+
+@pytest.mark.parametrize("job", [
+    events.event_type_counts, events.user_event_numbering, events.event_volume_anomalies,
+    events.user_event_lists, events.user_basket_arrays, events.event_type_runs,
+    events.user_funnel_paths, events.user_type_mix, events.session_funnel_conversion])
+def test_events_are_read_without_unused_payloads(spark, data_dir, job):
+    assert "payload" not in optimized(job(spark, data_dir))
+
+
+def test_month_filter_is_pushed_into_the_scan(spark, data_dir):
+    rows = spark.read.parquet(f"{data_dir}/deliveries.parquet").where(
+        in_month("delivery_date", 202012))
+    plan = optimized(rows)
+    assert "GreaterThanOrEqual(delivery_date,2020-12-01)" in plan
+    assert "LessThan(delivery_date,2021-01-01)" in plan
