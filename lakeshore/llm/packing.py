@@ -30,14 +30,17 @@ def fillings(room: int, counts: Counter, most: int = 3, effort: int = 2000) -> l
 
     Longer pieces are tried first, so of two fillings with equal sums the one with fewer and
     longer pieces comes first; it dominates the other, as short pieces still fit anywhere.
-    ``effort`` bounds the search, which always includes the greedy best fit.
+    Each step settles how many pieces of one length are taken, so the search is as deep as a
+    filling has distinct lengths. ``effort`` bounds it, but it always includes the greedy best
+    fit.
     """
     lengths = sorted((n for n, c in counts.items() if c and n <= room), reverse=True)
     best: dict[int, tuple[int, ...]] = {}
     steps = 0
 
-    def search(at: int, left: int, chosen: list[int]) -> bool:
-        """True once the room is filled exactly or the effort is spent."""
+    def search(at: int, left: int, chosen: list[tuple[int, int]], full: bool) -> bool:
+        """True once the room is filled exactly or the effort is spent. ``full`` is false if
+        another piece of the last length would have fitted."""
         nonlocal steps
         steps += 1
         fits = False
@@ -46,20 +49,21 @@ def fillings(room: int, counts: Counter, most: int = 3, effort: int = 2000) -> l
             if n > left:
                 at = max(at + 1, int(np.searchsorted(descending, -left)))
                 continue
-            if chosen.count(n) < counts[n]:
-                fits = True
-                chosen.append(n)
-                done = search(at, left - n, chosen)
+            fits = True
+            most_of_n = min(counts[n], left // n)
+            for k in range(most_of_n, 0, -1):
+                chosen.append((n, k))
+                done = search(at + 1, left - n * k, chosen, k == most_of_n)
                 chosen.pop()
                 if done:
                     return True
             at += 1
-        if not fits:
-            best.setdefault(left, tuple(chosen))
+        if not fits and full:
+            best.setdefault(left, tuple(n for n, k in chosen for _ in range(k)))
         return left == 0 or steps > effort
 
     descending = -np.array(lengths or [0])
-    search(0, room, [])
+    search(0, room, [], True)
     return [best[waste] for waste in sorted(best)[:most]]
 
 

@@ -98,6 +98,16 @@ def test_packing_is_gapless_and_holds_every_token(docs, no_docs, texts):
     assert packing.pack_documents(no_docs, folder).count() == 0
 
 
+def test_packing_fills_a_sequence_with_thousands_of_short_pieces():
+    counts = {1: 3000, 2: 1500, 2000: 3}
+    placed = Counter()
+    patterns = packing.pack_lengths(counts, 2048)
+    for pattern, times in patterns:
+        assert sum(pattern) <= 2048
+        placed.update({n: k * times for n, k in Counter(pattern).items()})
+    assert placed == counts and sum(times for _, times in patterns) == 6
+
+
 def test_training_order_is_a_permutation_and_reads_back(spark, docs, no_docs):
     assert sorted(training_order.permuted(np.arange(1000), 1000, 5)) == list(range(1000))
     folder = os.environ["TOKENIZER_DIR"]
