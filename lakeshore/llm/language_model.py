@@ -1,130 +1,177 @@
 """Scoring texts with a backoff n-gram model run as a weighted automaton.
 
-Word counts come from all training texts and stay in a table. The automaton holds the
-commonest words and the commonest n-grams (n = 2, 3) of those, both bounded in number. Its
-states are contexts. A state has an arc for each word kept after its context and a failure
-arc, weighted so that probabilities add up to one, to the next shorter context. One pass over
-a text from left to right carries the state and adds up log-probabilities. Words outside the
-automaton get theirs by a join with the table, so the count of every word is exact.
+The model holds every word, 2-gram and 3-gram of the training texts, in a stored table that
+grows with them. The automaton's states are contexts. A state has an arc for each word seen
+after its context and a failure arc, weighted so that probabilities add up to one, to the next
+shorter context. Texts are scored in blocks: a block's own n-grams are joined with the table,
+and one pass over its texts from left to right follows the arcs and adds up log-probabilities.
+
+Words and n-grams are known by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.llm.storage import stored
-from lakeshore.llm.text import ascii_lower, py_words, words
-
-#: Word numbers are below this, so up to three of them fit into a 63-bit key. 0 stands for a
-#: word outside the automaton, 1 for the border between texts.
-_BASE = 1 << 20
-_BORDER = 1
-
-
-class Automaton:
-    """``unigram``: log10 probability by word number; ``totals``: how often each word was a
-    context; ``ngrams``: counts by key, each with the counts of its first words."""
-
-    def __init__(self, unigram: np.ndarray, totals: np.ndarray, ngrams: dict[int, int],
-                 discount: float = 0.75):
-        self.unigram = unigram.tolist()
-        self.arcs: dict[int, float] = {}
-        self.back: dict[int, float] = {}
-        after: dict[int, list[int]] = defaultdict(list)
-        for key in ngrams:
-            after[key // _BASE].append(key % _BASE)
-        for state in sorted(after):  # shorter contexts have smaller keys
-            shorter = state % _BASE if state >= _BASE else 0
-            total = ngrams[state] if state >= _BASE else totals[state]
-            chances = {w: (ngrams[state * _BASE + w] - discount) / total for w in after[state]}
-            left = 1 - sum(10 ** self._log_chance(shorter, w) for w in chances)
-            self.back[state] = math.log10(max(1e-9, 1 - sum(chances.values())) / max(1e-9, left))
-            self.arcs.update((state * _BASE + w, math.log10(p)) for w, p in chances.items())
-
-    def _log_chance(self, state: int, word: int) -> float:
-        total = 0.0
-        while state:
-            hit = self.arcs.get(state * _BASE + word)
-            if hit is not None:
-                return total + hit
-            total += self.back.get(state, 0.0)
-            state = state % _BASE if state >= _BASE else 0
-        return total + self.unigram[word]
-
-    def score(self, ids: list[int]) -> float:
-        """The log10 probability of a text's words in turn, without the unigram part of
-        words outside the automaton."""
-        arcs, back, unigram = self.arcs, self.back, self.unigram
-        total, state, last = 0.0, _BORDER, _BORDER
-        for word in ids:
-            while state:
-                hit = arcs.get(state * _BASE + word)
-                if hit is not None:
-                    total += hit
-                    break
-                total += back.get(state, 0.0)
-                state = state % _BASE if state >= _BASE else 0
-            else:
-                total += unigram[word]
-            pair = last * _BASE + word
-            state = pair if pair in back else word
-            last = word
-        return total
-
-
-def _threshold(counts: DataFrame, most: int) -> int:
-    """The smallest count that at most ``most`` rows of ``counts`` reach."""
-    rows, threshold = 0, 0
-    groups = counts.groupBy("n").agg(F.count("*").alias("rows")).orderBy(F.desc("n"))
-    for r in groups.toLocalIterator():
-        rows += r["rows"]
-        if rows > most:
-            return threshold or r["n"] + 1
-        threshold = r["n"]
-    return max(1, threshold)
-
-
-def _numbered(texts: Iterable[str | None], number: dict[str, int]) -> Iterator[tuple[list[str], list[int]]]:
-    for text in texts:
-        tokens = py_words(text, lower=True)
-        yield tokens, [*(number.get(w, 0) for w in tokens), _BORDER]
-
-
-def count_ngrams(train: DataFrame, number: dict[str, int], common: int, core: int) -> DataFrame:
-    """Counts of 2-grams among the ``common`` first words and 3-grams among the ``core``."""
-    shared = train.sparkSession.sparkContext.broadcast(number)
-
-    def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+from lakeshore.llm.text import ascii_lower, words
+
+#: Taken off each count of a 2-gram or 3-gram, for the words not seen after its context.
+DISCOUNT = 0.75
+#: Words that are counted together before they are shuffled; bounds memory, not results.
+_COUNTED_WORDS = 2_000_000
+#: Words of texts that are scored together. A longer text is a block of its own.
+_BLOCK_WORDS = 400_000
+
+
+def _border() -> Column:
+    """The hash that stands for the border between texts; no word has a space in it."""
+    return F.xxhash64(F.lit(" "))
+
+
+def word_hashes(text: str) -> Column:
+    """The hashes of a text's words in lower case, and of its end."""
+    return F.concat(F.transform(words(ascii_lower(F.col(text))), lambda w: F.xxhash64(w)),
+                    F.array(_border()))
+
+
+def joined(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The hashes of n-grams from those of their first words and their last one."""
+    mixed = before.view("uint64") * np.uint64(0x9E3779B97F4A7C15) + word.view("uint64")
+    mixed ^= mixed >> np.uint64(32)
+    mixed *= np.uint64(0xD6E8FEB86659FD93)
+    return (mixed ^ mixed >> np.uint64(32)).view("int64")
+
+
+def ngram_hashes(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word of texts that end in a border: the hashes of the 2-gram and the 3-gram
+    that end with it, and whether there is such a 3-gram. A text's first word has none."""
+    last = np.concatenate([ids[-1:], ids[:-1]])
+    pairs = joined(last, ids)
+    return pairs, joined(np.concatenate([pairs[-1:], pairs[:-1]]), ids), last != ids[-1:]
+
+
+def _flat(column: pa.ListArray) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False)
+
+
+def count_ngrams(train: DataFrame) -> DataFrame:
+    """Every n-gram up to 3 words: ``key``, ``n`` and the keys of its ``context`` (all words
+    but the last) and its ``suffix`` (all but the first), both NULL for single words."""
+
+    def counted(ids: np.ndarray) -> Iterator[pa.RecordBatch]:
+        pairs, triples, inside = ngram_hashes(ids)
+        before = np.concatenate([ids[-1:], ids[:-1]])
+        context = np.concatenate([pairs[-1:], pairs[:-1]])
+        for keys, first, rest in ((ids, None, None), (pairs, before, ids),
+                                  (triples[inside], context[inside], pairs[inside])):
+            key, at, n = np.unique(keys, return_index=True, return_counts=True)
+            ends = [pa.nulls(len(key), pa.int64()) if x is None else pa.array(x[at]) for x in (first, rest)]
+            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n.astype("int64")), *ends],
+                                             ["key", "n", "context", "suffix"])
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        for batch in batches:
+            held.append(_flat(batch.column(0)))
+            if sum(map(len, held)) >= _COUNTED_WORDS:
+                yield from counted(np.concatenate(held))
+                held = []
+        if sum(map(len, held)):
+            yield from counted(np.concatenate(held))
+
+    return (train.select(word_hashes("text").alias("ids"))
+            .mapInArrow(count, "key long, n long, context long, suffix long")
+            .groupBy("key").agg(F.sum("n").alias("n"), F.max("context").alias("context"),
+                                F.max("suffix").alias("suffix")))
+
+
+def context_weights(grams: DataFrame) -> DataFrame:
+    """``key`` and ``n`` of every n-gram and what its failure arc depends on: how many words
+    ``follow`` it, and how often (``shorter``) these follow its suffix, all in all."""
+    longer = grams.filter("context is not null").select("context", F.col("suffix").alias("key"))
+    follow = (longer.join(grams.select("key", "n"), "key").groupBy(F.col("context").alias("key"))
+              .agg(F.count("*").alias("follow"), F.sum("n").alias("shorter")))
+    return grams.select("key", "n").join(follow, "key", "left").na.fill(0, ["follow", "shorter"])
+
+
+def _blocks(docs: DataFrame) -> DataFrame:
+    """The texts' hashes in rows of many texts each."""
+
+    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 33
+        held: list[tuple] = []
+        size = 0
+
+        def block() -> pa.RecordBatch:
+            columns = [[x[0] for x in held], [len(x[1]) for x in held], np.concatenate([x[1] for x in held])]
+            return pa.RecordBatch.from_arrays(
+                [pa.array([number]), *(pa.array([c], pa.list_(pa.int64())) for c in columns)],
+                ["block", "doc_ids", "sizes", "ids"])
+
         for batch in batches:
-            flat = [_BORDER]
-            for _, ids in _numbered(batch["text"], shared.value):
-                flat += ids
-            x = np.array(flat, "int64")
-            keys = []
-            if len(x) > 1:
-                pairs = x[:-1] * _BASE + x[1:]
-                known = (x > 0) & (x <= common)
-                keys.append(pairs[known[:-1] & known[1:]])
-                known = (x > 0) & (x <= core)
-                # A border inside an n-gram would join two texts.
-                keys.append((pairs[:-1] * _BASE + x[2:])[
-                    known[:-2] & known[1:-1] & known[2:] & (x[1:-1] != _BORDER)])
-            key, n = np.unique(np.concatenate(keys or [x[:0]]), return_counts=True)
-            yield pd.DataFrame({"key": key, "n": n})
-
-    return (train.select("text").mapInPandas(count, "key long, n long")
-            .groupBy("key").agg(F.sum("n").alias("n")))
-
-
-def score_language(docs: DataFrame, train: DataFrame, vocabulary: int = 200_000,
-                   common: int = 5_000, core: int = 1_000, max_ngrams: int = 300_000) -> DataFrame:
+            ends = batch.column(1).offsets.to_numpy()
+            flat = batch.column(1).values.to_numpy()
+            for doc_id, a, b in zip(batch.column(0).to_pylist(), ends[:-1], ends[1:], strict=True):
+                if held and size + b - a > _BLOCK_WORDS:
+                    yield block()
+                    held, size, number = [], 0, number + 1
+                held.append((doc_id, flat[a:b]))
+                size += b - a
+        if held:
+            yield block()
+
+    return docs.select("doc_id", word_hashes("text").alias("ids")).mapInArrow(
+        gather, "block long, doc_ids array<long>, sizes array<long>, ids array<long>")
+
+
+def _block_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's different n-grams."""
+    for batch in batches:
+        for i, block in enumerate(batch.column(0).to_pylist()):
+            ids = _flat(batch.column(1).slice(i, 1))
+            pairs, triples, inside = ngram_hashes(ids)
+            key = np.unique(np.concatenate([ids, pairs, triples[inside]]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(key), block)), pa.array(key)], ["block", "key"])
+
+
+def log_chances(ids: np.ndarray, key: np.ndarray, n: np.ndarray, follow: np.ndarray, shorter: np.ndarray,
+                total: int, distinct: int, discount: float) -> tuple[np.ndarray, np.ndarray]:
+    """The log10 probability of each word after those before it, and the words' counts.
+
+    ``key`` and the arrays after it are rows of :func:`context_weights`, at least those of the
+    texts' own n-grams; ``total`` and ``distinct`` count the training words."""
+    order = np.argsort(key)
+    key, n, follow, shorter = (np.append(x[order], 0) for x in (key, n, follow, shorter))
+
+    def row(keys: np.ndarray) -> np.ndarray:
+        """Where the keys stand; the last row, of zeros, stands for those that are missing."""
+        at = np.searchsorted(key[:-1], keys)
+        return np.where((at < len(key) - 1) & (key[at] == keys), at, len(key) - 1)
+
+    pairs, triples, inside = ngram_hashes(ids)
+    word, pair = row(ids), row(pairs)
+    triple = np.where(inside, row(triples), len(key) - 1)
+    last = np.concatenate([word[-1:], word[:-1]])
+    context = np.where(inside, np.concatenate([pair[-1:], pair[:-1]]), len(key) - 1)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        one = np.where(n[word] > 0, n[word] - discount, discount * distinct) / max(1, total)
+        left = 1 - (shorter[last] - discount * follow[last]) / max(1, total)
+        failure = np.where(n[last] > 0, DISCOUNT * follow[last] / n[last] / left, 1.0)
+        two = np.where(n[pair] > 0, (n[pair] - DISCOUNT) / n[last], failure * one)
+        left = 1 - (shorter[context] - DISCOUNT * follow[context]) / n[last]
+        failure = np.where(n[context] > 0, DISCOUNT * follow[context] / n[context] / left, 1.0)
+        three = np.where(n[triple] > 0, (n[triple] - DISCOUNT) / n[context], failure * two)
+    return np.log10(three) if total else np.zeros(len(ids)), n[word]
+
+
+def score_language(docs: DataFrame, train: DataFrame) -> DataFrame:
     """Score every text of ``docs`` with a model of the texts of ``train``.
 
     Returns ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (tokens seen in
@@ -133,56 +180,35 @@ def score_language(docs: DataFrame, train: DataFrame, vocabulary: int = 200_000,
     empty texts consist of their end. Repeated rows are scored each for itself. Without any
     training text every token is unknown.
     """
-    counts = stored(train.select(F.explode(words(ascii_lower(F.col("text")))).alias("word"))
-                    .groupBy("word").agg(F.count("*").alias("n")), "word_counts")
-    texts = train.count()
-    size = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") == 1),
-                      F.count_if(F.col("n") == 2)).first()
-    distinct, total = size[0] + (texts > 0), size[1] + texts
+    grams = stored(count_ngrams(train), "ngram_counts")
+    is_word = F.col("key") != _border()
+    size = grams.filter("context is null").agg(
+        F.count("*"), F.coalesce(F.sum("n"), F.lit(0)), F.count_if(is_word & (F.col("n") == 1)),
+        F.count_if(is_word & (F.col("n") == 2))).first()
+    distinct, total = size[0], size[1]
     discount = min(0.9, max(0.1, size[2] / max(1, size[2] + 2 * size[3])))
-    unknown = math.log10(discount * distinct / total) if total else 0.0
     scale = total + 0.5 * (distinct + 1)
-    base_unknown = math.log10(0.5 / scale)
-
-    top = (counts.filter(F.col("n") >= _threshold(counts, vocabulary))
-           .orderBy(F.desc("n"), "word").toPandas())
-    number = {w: i + 2 for i, w in enumerate(top["word"])}
-    seen = np.concatenate([[0, texts], top["n"].to_numpy("float64")])
-    unigram = np.log10(np.maximum(seen - discount, 1e-3) / max(1, total))
-    unigram[0] = 0.0
-    base = np.log10((seen + 0.5) / scale)
-    base[0] = 0.0
-    grams = stored(count_ngrams(train, number, common, core), "ngram_counts")
-    kept = grams.filter(F.col("n") >= max(2, _threshold(grams, max_ngrams))).toPandas()
-    model = docs.sparkSession.sparkContext.broadcast(
-        (number, unigram, seen, dict(zip(kept["key"].tolist(), kept["n"].tolist(), strict=True)), base))
-
-    def score(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        number, unigram, seen, ngrams, base = model.value
-        automaton = Automaton(unigram, seen, ngrams)
-        for batch in batches:
-            rows = []
-            for doc_id, (tokens, ids) in zip(batch["doc_id"], _numbered(batch["text"], number), strict=True):
-                others = [w for w, i in zip(tokens, ids, strict=False) if not i]
-                rows.append((doc_id, len(ids), len(ids) - len(others), automaton.score(ids),
-                             float(base[ids].sum()), others))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "inside", "log_chance", "log_base", "others"])
-
-    scored = stored(
-        docs.select("doc_id", "text").mapInPandas(
-            score, "doc_id long, n_tokens long, inside long, log_chance double, log_base double, "
-                   "others array<string>").withColumn("row", F.monotonically_increasing_id()),
-        "scored_texts")
-    rest = (scored.select("row", F.explode("others").alias("word")).join(counts, "word", "left")
-            .groupBy("row").agg(
-                F.count("n").alias("known"),
-                F.sum(F.coalesce(F.log10((F.col("n") - discount) / max(1, total)), F.lit(unknown))).alias("more"),
-                F.sum(F.coalesce(F.log10((F.col("n") + 0.5) / scale), F.lit(base_unknown))).alias("more_base")))
-    border_known = 0 if texts else 1
-    lost = F.lit(base_unknown - float(base[1]) if not texts else 0.0)
-    return scored.join(rest, "row", "left").select(
-        "doc_id", "n_tokens",
-        (F.col("inside") + F.coalesce("known", F.lit(0)) - border_known).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("log_base") + F.coalesce("more_base", F.lit(0.0)) + lost).alias("base_score"),
-        (F.col("log_chance") + F.coalesce("more", F.lit(0.0))).alias("score"))
+
+    blocks = stored(_blocks(docs), "text_blocks")
+    found = (blocks.select("block", "ids").mapInArrow(_block_keys, "block long, key long")
+             .join(context_weights(grams), "key").select("block", "key", "n", "follow", "shorter"))
+
+    def score(texts: pa.Table, weights: pa.Table) -> pa.Table:
+        out = []
+        rows = [weights.column(c).to_numpy() for c in ("key", "n", "follow", "shorter")]
+        for batch in texts.to_batches():
+            sizes, ids = _flat(batch.column("sizes")), _flat(batch.column("ids"))
+            chances, n = log_chances(ids, *rows, total, distinct, discount)
+            starts = np.cumsum(sizes) - sizes
+            sums = [np.add.reduceat(x, starts) for x in (
+                (n > 0).astype("int64"), np.log10((n + 0.5) / scale), chances)]
+            out.append(pa.table([batch.column("doc_ids").flatten(), pa.array(sizes), *map(pa.array, sums)],
+                                ["doc_id", "n_tokens", "n_known", "base_score", "score"]))
+        return pa.concat_tables(out) if out else pa.table(
+            {c: pa.array([], t) for c, t in (("doc_id", pa.int64()), ("n_tokens", pa.int64()), (
+                "n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64()))})
+
+    scored = blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(
+        score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    return scored.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
+                         "base_score", "score")

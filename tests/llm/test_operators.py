@@ -120,8 +120,8 @@ def test_training_order_is_a_permutation_and_reads_back(spark, docs, no_docs):
     assert training_order.write_training_order(no_docs, folder)[0].count() == 0
 
 
-def test_language_scores_sum_to_one_after_any_context(docs, no_docs, texts):
-    rows = {r.doc_id: r for r in language_model.score_language(docs, docs, vocabulary=50).collect()}
+def test_language_scores_sum_to_one_after_any_context(spark, docs, no_docs, texts):
+    rows = {r.doc_id: r for r in language_model.score_language(docs, docs).collect()}
     counts = Counter(w for t in [*texts, texts[5], "no id"] for w in [*py_words(t, lower=True), "\n"])
     total, distinct = counts.total(), len(counts)
     for i in (0, 60, 63, 66):
@@ -129,12 +129,31 @@ def test_language_scores_sum_to_one_after_any_context(docs, no_docs, texts):
                        for w in [*py_words(texts[i], lower=True), "\n"])
         assert math.isclose(rows[i].base_score, expected, rel_tol=1e-9)
         assert rows[i].n_known == rows[i].n_tokens and rows[i].train_tokens == total
-    b = language_model._BASE
-    model = language_model.Automaton(np.log10([1, .2, .5, .3]), np.array([0, 10, 25, 15.0]),
-                                     {2 * b + 3: 9, b + 2: 8, (b + 2) * b + 3: 5})
-    for state in (1, 2, b + 2):
-        assert math.isclose(sum(10 ** model._log_chance(state, w) for w in (1, 2, 3)), 1, rel_tol=1e-9)
+    assert len(rows) == len(texts) + 1
+
+    train = spark.createDataFrame([("a b a c",), ("b a b",), ("a b c c",), ("",)], "text string")
+    # A text's chance is its words' times its end's, so a context's words are compared by the
+    # texts that begin with it and go on with each word, without what comes after.
+    grams = language_model.context_weights(language_model.count_ngrams(train)).toPandas()
+    columns = [grams[c].to_numpy() for c in ("key", "n", "follow", "shorter")]
+    hashes = {w: spark.range(1).select(F.xxhash64(F.lit(w))).first()[0] for w in ("a", "b", "c", "new", " ")}
+    for context in ("", "a", "b", "c", "new", "ab", "ba", "cc", "ca", "bb"):
+        before = [hashes[w] for w in ([context] if context == "new" else context)]
+        chances = [language_model.log_chances(np.array([*before, h, hashes[" "]]), *columns, 15, 4, 0.5)
+                   [0][len(before)] for h in hashes.values()]
+        assert math.isclose(sum(10 ** c for c in chances), 1, rel_tol=1e-9)
     assert language_model.score_language(no_docs, no_docs).count() == 0
+    untrained = language_model.score_language(docs, no_docs).collect()
+    assert len(untrained) == docs.count() and not any(r.n_known for r in untrained)
+
+
+def test_language_model_holds_ngrams_of_rare_words(spark):
+    # Each of 7,000 words stands in one pair only, so after its first word the second is likely.
+    pairs = [f"left{i} right{i}" for i in range(7000)]
+    train = spark.createDataFrame([(i, p) for i, p in enumerate(pairs * 3)], "doc_id long, text string")
+    asked = spark.createDataFrame([(0, pairs[6999]), (1, "left6999 right6998")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in language_model.score_language(asked, train).collect()}
+    assert score[0] > score[1] + 3
 
 
 def test_toxic_stems_are_found_with_their_offsets(docs):
