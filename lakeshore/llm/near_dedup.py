@@ -1,6 +1,6 @@
 """Near-duplicate documents by one-permutation hashing.
 
-A document is the set of its 2-word shingles. One hash of each shingle fills the bins of a
+A document is the set of its shingles, runs of a few words. One hash of each shingle fills the bins of a
 signature with their minima; empty bins copy a filled one chosen by a random order that
 depends on the bin alone (optimal densification). Documents that agree in a band of bins
 share a bucket.
@@ -28,12 +28,18 @@ BINS = BANDS * ROWS
 _EMPTY = np.uint64(2**64 - 1)
 
 
-def shingle_set(w: Column) -> Column:
-    """Hashes of the distinct 2-word shingles of an array of words; a lone word is one."""
-    pairs = F.transform(F.slice(w, 2, F.greatest(F.size(w), F.lit(1))),
-                        lambda x, i: F.xxhash64(F.get(w, i), x))
-    return F.array_distinct(F.when(F.size(w) == 1, F.array(F.xxhash64(F.get(w, F.lit(0)))))
-                            .otherwise(pairs))
+def shingle_set(w: Column, length: int) -> Column:
+    """Hashes of the distinct shingles of ``length`` words of an array of words; fewer words
+    are one shingle."""
+    whole = F.transform(F.slice(w, length, F.greatest(F.size(w), F.lit(1))),
+                        lambda x, i: F.xxhash64(*[F.get(w, i + k) for k in range(length - 1)], x))
+    return F.array_distinct(F.when(F.size(w).between(1, length - 1), F.array(F.xxhash64(w)))
+                            .otherwise(whole))
+
+
+def text_shingles(text: str, length: int) -> Column:
+    """The shingles of a text in lower case."""
+    return let(words(ascii_lower(F.col(text))), lambda w: shingle_set(w, length))
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
@@ -116,20 +122,19 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = smaller.unionByName(low.withColumnRenamed("low", "b")).distinct()
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, length: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full sets are similar enough."""
     ends = pairs.select(F.col("a").alias("doc_id")).unionByName(
         pairs.select(F.col("b").alias("doc_id"))).distinct()
     texts = texts.join(ends, "doc_id", "left_semi")
     side = {x: texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab"}
-    sets = F.struct(*[let(words(ascii_lower(F.col(f"text_{x}"))), shingle_set).alias(x)
-                      for x in "ab"])
+    sets = F.struct(*[text_shingles(f"text_{x}", length).alias(x) for x in "ab"])
     alike = let(sets, lambda s: let(F.size(F.array_intersect(s.a, s.b)), lambda common: (
         common * 100 >= (F.size(s.a) + F.size(s.b) - common) * percent)))
     return pairs.join(side["a"], "a").join(side["b"], "b").filter(alike).select("a", "b")
 
 
-def rare_shingle_pairs(open_docs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def rare_shingle_pairs(open_docs: DataFrame, texts: DataFrame, percent: int, length: int) -> DataFrame:
     """Pairs ``a``, ``b`` of different groups that may overlap by ``percent``; misses none.
 
     ``open_docs`` has ``id``, ``n`` (its set's size), ``root`` (its group) and ``sketch``.
@@ -138,8 +143,7 @@ def rare_shingle_pairs(open_docs: DataFrame, texts: DataFrame, percent: int) ->
     """
     shingles = stored(texts.join(open_docs.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
                       .groupBy(F.col("doc_id").alias("id")).agg(F.any_value("text").alias("text"))
-                      .select("id", F.explode(let(words(ascii_lower(F.col("text"))), shingle_set))
-                              .alias("shingle")), "open_shingles")
+                      .select("id", F.explode(text_shingles("text", length)).alias("shingle")), "open_shingles")
     n = F.size("ordered")
     first_few = (n - F.ceil(n * percent / 100) + 1).cast("int")
     rare = (shingles.join(shingles.groupBy("shingle").agg(F.count("*").alias("df")), "shingle")
@@ -167,9 +171,10 @@ def _sizes_fit(percent: int) -> Column:
     return F.least("n", "n2") * 100 >= F.greatest("n", "n2") * percent
 
 
-def near_duplicates(docs: DataFrame, percent: int = 80, star_rounds: int = 1) -> DataFrame:
-    """Group documents whose shingle sets overlap by ``percent`` of their union or more,
-    directly or through others.
+def near_duplicates(docs: DataFrame, percent: int = 80, star_rounds: int = 1,
+                    shingle_words: int = 5) -> DataFrame:
+    """Group documents whose sets of ``shingle_words``-word shingles overlap by ``percent`` of
+    their union or more, directly or through others.
 
     Returns a row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` (the
     smallest id of the group) and ``kept`` (true for that document). Texts without words are
@@ -180,7 +185,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, star_rounds: int = 1) ->
     texts = docs.select("doc_id", "text")
     sets = stored(
         texts.select("doc_id", words(ascii_lower(F.col("text"))).alias("w"))
-        .select("doc_id", F.sort_array(shingle_set(F.col("w"))).alias("shingles"))
+        .select("doc_id", F.sort_array(shingle_set(F.col("w"), shingle_words)).alias("shingles"))
         .select("doc_id", F.size("shingles").cast("long").alias("n_shingles"),
                 F.xxhash64("shingles").alias("k1"), F.hash("shingles").alias("k2"),
                 banded("shingles").alias("b"))
@@ -198,7 +203,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, star_rounds: int = 1) ->
 
     def grouped(pairs: DataFrame) -> DataFrame:
         """Each linked document's group, with the pairs that prove similar added."""
-        found = stored(_confirmed(stored(pairs, "pairs"), texts, percent), "confirmed")
+        found = stored(_confirmed(stored(pairs, "pairs"), texts, percent, shingle_words), "confirmed")
         return connected_components(found.unionByName(
             roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
@@ -213,7 +218,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, star_rounds: int = 1) ->
             break
         if turn == star_rounds:
             open_docs = stored(members.select("id", "n", "root", "sketch").distinct(), "open")
-            roots = grouped(rare_shingle_pairs(open_docs, texts, percent))
+            roots = grouped(rare_shingle_pairs(open_docs, texts, percent, shingle_words))
             break
         roots = grouped(
             members.select("id", "n", "root", "sketch", F.col("c.id").alias("id2"), F.col("c.n").alias("n2"),

@@ -51,8 +51,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of near-duplicate documents."""
-    return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
+    """Groups of near-duplicate documents by the word pairs that they share."""
+    return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=2)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,18 +69,19 @@ def test_mix_meets_its_targets(docs, no_docs):
     assert mixing.mix_sources(no_docs).count() == 0
 
 
-def test_near_duplicates_equal_brute_force(docs, no_docs, texts):
+@pytest.mark.parametrize("length, options", [(5, {}), (2, {"shingle_words": 2})])
+def test_near_duplicates_equal_brute_force(docs, no_docs, texts, length, options):
     sets = {}
     for i, t in enumerate(texts):
         w = py_words(t, lower=True)
-        sets[i] = set(zip(w, w[1:], strict=False)) if len(w) > 1 else set(w)
+        sets[i] = {tuple(w[k:k + length]) for k in range(max(1, len(w) - length + 1))} if w else set()
     root = {i: i for i in sets}
     for _ in sets:
         for a in sets:
             for b in range(a):
                 if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                     root[a] = root[b] = min(root[a], root[b])
-    rows = near_dedup.near_duplicates(docs).collect()
+    rows = near_dedup.near_duplicates(docs, **options).collect()
     assert {r.doc_id: r.component_id for r in rows if r.doc_id is not None} == root
     assert len(rows) == docs.count() and all(r.n_shingles == len(sets.get(r.doc_id, "1")) for r in rows)
     assert near_dedup.near_duplicates(no_docs).count() == 0
