@@ -92,24 +92,30 @@ def js_distance(p: Column, q: Column) -> Column:
 
 def common_words(docs: DataFrame, n_common: int, min_share: float) -> DataFrame:
     """One row per language: its ``n_common`` commonest words, their counts (all other words
-    last) over all documents.
+    last) over all documents. One more row, with ``overall`` true, is for all languages.
 
-    Languages with less than ``min_share`` of all words are left out, so there are at most
-    ``1 / min_share`` rows. Documents without a language form a group of their own.
+    Languages with less than ``min_share`` of all words have no row of their own, so there are
+    at most ``1 / min_share`` and one. Documents without a language form a group of their own.
     """
-    counts = (docs.select("lang", F.explode(words("text")).alias("word"))
-              .groupBy("lang", "word").agg(F.count("*").alias("n")))
-    by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
+    by_lang = (docs.select("lang", F.explode(words("text")).alias("word"))
+               .groupBy("lang", "word").agg(F.count("*").alias("n")).withColumn("overall", F.lit(False)))
+    counts = by_lang.unionByName(by_lang.groupBy("word").agg(F.sum("n").alias("n")).withColumns(
+        {"lang": F.lit(None).cast("string"), "overall": F.lit(True)}))
+    by_count = Window.partitionBy("overall", "lang").orderBy(F.desc("n"), "word")
     top = (counts.withColumn("rank", F.row_number().over(by_count))
-           .filter(F.col("rank") <= n_common).groupBy("lang")
+           .filter(F.col("rank") <= n_common).groupBy("overall", "lang")
            .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "n"))).alias("top")))
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("all_words"))
-    share = F.col("all_words") / F.sum("all_words").over(Window.partitionBy())
-    totals = (totals.withColumn("share", share).filter(F.col("share") >= min_share)
-              .withColumnRenamed("lang", "ref_lang"))
+    totals = by_lang.groupBy("lang").agg(F.sum("n").alias("all_words"))
+    every = totals.agg(F.sum("all_words").alias("every_word")).filter("every_word is not null")
+    totals = (totals.join(F.broadcast(every), F.col("all_words") >= min_share * F.col("every_word"))
+              .select(F.col("lang").alias("ref_lang"), "all_words", F.lit(False).alias("ref_overall"))
+              .unionByName(every.select(F.lit(None).cast("string").alias("ref_lang"),
+                                        F.col("every_word").alias("all_words"),
+                                        F.lit(True).alias("ref_overall"))))
     others = F.col("all_words") - F.aggregate("top.n", F.lit(0).cast("long"), lambda a, x: a + x)
-    return (totals.join(top, F.col("lang").eqNullSafe(F.col("ref_lang")))
-            .select("ref_lang", F.col("top.word").alias("ref_words"),
+    return (totals.join(top, F.col("lang").eqNullSafe(F.col("ref_lang"))
+                        & (F.col("overall") == F.col("ref_overall")))
+            .select("overall", "ref_lang", F.col("top.word").alias("ref_words"),
                     F.concat("top.n", F.array(others)).alias("ref_counts")))
 
 
@@ -122,26 +128,36 @@ def divergence_quality(docs: DataFrame, class_bound: float = 0.2, word_bound: fl
     to mean much) or when more than half of the words stand in repeated 3-word windows.
     The others are kept if both distances from their language's reference are within
     bounds. Small samples stray further from any distribution, so both bounds widen by
-    ``short_text_allowance / sqrt(n_words)``. A document whose language has no reference
-    keeps the benefit of the doubt.
+    ``short_text_allowance / sqrt(n_words)``. Languages with less than ``min_share`` of all
+    words are too rare for a reference of their own, and their codes may be mistyped; their
+    documents are compared with all documents.
 
     NULL and empty texts have no words, so they fail. Repeated rows are judged each for
     itself; other columns are ignored. An empty table gives an empty result.
     """
     docs = docs.select("doc_id", "lang", F.coalesce("text", F.lit("")).alias("text"))
-    vocabulary = F.broadcast(common_words(docs, n_common, min_share))
+    vocabulary = stored(common_words(docs, n_common, min_share), "common_words")
+    own = F.broadcast(vocabulary.filter("not overall").drop("overall"))
+    overall = F.broadcast(vocabulary.filter("overall").select(
+        F.col("ref_words").alias("all_ref_words"), F.col("ref_counts").alias("all_ref_counts")))
     hits = F.filter("w", lambda x: F.array_contains("ref_words", x))
     each = F.transform("ref_words", lambda c: F.size("hits") - F.size(F.array_remove("hits", c)))
     # Only the counts are stored: the reference for character classes is a sum over them.
     counted = stored(
         text_counts(docs.withColumn("w", words("text")))
-        .join(vocabulary, F.col("lang").eqNullSafe(F.col("ref_lang")), "left")
+        .join(own, F.col("lang").eqNullSafe(F.col("ref_lang")), "left")
+        .join(overall, F.lit(True), "left")
+        .withColumns({"rare": F.col("ref_words").isNull(),
+                      "ref_words": F.coalesce("ref_words", "all_ref_words"),
+                      "ref_counts": F.coalesce("ref_counts", "all_ref_counts")})
         .withColumn("hits", hits)
         .withColumn("word_counts", F.concat(each, F.array(F.size("w") - F.size("hits"))))
-        .drop("text", "w", "hits", "ref_lang", "ref_words"), "text_counts")
-    classes = F.broadcast(
-        counted.filter("ref_counts is not null").groupBy(F.col("lang").alias("ref_lang"))
-        .agg(F.array(*[F.sum(F.col("classes")[i]) for i in range(5)]).alias("ref_classes")))
+        .drop("text", "w", "hits", "ref_lang", "ref_words", "all_ref_words", "all_ref_counts"),
+        "text_counts")
+    summed = F.array(*[F.sum(F.col("classes")[i]) for i in range(5)])
+    classes = F.broadcast(counted.filter("not rare").groupBy(F.col("lang").alias("ref_lang"))
+                          .agg(summed.alias("ref_classes")))
+    all_classes = F.broadcast(counted.agg(summed.alias("all_ref_classes")))
     allowance = F.lit(short_text_allowance) / F.sqrt(F.greatest("n_words", F.lit(1)))
 
     def near(distance: str, bound: float) -> Column:
@@ -149,6 +165,8 @@ def divergence_quality(docs: DataFrame, class_bound: float = 0.2, word_bound: fl
 
     return (
         counted.join(classes, F.col("lang").eqNullSafe(F.col("ref_lang")), "left")
+        .join(all_classes, F.lit(True), "left")
+        .withColumn("ref_classes", F.coalesce("ref_classes", "all_ref_classes"))
         .withColumns({
             "base_failed": (F.col("n_words") < min_words)
             | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")),

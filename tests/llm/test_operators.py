@@ -57,6 +57,16 @@ def test_quality_counts_and_verdict(docs, no_docs, texts):
     assert quality.divergence_quality(no_docs).count() == 0
 
 
+def test_quality_judges_documents_of_rare_languages(docs, texts, spark):
+    # Made up: a mistyped language code with one text of symbols and one like all others.
+    common = [(i, t, "en") for i, t in enumerate(texts[:60] * 40)]
+    noise = " ".join("#%d$ *&|" % i for i in range(100))
+    table = spark.createDataFrame([*common, (5000, noise, "e n"), (5001, texts[3], "e n")],
+                                  "doc_id long, text string, lang string")
+    rows = {r.doc_id: r for r in quality.divergence_quality(table).filter("doc_id >= 5000").collect()}
+    assert not rows[5000].base_failed and not rows[5000].kept and rows[5001].kept
+
+
 def test_mix_meets_its_targets(docs, no_docs):
     rows = mixing.mix_sources(docs).select("doc.source", "size", "source_size", "target", "taken").collect()
     assert len(rows) == docs.count() and all(0 <= r.taken <= 3 * r["size"] for r in rows)
