@@ -11,6 +11,7 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeshore.llm.mixing import mixed_documents
 from lakeshore.llm.near_dedup import near_duplicates
@@ -23,10 +24,16 @@ from lakeshore.sources.tables import read_table
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
-def _only(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents whose ids the verdicts keep; those without an id have none and go."""
-    kept = verdicts.filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+def _numbered(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents with a ``row`` number, and the same with it in place of their ids, which
+    may be missing or repeated."""
+    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+    return rows, rows.withColumn("doc_id", F.col("row")).drop("row")
+
+
+def _only(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The numbered documents whose ``row`` is in ``kept``."""
+    return rows.join(kept, "row", "left_semi").drop("row")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,12 +44,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Without documents that do not read like their language."""
-    return _only(docs, divergence_quality(docs))
+    rows, by_row = _numbered(docs)
+    return _only(rows, divergence_quality(by_row).filter("kept").select(F.col("doc_id").alias("row")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return _only(docs, near_duplicates(docs))
+    """One document of each group of near duplicates: the one with the smallest id."""
+    rows, by_row = _numbered(docs)
+    groups = near_duplicates(by_row).select(F.col("doc_id").alias("row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))
+    return _only(rows, rows.select("row", "doc_id").join(groups, "row").groupBy("component_id")
+                 .agg(first.alias("first")).select("first.row"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lakeshore.llm import html_text, language_model, mixing, near_dedup, nearest, packing, quality
 from lakeshore.llm import revisits, toxicity, training_order
 from lakeshore.llm.text import py_words
@@ -97,6 +98,16 @@ def test_near_duplicates_equal_brute_force(docs, no_docs, texts, length, options
     assert near_dedup.near_duplicates(no_docs).count() == 0
 
 
+def test_pipeline_stages_tell_rows_without_or_with_equal_ids_apart(spark, texts):
+    rows = [(1, texts[0]), (1, texts[0]), (None, texts[2]), (None, texts[3]), (None, texts[0]), (7, texts[2])]
+    table = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows],
+                                  "doc_id long, text string, lang string, source string, n_chars long")
+    judged = corpus_pipeline.drop_low_quality(spark, table, "")
+    assert judged.columns == table.columns and judged.count() == 6
+    left = corpus_pipeline.drop_near_duplicates(spark, table, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in left) == sorted([(1, texts[0]), (7, texts[2]), (0, texts[3])])
+
+
 def test_packing_is_gapless_and_holds_every_token(docs, no_docs, texts):
     folder = os.environ["TOKENIZER_DIR"]
     rows = packing.pack_documents(docs, folder, 256).toPandas().sort_values(["sequence_id", "offset"])
