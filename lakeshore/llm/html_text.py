@@ -4,7 +4,8 @@ The parser's events stream into lines, one per block element. A line's density i
 that is not in links against its number of tags. Densities are smoothed with a Gaussian over
 neighbouring lines and split into two clusters; the regions of the page that reach the upper
 cluster are content, and a region is kept with all its lines, short ones too. Elements that
-never hold content (menus, footers, forms, adverts, comments and so on) are passed over.
+seldom hold content (menus, footers, forms, adverts, comments and so on) are passed over, unless
+the page's article or most of its text lies within.
 """
 
 from __future__ import annotations
@@ -21,8 +22,11 @@ from pyspark.sql import functions as F
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark "
                     "q s samp small span strike strong sub sup time tt u var wbr".split())
-_SKIPPED = frozenset("head title nav footer header aside form script style noscript template select "
-                     "button iframe svg dialog menu object audio video canvas".split())
+#: Elements without text to read.
+_SKIPPED = frozenset("head title script style noscript template select button iframe svg object audio "
+                     "video canvas".split())
+#: Elements beside the content. A form can also be wrapped around the whole page.
+_ASIDE = frozenset("nav footer header aside dialog menu form".split())
 _REGIONS = frozenset("article main section div td body".split())
 #: Elements whose start ends an open paragraph or list item that was never closed.
 _CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
@@ -35,10 +39,32 @@ _SKIPPED_ROLES = frozenset(("navigation", "banner", "contentinfo", "complementar
 _SPACE = re.compile(r"\s+")
 
 
+@dataclass
+class Wrapper:
+    """A block that is passed over by its tag, role or name."""
+
+    outer: Wrapper | None
+    #: Whether it is one by its name only or a form, so that it may hold a whole page.
+    loose: bool
+    unlinked: int = 0
+    opened: bool = False
+
+
+def _closed(wrapper: Wrapper | None) -> list[Wrapper]:
+    """The wrappers around a place that are still passed over."""
+    found = []
+    while wrapper:
+        if not wrapper.opened:
+            found.append(wrapper)
+        wrapper = wrapper.outer
+    return found
+
+
 @dataclass
 class Line:
     text: str
     region: int
+    wrapper: Wrapper | None
     tags: int
     linked: int
 
@@ -53,14 +79,17 @@ class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self._open: list[tuple[str, bool, int]] = [("", False, 0)]  # tag, skipped, region
+        # Tag, skipped, region, wrapper.
+        self._open: list[tuple[str, bool, int, Wrapper | None]] = [("", False, 0, None)]
+        self._wrappers: list[Wrapper] = []
+        self._articles: dict[str, list[Wrapper | None]] = {"article": [], "main": []}
         self._regions = self._tags = self._linked = self._links = 0
         self._parts: list[str] = []
 
     def _end_line(self) -> None:
         text = _SPACE.sub(" ", "".join(self._parts)).strip()
         if text:
-            self.lines.append(Line(text, self._open[-1][2], self._tags, min(self._linked, len(text))))
+            self.lines.append(Line(text, *self._open[-1][2:], self._tags, min(self._linked, len(text))))
         self._parts, self._tags, self._linked = [], 0, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -74,26 +103,34 @@ class _Lines(HTMLParser):
                 self._parts.append("\n")
             return
         named = dict(attrs)
-        _, skipped, region = self._open[-1]
-        skipped = (skipped or tag in _SKIPPED or (named.get("role") or "").lower() in _SKIPPED_ROLES
-                   or "hidden" in named or tag not in ("html", "body", "article", "main") and any(
-                       _SKIPPED_NAMES.search(named.get(n) or "") for n in ("class", "id")))
+        _, skipped, region, wrapper = self._open[-1]
+        skipped = skipped or tag in _SKIPPED or "hidden" in named
+        by_name = any(_SKIPPED_NAMES.search(named.get(n) or "") for n in ("class", "id"))
+        by_role = (named.get("role") or "").lower() in _SKIPPED_ROLES
+        if tag in self._articles and not skipped and not by_name:
+            self._articles[tag].append(wrapper)
+        if tag in _ASIDE or by_role or by_name and tag not in ("html", "body", "article", "main"):
+            if tag in _INLINE:
+                skipped = True
+            else:
+                wrapper = Wrapper(wrapper, tag == "form" or tag not in _ASIDE and not by_role)
+                self._wrappers.append(wrapper)
         if tag in _REGIONS and not self._in_article():
             self._regions += 1
             region = self._regions
         self._links += tag == "a"
-        self._open.append((tag, skipped, region))
+        self._open.append((tag, skipped, region, wrapper))
 
     def _in_article(self) -> bool:
-        return any(tag in ("article", "main") for tag, _, _ in self._open)
+        return any(tag in ("article", "main") for tag, *_ in self._open)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE:
             self._end_line()
         at = next((i for i in range(len(self._open) - 1, 0, -1) if self._open[i][0] == tag), 0)
         # A stray end tag closes nothing; an inline one does not close the blocks around it.
-        if at and (tag not in _INLINE or all(t in _INLINE for t, _, _ in self._open[at:])):
-            self._links -= sum(t == "a" for t, _, _ in self._open[at:])
+        if at and (tag not in _INLINE or all(t in _INLINE for t, *_ in self._open[at:])):
+            self._links -= sum(t == "a" for t, *_ in self._open[at:])
             del self._open[at:]
 
     def handle_data(self, data: str) -> None:
@@ -102,9 +139,23 @@ class _Lines(HTMLParser):
             self._linked += len(data) if self._links else 0
 
     def finish(self) -> list[Line]:
+        """The lines outside wrappers, after opening those around the page's content."""
         self.close()
         self._end_line()
-        return self.lines
+        # Articles deeper in wrappers than others are comments or teasers.
+        for places in self._articles.values():
+            around = [_closed(w) for w in places]
+            least = min(map(len, around), default=0)
+            for wrapper in (w for ws in around if len(ws) == least for w in ws):
+                wrapper.opened = True
+        if not any(not _closed(w) for w in self._articles["article"]):
+            for line in self.lines:
+                for wrapper in _closed(line.wrapper):
+                    wrapper.unlinked += len(line.text) - line.linked
+            total = sum(len(line.text) - line.linked for line in self.lines)
+            for wrapper in self._wrappers:
+                wrapper.opened |= wrapper.loose and 2 * wrapper.unlinked > total
+        return [line for line in self.lines if not _closed(line.wrapper)]
 
 
 def smoothed(density: np.ndarray, sigma: float = 1.0) -> np.ndarray:

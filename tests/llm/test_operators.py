@@ -217,6 +217,17 @@ def test_main_text_of_a_made_up_page():
     assert html_text.main_text(None) == html_text.main_text("<nav>x</nav>") == ""
 
 
+def test_main_text_inside_wrappers_with_names_of_other_things():
+    # Made-up pages.
+    text = "A paragraph that is long enough to be what the page is about."
+    rest = '<div class="nav"><a href=x>Home</a></div>%s<div id="comments"><article class="comment">No!</article></div>'
+    for inner in (f"<article><p>{text}</p></article>", f"<main><p>{text}</p></main>", f"<div><p>{text}</p></div>"):
+        for wrapper in ('<form id="aspnetForm">%s</form>', '<div class="content has-sidebar">%s</div>',
+                        '<form><div class="page header-fixed">%s</div></form>'):
+            assert html_text.main_text("<body>" + wrapper % (rest % inner) + "</body>") == text
+    assert html_text.main_text(f"<article>{text}</article><form><p>{text * 3}</p></form>") == text
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     day = "2024-01-0%d 10:00:00"
     rows = [(1, "http://www.A.com/p?utm_source=x#top", day % 1, "response", {"ETag": '"a"', "Content-Type": "t"}),
