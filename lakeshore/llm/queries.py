@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.llm import html_text, language_model, mixing, near_dedup, nearest, packing, quality
-from lakeshore.llm import toxicity, training_order
+from lakeshore.llm import line_dedup, toxicity, training_order, vector_codes
+from lakeshore.llm.storage import stored
 from lakeshore.sources.tables import read_table
 
 
@@ -71,3 +73,26 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches of every fiftieth vector."""
     return nearest.top_products(read_table(spark, data_dir, "embeddings"))
+
+
+def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that later documents repeat, as a digest."""
+    docs = read_table(spark, data_dir, "documents")
+    index = line_dedup.add_documents(line_dedup.empty_index(spark), docs)
+    return line_dedup.drop_repeated_lines(index, docs).select(
+        "doc.doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def vector_codes_by_label(spark: SparkSession, data_dir: str, salts: int = 32) -> DataFrame:
+    """Eight-part codes of every vector, with the error of all vectors of its label."""
+    found, books = vector_codes.quantise(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    codes = stored(found.select(
+        "row.vec_id", "row.label", F.concat_ws("", F.transform("codes", lambda c: F.lpad(
+            F.lower(F.hex(c)), 2, "0"))).alias("code"), "error"), "vector_codes")
+    # A label may hold most of the vectors, so each one's total is copied for parts of them.
+    totals = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")).withColumn(
+        "salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    part = F.pmod(F.xxhash64("vec_id"), F.lit(salts))
+    return codes.join(totals, F.col("label").eqNullSafe(F.col("of")) & (part == F.col("salt"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
