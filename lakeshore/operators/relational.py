@@ -39,13 +39,14 @@ def cogroup(left: DataFrame, right: DataFrame, key: str, left_value: Column,
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str],
                    how: str = "inner") -> DataFrame:
     """Equi-join in which NULL keys match each other (``<=>``); a plain join never
-    matches NULL keys. Key columns are taken from the left side."""
+    matches NULL keys. Each key column appears once, from whichever side has the row."""
     cond = None
     for k in keys:
         c = left[k].eqNullSafe(right[k])
         cond = c if cond is None else cond & c
     rest = [right[c] for c in right.columns if c not in keys]
-    return left.join(right, cond, how).select(*[left[c] for c in left.columns], *rest)
+    own = [F.coalesce(left[c], right[c]).alias(c) if c in keys else left[c] for c in left.columns]
+    return left.join(right, cond, how).select(*own, *rest)
 
 
 def join_sizes(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:

@@ -75,13 +75,34 @@ def keyed_positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
             .drop(_B, "_off", "_ln"))
 
 
+def keyed_running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Column,
+                       amount: str, aggs: dict[str, Column] | None = None) -> DataFrame:
+    """How the running sum of ``amount`` moves in each slice of a key's rows.
+
+    Returns ``keys, slice, before`` (the sum of all earlier slices), ``total`` (the slice's own
+    sum) and ``lowest`` (the smallest running sum right after any of its rows, counted from the
+    key's first row), plus one column per entry of ``aggs`` over the slice's rows. Rows are
+    shuffled once, by ``(key, slice)``; only the slices' sums meet per key.
+    """
+    w_local = Window.partitionBy(*keys, _B).orderBy(*order)
+    running = df.withColumn(_B, bucket).withColumn("_sum", F.sum(amount).over(
+        w_local.rowsBetween(Window.unboundedPreceding, 0)))
+    slices = running.groupBy(*keys, _B).agg(
+        F.sum(amount).alias("total"), F.min("_sum").alias("_low"),
+        *[c.alias(n) for n, c in (aggs or {}).items()])
+    before = F.coalesce(F.sum("total").over(_earlier(keys)), F.lit(0))
+    return (slices.withColumn("before", before).withColumn("lowest", F.col("before") + F.col("_low"))
+            .withColumnRenamed(_B, "slice").drop("_low"))
+
+
 def keyed_runs(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Column,
-               value: str, time_col: str) -> DataFrame:
+               value: str, time_col: str, listed: str | None = None) -> DataFrame:
     """Collapse each key's ordered rows into runs of consecutive equal ``value``.
 
     Returns ``keys, run_no, value, first_<time_col>, run_length``. A row starts a run when
     it is the key's first row or its value differs from the previous row's (NULL equal to
     NULL). ``order`` must be a total order within a key (end it with a unique column).
+    With ``listed``, a run also has the non-NULL values of that column as an array, in order.
 
     Row-level work is one shuffle of the stored rows on ``(key, slice)``: a window
     numbers the runs inside each slice and the rows are summed into partial runs without
@@ -97,8 +118,14 @@ def keyed_runs(df: DataFrame, keys: Sequence[str], order: Sequence[Column], buck
     starts = (F.col("_ln") == 1) | ~F.col("_prev").eqNullSafe(v)
     local = local.withColumn("_lrun", F.sum(starts.cast("long")).over(
         w_local.rowsBetween(Window.unboundedPreceding, 0)))
+    lists, merged = [], []
+    if listed:
+        entry = F.when(F.col(listed).isNotNull(), F.struct(*order, F.col(listed).alias("_x")))
+        lists = [F.transform(F.sort_array(F.collect_list(entry)), lambda x: x["_x"]).alias("_list")]
+        pieces = F.sort_array(F.collect_list(F.struct(_B, "_lrun", "_list")))
+        merged = [F.flatten(F.transform(pieces, lambda x: x["_list"])).alias(listed)]
     partial = _stored(local.groupBy(*keys, _B, "_lrun").agg(
-        F.first(v).alias("_v"), F.min(time_col).alias("_t"), F.count(F.lit(1)).alias("_n")))
+        F.first(v).alias("_v"), F.min(time_col).alias("_t"), F.count(F.lit(1)).alias("_n"), *lists))
     by_slice = Window.partitionBy(*keys).orderBy(_B)
     summary = partial.groupBy(*keys, _B).agg(
         F.max("_lrun").alias("_runs"), F.min_by("_v", F.col("_lrun")).alias("_first"),
@@ -115,7 +142,7 @@ def keyed_runs(df: DataFrame, keys: Sequence[str], order: Sequence[Column], buck
     return numbered.groupBy(*keys, "run_no").agg(
         F.min_by("_v", F.struct(_B, "_lrun")).alias(value),
         F.min("_t").alias(f"first_{time_col}"),
-        F.sum("_n").alias("run_length"))
+        F.sum("_n").alias("run_length"), *merged)
 
 
 def keyed_interval_islands(df: DataFrame, keys: Sequence[str], start: str, end: str,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.columns import utc_instant
 from lakeshore.operators import changes
+from lakeshore.operators.relational import join_null_safe
 from lakeshore.session import reliable_checkpoint, work_path
 from lakeshore.sources.storage import store_parquet
 from lakeshore.sources.tables import read_table
@@ -334,3 +335,61 @@ SELECT account_id, lsn, changed_at AS valid_from,
        owner_name, currency, balance, tier, op = 'd' AS deleted
 FROM k
 """
+
+
+def segment_balance_change(spark: SparkSession, data_dir: str, before: str = "2021-01-01 00:00:00",
+                           after: str = "2022-01-01 00:00:00") -> DataFrame:
+    """Accounts and balances per currency and tier at two moments (UTC), side by side.
+
+    An unknown currency or tier is a segment of its own, so the two sides are joined with NULL
+    equal to NULL; ``plain_match`` tells where an ordinary comparison would have paired them.
+    """
+    segment = ["currency", "tier"]
+
+    def at(moment: str, name: str) -> DataFrame:
+        live = changes.snapshot(_log(spark, data_dir), KEY, SEQ, "op", TIME, utc_instant(moment))
+        return live.groupBy(*segment).agg(F.count(F.lit(1)).alias(f"accounts_{name}"),
+                                          F.sum("balance").alias(f"balance_{name}"))
+
+    both = join_null_safe(at(before, "before"), at(after, "after"), segment, "full")
+    plain = (F.col("accounts_before") > 0) & (F.col("accounts_after") > 0) & F.col("currency").isNotNull() \
+        & F.col("tier").isNotNull()
+    counts = [F.coalesce(f"accounts_{n}", F.lit(0)).cast("bigint").alias(f"accounts_{n}") for n in ("before", "after")]
+    sums = [F.coalesce(f"balance_{n}", F.lit(0)).cast("decimal(28,2)").alias(f"balance_{n}") for n in ("before", "after")]
+    return both.select(*segment, *counts, *sums, F.coalesce(plain, F.lit(False)).alias("plain_match"))
+
+
+SEGMENT_BALANCE_CHANGE_SQL = f"""
+WITH b AS (SELECT currency, tier, count(*) AS n, sum(balance) AS total
+           FROM ({_latest_sql('2021-01-01 00:00:00+00')}) WHERE op <> 'd' GROUP BY ALL),
+a AS (SELECT currency, tier, count(*) AS n, sum(balance) AS total
+      FROM ({_latest_sql('2022-01-01 00:00:00+00')}) WHERE op <> 'd' GROUP BY ALL),
+s AS (SELECT currency, tier FROM b UNION SELECT currency, tier FROM a)
+SELECT s.currency, s.tier, coalesce(b.n, 0) AS accounts_before, coalesce(a.n, 0) AS accounts_after,
+       CAST(coalesce(b.total, 0) AS DECIMAL(28,2)) AS balance_before,
+       CAST(coalesce(a.total, 0) AS DECIMAL(28,2)) AS balance_after,
+       coalesce(b.n > 0 AND a.n > 0 AND s.currency IS NOT NULL AND s.tier IS NOT NULL, false) AS plain_match
+FROM s LEFT JOIN b ON s.currency IS NOT DISTINCT FROM b.currency AND s.tier IS NOT DISTINCT FROM b.tier
+LEFT JOIN a ON s.currency IS NOT DISTINCT FROM a.currency AND s.tier IS NOT DISTINCT FROM a.tier
+"""
+
+
+def accounts_masked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current accounts to share outside the bank: of each part of the owner's name only the
+    first letter is left, and whether the name was written in capitals."""
+    owner = F.col("owner_name")
+    parts = F.filter(F.split(owner, " "), lambda p: p != "")
+    masked = F.array_join(F.transform(parts, lambda p: F.concat(
+        F.substring(p, 1, 1), F.repeat(F.lit("*"), F.char_length(p) - 1))), " ")
+    return changes.snapshot(_log(spark, data_dir), KEY, SEQ).select(
+        KEY, masked.alias("owner_masked"),
+        ((owner == F.upper(owner)) & (owner != F.lower(owner))).alias("all_caps"), "currency", "balance")
+
+
+ACCOUNTS_MASKED_SQL = f"""
+SELECT account_id,
+       array_to_string(list_transform(list_filter(string_split(owner_name, ' '), lambda p: p <> ''),
+                                      lambda p: p[1] || repeat('*', length(p) - 1)), ' ') AS owner_masked,
+       owner_name = upper(owner_name) AND owner_name <> lower(owner_name) AS all_caps, currency, balance
+FROM ({_latest_sql()}) WHERE op <> 'd'
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.functions.columns import normalized_label, utc_date
-from lakeshore.functions.json_fields import (integer_field, is_object, number_field, parsed,
+from lakeshore.functions.json_fields import (integer_field, is_object, number_field, read_json,
                                              string_field)
 from lakeshore.operators.aggregates import frequent_values, salted_aggregate
 from lakeshore.operators.dedup import first_delivery
@@ -50,10 +50,20 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return first_delivery(events).withColumn("event_type", normalized_label("event_type"))
 
 
+def payloads_only_of(events: DataFrame, kind: str) -> DataFrame:
+    """``events`` with the payloads of other event types blanked, before copies are compared.
+
+    Payloads are the widest column, and of copies that are equal in all else, event type
+    included, the payload decides; so the choice stays the same.
+    """
+    return events.withColumn("payload", F.when(normalized_label("event_type") == kind, F.col("payload")))
+
+
 def with_purchase(events: DataFrame) -> DataFrame:
-    """Add ``amount`` (cents, from the payload) and ``is_purchase``: a 'purchase' event
+    """Add ``amount`` (of purchases, from the payload) and ``is_purchase``: a 'purchase' event
     whose payload is a JSON object with a numeric amount."""
-    amount = number_field(parsed("payload"), "amount")
+    amount = F.when(F.col("event_type") == "purchase",
+                    read_json("payload", lambda v: number_field(v, "amount")))
     return (events.withColumn("amount", amount)
             .withColumn("is_purchase", (F.col("event_type") == "purchase")
                         & F.col("amount").isNotNull()))
@@ -105,14 +115,14 @@ FROM ev WHERE user_id IS NOT NULL
 
 def payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed top-level payload fields of every event row, with a JSON-validity flag."""
-    v = parsed("payload")
-    return _raw(spark, data_dir).select(
-        "event_id", "received_at",
-        F.when(F.col("payload").isNotNull(), F.coalesce(is_object(v), F.lit(False)))
-        .alias("valid_json"),
+    fields = read_json("payload", lambda v: F.struct(
+        F.coalesce(is_object(v), F.lit(False)).alias("valid"),
         number_field(v, "amount").alias("amount"), string_field(v, "currency").alias("currency"),
         integer_field(v, "code").alias("code"), string_field(v, "page").alias("page"),
-        integer_field(v, "qty").alias("qty"))
+        integer_field(v, "qty").alias("qty")))
+    return _raw(spark, data_dir).select("event_id", "received_at", "payload", fields.alias("f")).select(
+        "event_id", "received_at", F.when(F.col("payload").isNotNull(), F.col("f.valid")).alias("valid_json"),
+        "f.amount", "f.currency", "f.code", "f.page", "f.qty")
 
 
 PAYLOAD_FIELDS_SQL = """
@@ -139,7 +149,7 @@ FROM p
 
 def daily_purchases(events: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Purchases and exact revenue per UTC day of event time (plus ``keys``)."""
-    p = with_purchase(distinct_events(events)).where("is_purchase")
+    p = with_purchase(distinct_events(payloads_only_of(events, "purchase"))).where("is_purchase")
     return (p.groupBy(*(keys or []), utc_date("event_time").alias("event_date"))
             .agg(F.count(F.lit(1)).alias("purchases"),
                  F.sum("amount").cast("decimal(28,2)").alias("revenue")))
@@ -235,7 +245,7 @@ def hot_user_event_totals(spark: SparkSession, data_dir: str, salts: int = 32) -
     """Distinct events, purchases and purchase amount per user, as a salted two-step
     aggregate: each user's events are first summed in ``salts`` groups by a hash of the
     event id, then the group totals are merged."""
-    ev = with_purchase(distinct_events(_raw(spark, data_dir))).where(F.col("user_id").isNotNull())
+    ev = with_purchase(distinct_events(payloads_only_of(_raw(spark, data_dir), "purchase"))).where(F.col("user_id").isNotNull())
     totals = salted_aggregate(
         ev, ["user_id"], F.col("event_id"),
         partial={"_e": F.count(F.lit(1)), "_p": F.count_if("is_purchase"),
@@ -349,9 +359,8 @@ def approx_amount_percentiles(spark: SparkSession, data_dir: str,
                               accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of purchase amounts per currency
     (rank error at most 1/``accuracy`` of the count), with the exact purchase count."""
-    v = parsed("payload")
-    p = (with_purchase(distinct_events(_raw(spark, data_dir))).where("is_purchase")
-         .withColumn("currency", string_field(v, "currency"))
+    p = (with_purchase(distinct_events(payloads_only_of(_raw(spark, data_dir), "purchase"))).where("is_purchase")
+         .withColumn("currency", read_json("payload", lambda v: string_field(v, "currency")))
          .where(F.col("currency").isNotNull()))
     q = F.percentile_approx(F.col("amount").cast("double"), [0.5, 0.9, 0.99], accuracy)
     return (p.groupBy("currency").agg(F.count(F.lit(1)).alias("purchases"), q.alias("_q"))

@@ -10,6 +10,7 @@ higher wins, a NULL price losing (but a NULL-only instant is a real "unknown" ve
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from lakeshore.functions.columns import MICROS_PER_DAY, day_start_utc, utc_date
 from lakeshore.operators import temporal
 from lakeshore.operators.dedup import last_per_key
 from lakeshore.operators.scan import global_positions
+from lakeshore.operators.udfs import map_partitions
 from lakeshore.session import work_path
 from lakeshore.sources.storage import store_parquet
 from lakeshore.sources.tables import read_table
@@ -339,3 +341,81 @@ SELECT item_id, load_date, price, hash_diff FROM (
          row_number() OVER (PARTITION BY item_id ORDER BY actual_date) AS rn
   FROM versions) WHERE rn = 1 OR prev IS DISTINCT FROM price
 """
+
+
+def item_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price and address of each item as one history: periods in which both stay the same.
+
+    Of several rows at one instant the highest price, or the address largest in binary order,
+    counts. An unknown (NULL) value holds like any other.
+    """
+    addresses = _addresses(spark, data_dir).groupBy("item_id", "actual_date").agg(F.max("address").alias("address"))
+    return temporal.overlay_histories(
+        {"price": price_versions(_prices(spark, data_dir)), "address": addresses}, "item_id", "actual_date",
+        F.year(utc_date("actual_date")))
+
+
+ITEM_STATE_HISTORY_SQL = VERSIONS_SQL + """
+, a AS (SELECT item_id, actual_date, max(address) AS address FROM item_addresses GROUP BY ALL),
+moments AS (SELECT item_id, actual_date FROM versions UNION SELECT item_id, actual_date FROM a),
+states AS (SELECT m.item_id, m.actual_date, v.price, a.address
+           FROM moments m ASOF LEFT JOIN versions v ON m.item_id = v.item_id AND m.actual_date >= v.actual_date
+           ASOF LEFT JOIN a ON m.item_id = a.item_id AND m.actual_date >= a.actual_date),
+starts AS (SELECT * FROM states WINDOW w AS (PARTITION BY item_id ORDER BY actual_date)
+           QUALIFY row_number() OVER w = 1 OR lag(price) OVER w IS DISTINCT FROM price
+                   OR lag(address) OVER w IS DISTINCT FROM address)
+SELECT item_id, actual_date AS valid_from,
+       lead(actual_date) OVER (PARTITION BY item_id ORDER BY actual_date) AS valid_to, price, address
+FROM starts
+"""
+
+
+class AddressParser:
+    """Cuts addresses of the form ``12 Some Street, Some City 123456`` into their parts; a comma
+    and more text may follow. Making one compiles its pattern."""
+
+    def __init__(self) -> None:
+        self.form = re.compile(
+            r"(?P<house_number>[0-9]+) +(?P<street>[^, ][^,]*), *(?P<city>[^, ][^,]*?) +(?P<zip>[0-9]{6}) *(?:,.*)?",
+            re.DOTALL)
+
+    def parse(self, address: str) -> dict[str, str | None]:
+        """``house_number``, ``street``, ``city`` and ``zip``, all None for an address of another form."""
+        found = self.form.fullmatch(address.strip(" "))
+        return {name: found and found[name].strip(" ") for name in self.form.groupindex}
+
+
+def split_addresses(addresses: DataFrame, parser=AddressParser) -> DataFrame:
+    """``addresses`` (``address``, ``items``) with the parts of each. ``parser`` is set up once per
+    partition, however many rows it has."""
+    def parts(rows: pd.DataFrame, ready: AddressParser) -> pd.DataFrame:
+        return pd.concat([rows, pd.DataFrame([ready.parse(a) for a in rows["address"]], index=rows.index)], axis=1)
+
+    return map_partitions(addresses.select("address", "items"), parts,
+                          "address string, items bigint, house_number string, street string, city string, zip string",
+                          setup=parser)
+
+
+def address_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """House number, street, city and postal code of each distinct address, with the country of
+    the code, whether it names a building and how many items have it."""
+    distinct = (_addresses(spark, data_dir).where(F.col("address").isNotNull()).groupBy("address")
+                .agg(F.count_distinct("item_id").alias("items")))
+    countries = read_table(spark, data_dir, "zip_cities").groupBy("zip").agg(F.min("country").alias("country"))
+    return split_addresses(distinct).join(F.broadcast(countries), "zip", "left").select(
+        "address", "house_number", "street", "city", "zip", "country",
+        F.contains(F.lower("address"), F.lit("building")).alias("in_building"), "items")
+
+
+ADDRESS_PARTS_SQL = """
+WITH a AS (SELECT address, count(DISTINCT item_id) AS items,
+                  regexp_extract(trim(address, ' '),
+                    '(?s)^([0-9]+) +([^, ][^,]*), *([^, ][^,]*?) +([0-9]{6}) *(,.*)?$',
+                    ['house_number', 'street', 'city', 'zip']) AS p
+           FROM item_addresses WHERE address IS NOT NULL GROUP BY address),
+z AS (SELECT zip, min(country) AS country FROM zip_cities GROUP BY zip)
+SELECT address, nullif(p.house_number, '') AS house_number, nullif(trim(p.street, ' '), '') AS street,
+       nullif(trim(p.city, ' '), '') AS city, nullif(p.zip, '') AS zip, country,
+       contains(lower(address), 'building') AS in_building, items
+FROM a LEFT JOIN z ON a.p.zip = z.zip
+"""

@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeshore.functions.columns import month_id
+from lakeshore.functions.columns import day_start_utc, month_id
 from lakeshore.operators.aggregates import top_k_per_group
 from lakeshore.operators.dedup import last_per_key
 from lakeshore.operators.modelling import normalize
 from lakeshore.operators.quality import dependency_share
 from lakeshore.operators.scan import keyed_ranks
+from lakeshore.operators.temporal import next_join
 from lakeshore.session import work_path
 from lakeshore.sources.tables import read_table
 
@@ -330,3 +331,94 @@ SELECT exchange, symbol, CAST(year(ex_date) AS INTEGER) AS year, count(*) AS div
        CASE WHEN avg(price_close) <> 0 THEN sum(dividend) / avg(price_close) END AS dividend_yield
 FROM j GROUP BY 1, 2, 3
 """
+
+
+def daily_closes(quotes: DataFrame) -> DataFrame:
+    """The highest known close per exchange, symbol and trade date."""
+    known = quotes.where(F.col("price_close").isNotNull() & ~F.isnan("price_close"))
+    return known.groupBy(*QUOTE_KEY).agg(F.max("price_close").alias("close"))
+
+
+DAILY_CLOSES_SQL = """
+WITH closes AS (SELECT exchange, symbol, trade_date, max(price_close) AS close FROM daily_quotes
+                WHERE price_close IS NOT NULL AND NOT isnan(price_close) GROUP BY ALL)
+"""
+
+
+def symbol_total_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What one unit of each symbol grew to from its first to its last quote, without dividends
+    and with all of them reinvested.
+
+    A dividend buys at the close of the first quote day at or after its ex-date, so each one is
+    joined to the next quote; the growth of those days is multiplied up per symbol.
+    """
+    quotes = daily_closes(_quotes(spark, data_dir).where("price_close > 0"))
+    symbols = quotes.groupBy(*SYMBOL).agg(
+        F.min("trade_date").alias("first_date"), F.max("trade_date").alias("last_date"),
+        (F.max_by("close", "trade_date") / F.min_by("close", "trade_date")).alias("price_growth"))
+    key = F.struct(*SYMBOL).alias("key")
+    paid = last_dividend_per_key(spark, data_dir).select(key, "dividend", day_start_utc("ex_date").alias("paid_at"))
+    days = quotes.select(key, "close", "trade_date", day_start_utc("trade_date").alias("quoted_at"))
+    bought = next_join(paid, days, "key", "paid_at", "key", "quoted_at", ["close", "trade_date"])
+    growth = (bought.where(F.col("trade_date").isNotNull()).groupBy("key.exchange", "key.symbol", "trade_date")
+              .agg((1 + F.sum("dividend") / F.max("close")).alias("factor"))
+              .join(symbols.select(*SYMBOL, "first_date"), SYMBOL).where("trade_date > first_date")
+              .groupBy(*SYMBOL).agg(F.product("factor").alias("reinvested")))
+    return symbols.join(growth, SYMBOL, "left").select(
+        *SYMBOL, "first_date", "last_date", "price_growth",
+        (F.col("price_growth") * F.coalesce("reinvested", F.lit(1.0))).alias("total_growth"))
+
+
+SYMBOL_TOTAL_RETURN_SQL = DAILY_CLOSES_SQL + """
+, q AS (SELECT * FROM closes WHERE close > 0),
+s AS (SELECT exchange, symbol, min(trade_date) AS first_date, max(trade_date) AS last_date,
+             arg_max(close, trade_date) / arg_min(close, trade_date) AS price_growth FROM q GROUP BY ALL),
+d AS (SELECT exchange, symbol, ex_date, dividend FROM dividends
+      QUALIFY row_number() OVER (PARTITION BY exchange, symbol, ex_date
+                                 ORDER BY announced_at DESC, dividend DESC) = 1),
+b AS (SELECT d.exchange, d.symbol, q.trade_date, 1 + sum(dividend) / max(close) AS factor
+      FROM d ASOF JOIN q ON d.exchange = q.exchange AND d.symbol = q.symbol AND d.ex_date <= q.trade_date
+      GROUP BY ALL)
+SELECT s.exchange, s.symbol, first_date, last_date, price_growth,
+       price_growth * coalesce(product(factor), 1) AS total_growth
+FROM s LEFT JOIN b ON s.exchange = b.exchange AND s.symbol = b.symbol AND b.trade_date > first_date
+GROUP BY s.exchange, s.symbol, first_date, last_date, price_growth
+"""
+
+
+def symbol_year_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and year the twelve month-end closes, and what follows from that list: the
+    quarter-end closes, the extremes, the months that rose and whether it held its start.
+
+    A month without a close stays NULL in its place.
+    """
+    months = (daily_closes(_quotes(spark, data_dir))
+              .groupBy(*SYMBOL, F.year("trade_date").alias("year"), F.month("trade_date").alias("month"))
+              .agg(F.max_by("close", "trade_date").alias("close")))
+    by_month = F.map_from_entries(F.collect_list(F.struct("month", "close")))
+    sheet = months.groupBy(*SYMBOL, "year").agg(by_month.alias("m")).select(
+        *SYMBOL, "year", F.transform(F.sequence(F.lit(1), F.lit(12)), lambda i: F.try_element_at("m", i)).alias("closes"))
+    closes = F.col("closes")
+    known = F.array_compact(closes)
+    rose = F.filter(F.arrays_zip(F.slice(closes, 1, 11).alias("a"), F.slice(closes, 2, 11).alias("b")), lambda x: x.b > x.a)
+    return sheet.select(
+        *SYMBOL, "year", closes.alias("month_closes"), F.filter(closes, lambda _, i: i % 3 == 2).alias("quarter_closes"),
+        F.array_max(closes).alias("highest"), F.array_min(closes).alias("lowest"), F.size(rose).alias("up_months"),
+        F.forall(known, lambda x: x >= F.get(known, F.lit(0))).alias("held_start"))
+
+
+SYMBOL_YEAR_SHEET_SQL = DAILY_CLOSES_SQL + """
+, m AS (SELECT exchange, symbol, CAST(year(trade_date) AS INTEGER) AS year, month(trade_date) AS month,
+               arg_max(close, trade_date) AS close FROM closes GROUP BY ALL),
+s AS (SELECT DISTINCT exchange, symbol, year FROM m),
+f AS (SELECT s.*, i AS month, close FROM s CROSS JOIN range(1, 13) r(i)
+      LEFT JOIN m ON m.exchange = s.exchange AND m.symbol = s.symbol AND m.year = s.year AND m.month = i),
+p AS (SELECT *, lag(close) OVER (PARTITION BY exchange, symbol, year ORDER BY month) AS before,
+             first_value(close IGNORE NULLS) OVER (PARTITION BY exchange, symbol, year ORDER BY month
+               ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS start FROM f)
+SELECT exchange, symbol, year, list(close ORDER BY month) AS month_closes,
+       list(close ORDER BY month) FILTER (WHERE month % 3 = 0) AS quarter_closes, max(close) AS highest,
+       min(close) AS lowest, CAST(count(*) FILTER (WHERE close > before) AS INTEGER) AS up_months,
+       bool_and(close >= start) AS held_start
+FROM p GROUP BY ALL
+"""

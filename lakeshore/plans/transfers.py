@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeshore.functions.columns import month_id, utc_date
 from lakeshore.operators import changes
 from lakeshore.operators.quality import duplicate_groups, repeat_rows, rule_failures
+from lakeshore.operators.scan import keyed_running_sums
 from lakeshore.session import reliable_checkpoint, table_name, work_path
 from lakeshore.sources.storage import store_parquet
 from lakeshore.sources.tables import read_table
@@ -372,3 +374,64 @@ SELECT src_account, transfer_id, requested_at, amount,
        CAST(rolling_amount AS DECIMAL(28,2)) AS rolling_amount, rolling_count
 FROM r WHERE rolling_amount > 5000.00
 """
+
+
+MICROS_PER_HOUR = 3_600_000_000
+
+
+def account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly statement of every current account with valid transfers: opening and closing
+    balance, money received and sent, and the lowest balance right after any transfer.
+
+    Transfers count in order of (requested_at, transfer_id). The running balance is followed
+    within each hour of an account and carried from hour to hour as a sum, so an account with
+    very many transfers is spread over its hours.
+    """
+    accounts = _current_accounts(spark, data_dir)
+    valid = validate_transfers(_transfers(spark, data_dir).distinct(), accounts.select("account_id")).where(
+        F.col("reason").isNull())
+    legs = valid.select("transfer_id", "requested_at", F.explode(F.array(
+        F.struct(F.col("src_account").alias("account_id"), (-F.col("amount")).alias("delta")),
+        F.struct(F.col("dst_account").alias("account_id"), F.col("amount").alias("delta")),
+    )).alias("leg")).select("transfer_id", "requested_at", "leg.*")
+    delta = F.col("delta")
+    hour = F.floor(F.unix_micros("requested_at") / F.lit(MICROS_PER_HOUR))
+    hours = keyed_running_sums(
+        legs, ["account_id"], [F.col("requested_at"), F.col("transfer_id")], hour, "delta",
+        {"month_id": F.min(month_id(utc_date("requested_at"))), "transfers": F.count(F.lit(1)),
+         "received": F.sum(F.greatest(delta, F.lit(0))), "sent": F.sum(F.greatest(-delta, F.lit(0)))})
+    months = hours.groupBy("account_id", "month_id").agg(
+        F.min_by("before", "slice").alias("before"), F.sum("received").alias("received"),
+        F.sum("sent").alias("sent"), F.sum("transfers").alias("transfers"), F.min("lowest").alias("lowest"))
+    start = F.coalesce("balance", F.lit(0))
+    opening = start + F.col("before")
+    return months.join(accounts, "account_id").select(
+        "account_id", "month_id", opening.cast(MONEY).alias("opening_balance"),
+        F.col("received").cast(MONEY).alias("received"), F.col("sent").cast(MONEY).alias("sent"),
+        (opening + F.col("received") - F.col("sent")).cast(MONEY).alias("closing_balance"), "transfers",
+        (start + F.col("lowest")).cast(MONEY).alias("lowest_balance"))
+
+
+ACCOUNT_STATEMENTS_SQL = """
+WITH acc AS (
+  SELECT account_id, coalesce(balance, 0) AS balance FROM (SELECT DISTINCT * FROM account_changes)
+  QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY lsn DESC) = 1),
+live AS (SELECT account_id, balance FROM acc SEMI JOIN (
+  SELECT account_id FROM (SELECT DISTINCT account_id, lsn, op FROM account_changes)
+  QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY lsn DESC) = 1 AND op <> 'd') USING (account_id)),
+v AS (SELECT DISTINCT * FROM transfers
+      WHERE amount > 0 AND dst_account <> src_account
+        AND src_account IN (SELECT account_id FROM live) AND dst_account IN (SELECT account_id FROM live)),
+legs AS (SELECT src_account AS account_id, -amount AS delta, requested_at, transfer_id FROM v
+         UNION ALL SELECT dst_account, amount, requested_at, transfer_id FROM v),
+r AS (SELECT legs.*, balance + sum(delta) OVER (PARTITION BY account_id ORDER BY requested_at, transfer_id) AS after,
+             CAST(strftime(requested_at AT TIME ZONE 'UTC', '%Y%m') AS INTEGER) AS month_id
+      FROM legs JOIN live USING (account_id))
+SELECT account_id, month_id,
+       CAST(arg_min(after - delta, (requested_at, transfer_id)) AS DECIMAL(28,2)) AS opening_balance,
+       CAST(sum(greatest(delta, 0)) AS DECIMAL(28,2)) AS received,
+       CAST(sum(greatest(-delta, 0)) AS DECIMAL(28,2)) AS sent,
+       CAST(arg_max(after, (requested_at, transfer_id)) AS DECIMAL(28,2)) AS closing_balance,
+       count(*) AS transfers, CAST(min(after) AS DECIMAL(28,2)) AS lowest_balance
+FROM r GROUP BY account_id, month_id
+"""

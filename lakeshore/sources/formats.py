@@ -31,13 +31,15 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType,
 
 
 def write_text_lines(df: DataFrame, col: str, path: str) -> None:
-    """Plain text files, one line per row of the string column ``col``."""
-    df.select(col).write.text(path)
+    """Plain UTF-8 text files, one line per row of the string column ``col``. A newline inside a
+    value starts another line."""
+    df.select(col).write.option("lineSep", "\n").text(path)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line (column ``value``); a line break inside a value splits it."""
-    return spark.read.text(path)
+    """One row per line (column ``value``). Only newlines end a line: carriage returns, which
+    Spark would take for line ends too, stay in the text."""
+    return spark.read.option("lineSep", "\n").text(path)
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:

@@ -5,6 +5,7 @@ repartitioning."""
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,6 +55,33 @@ def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
      .partitionBy(*by).parquet(path))
 
 
+def partition_folder(by: str, value: object) -> str:
+    """The folder that Spark gives the rows with ``value`` in a table partitioned by ``by``."""
+    if value is None:
+        return f"{by}=__HIVE_DEFAULT_PARTITION__"
+    # Characters that Spark writes as %XX in folder names.
+    return f"{by}=" + re.sub(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", str(value))
+
+
+def replace_partitions(df: DataFrame, path: str, by: str, scope: Sequence[object] | None = None) -> None:
+    """Make the partitions of ``scope`` (values of ``by``; default: all) hold the rows of ``df``
+    and nothing else.
+
+    Unlike :func:`overwrite_partitions`, a partition of the scope for which ``df`` has no rows
+    ends up empty, for every reader of the files. Others stay untouched. The table is made if it
+    is missing. ``df`` is read several times, so it should be a stored table.
+    """
+    df.limit(0).write.mode("append").partitionBy(by).parquet(path)
+    # One row per partition, read from folder names.
+    present = {r[0] for r in df.sparkSession.read.schema(df.schema).parquet(path).select(by).distinct().collect()}
+    filled = {r[0] for r in df.select(by).distinct().collect()}
+    if filled:
+        overwrite_partitions(df, path, [by])
+    for value in present - filled:
+        if scope is None or value in scope:
+            df.drop(by).limit(0).write.mode("overwrite").parquet(f"{path}/{partition_folder(by, value)}")
+
+
 def drop_partitions_before(spark: SparkSession, table: str, part_col: str,
                            keep_from: str) -> list[str]:
     """Drop whole partitions of a catalog table whose ``part_col`` is before
