@@ -66,16 +66,6 @@ def normalize(wide: DataFrame, dim_cols: Sequence[str], key_name: str,
     return dim, facts
 
 
-def _changes_only(df: DataFrame, hk: str, value: Column, seq: str, time_col: str,
-                  name: str) -> DataFrame:
-    w = Window.partitionBy(hk).orderBy(seq)
-    v = df.select(hk, value.alias(name), seq, time_col)
-    prev = F.lag(name).over(w)
-    first = F.row_number().over(w) == 1
-    return (v.withColumn("_keep", first | ~prev.eqNullSafe(F.col(name)))
-            .where("_keep").drop("_keep"))
-
-
 def anchor_tables(log: DataFrame, natural_key: str, seq: str, time_col: str,
                   attributes: Mapping[str, str | Column], knots: Mapping[str, str],
                   anchor_name: str) -> dict[str, DataFrame]:
@@ -87,25 +77,32 @@ def anchor_tables(log: DataFrame, natural_key: str, seq: str, time_col: str,
     to each knot.
     """
     hk = f"{anchor_name}_hk"
-    # Every table below reads the log; store it once, partitioned by the anchor key, so
-    # the per-attribute change detection needs no further shuffle.
-    keyed = reliable_checkpoint(log.withColumn(hk, md5_text(natural_key)).repartition(hk))
+    values = {name: col_of(expr) for name, expr in attributes.items()}
+    values |= {name: F.when(F.col(column).isNotNull(), md5_text(column)) for name, column in knots.items()}
+    # One window finds the changes of every attribute and tie. The marked log is stored, and
+    # each table is a filter over it.
+    w = Window.partitionBy(hk).orderBy(seq)
+    state = F.struct(*[v.alias(name) for name, v in values.items()])
+    marked = log.withColumns({hk: md5_text(natural_key), "_state": state}).withColumns(
+        {"_before": F.lag("_state").over(w), "_first": F.row_number().over(w) == 1})
+    marked = reliable_checkpoint(marked.select(hk, "_state", seq, time_col, *{natural_key, *knots.values()}, "_first", *[
+        (F.col("_first") | ~F.col(f"_before.{name}").eqNullSafe(F.col(f"_state.{name}"))).alias(f"_new_{name}")
+        for name in values]))
+    first = marked.where("_first")
     out = {
-        anchor_name: keyed.groupBy(hk).agg(F.min(time_col).alias("first_load")),
-        f"{anchor_name}_natural_key": keyed.select(hk, F.col(natural_key).cast("string")
-                                                   .alias("natural_key")).distinct(),
+        anchor_name: marked.groupBy(hk).agg(F.min(time_col).alias("first_load")),
+        f"{anchor_name}_natural_key": first.select(hk, F.col(natural_key).cast("string").alias("natural_key")),
     }
-    for name, expr in attributes.items():
-        out[f"{anchor_name}_{name}"] = _changes_only(keyed, hk, col_of(expr), seq, time_col,
-                                                     name)
+
+    def changes(name: str, column: str) -> DataFrame:
+        return marked.where(f"_new_{name}").select(hk, F.col(f"_state.{name}").alias(column), seq, time_col)
+
+    for name in attributes:
+        out[f"{anchor_name}_{name}"] = changes(name, name)
     for name, column in knots.items():
-        kid = f"{name}_id"
-        out[f"knot_{name}"] = (keyed.where(F.col(column).isNotNull())
-                               .select(md5_text(column).alias(kid), F.col(column).alias(name))
-                               .distinct())
-        tie_value = F.when(F.col(column).isNotNull(), md5_text(column))
-        out[f"tie_{anchor_name}_{name}"] = _changes_only(keyed, hk, tie_value, seq, time_col,
-                                                         kid)
+        out[f"knot_{name}"] = (marked.where(F.col(f"_new_{name}") & F.col(column).isNotNull())
+                               .select(F.col(f"_state.{name}").alias(f"{name}_id"), F.col(column).alias(name)).distinct())
+        out[f"tie_{anchor_name}_{name}"] = changes(name, f"{name}_id")
     return out
 
 

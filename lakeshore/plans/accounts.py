@@ -14,6 +14,7 @@ from lakeshore.functions.columns import utc_instant
 from lakeshore.operators import changes
 from lakeshore.operators.relational import join_null_safe
 from lakeshore.session import reliable_checkpoint, work_path
+from lakeshore.sources.layout import replace_partitions
 from lakeshore.sources.storage import store_parquet
 from lakeshore.sources.tables import read_table
 
@@ -147,8 +148,8 @@ def accounts_upsert_by_currency(spark: SparkSession, data_dir: str,
     to its new partition. ``local`` keys are unique only within a partition: a change
     replaces the row of its own currency, and a currency change leaves the old row where
     it was; a delete (which carries no currency) removes the key from every partition.
-    Only the partitions an update touches are rewritten (dynamic partition overwrite);
-    their new content is staged in its own folder first, so the table is never read and
+    Only the partitions an update touches are rewritten, and one that loses its last account
+    ends up empty; their new content is staged in its own folder first, so the table is never read and
     overwritten by the same job. Returns both final tables with a ``key_scope`` column.
     """
     base = out_dir or work_path(spark, "accounts_by_currency")
@@ -194,15 +195,9 @@ def accounts_upsert_by_currency(spark: SparkSession, data_dir: str,
                                 f"{base}/{scope}_touched")
         rewritten = same_currency(kept, touched, "left_semi").unionByName(new_rows)
         staged = store_parquet(rewritten, f"{base}/{scope}_staged", ["currency"])
-        # Partitions left without rows are not rewritten by a dynamic overwrite; they are
-        # recorded and excluded on read.
-        emptied = store_parquet(
-            same_currency(touched, staged.select("currency").distinct(), "left_anti"),
-            f"{base}/{scope}_emptied")
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("currency").parquet(table))
-        final = same_currency(spark.read.parquet(table), emptied, "left_anti")
-        out.append(final.select(F.lit(scope).alias("key_scope"), *ACCOUNT_COLS))
+        # One value per currency, as many as the table has folders.
+        replace_partitions(staged, table, "currency", [r.currency for r in touched.collect()])
+        out.append(spark.read.parquet(table).select(F.lit(scope).alias("key_scope"), *ACCOUNT_COLS))
     return out[0].unionByName(out[1])
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lakeshore.functions.columns import in_month, month_id, utc_date, utc_instant
 from lakeshore.session import table_name, work_path
 from lakeshore.sources import layout
-from lakeshore.sources.formats import (multiset_equal, read_delimited, read_json_lines,
+from lakeshore.sources.formats import (compare_copy, read_delimited, read_json_lines,
                                        read_xml, write_delimited, write_json_lines, write_xml)
 from lakeshore.sources.tables import read_table
 
@@ -56,22 +56,32 @@ def suppliers_xml_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 SUPPLIERS_XML_ROUNDTRIP_SQL = "SELECT * FROM delivery_suppliers"
 
 
+def columnar_copies(deliveries: DataFrame, base: str) -> dict[str, DataFrame]:
+    """``deliveries`` stored as Parquet (zstd), ORC and Avro below ``base``, by format.
+
+    Files are sorted by delivery date, so the smallest and largest dates that Parquet and ORC
+    keep let a read of some days skip most of the data.
+    """
+    spark = deliveries.sparkSession
+    avro = "org.apache.spark.sql.avro.AvroFileFormat"
+    ordered = deliveries.repartitionByRange("delivery_date").sortWithinPartitions("delivery_date")
+    ordered.write.option("compression", "zstd").parquet(f"{base}/parquet")
+    ordered.write.orc(f"{base}/orc")
+    ordered.write.format(avro).save(f"{base}/avro")
+    return {"parquet": spark.read.parquet(f"{base}/parquet"), "orc": spark.read.orc(f"{base}/orc"),
+            "avro": spark.read.format(avro).schema(deliveries.schema).load(f"{base}/avro")}
+
+
 def columnar_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store deliveries as Parquet (zstd), ORC and Avro, read each copy back, and report
-    its row count and whether it equals the input as a multiset."""
+    """Store deliveries in three formats, read each copy back, and report its row count and
+    whether it equals the input, as a whole and when only the last 30 days are read."""
     d = read_table(spark, data_dir, "deliveries")
-    base = work_path(spark, "deliveries_columnar")
-    d.write.option("compression", "zstd").parquet(f"{base}/parquet")
-    d.write.orc(f"{base}/orc")
-    avro = "org.apache.spark.sql.avro.AvroFileFormat"
-    d.write.format(avro).save(f"{base}/avro")
-    copies = {
-        "parquet": spark.read.parquet(f"{base}/parquet"),
-        "orc": spark.read.orc(f"{base}/orc"),
-        "avro": spark.read.format(avro).schema(d.schema).load(f"{base}/avro"),
-    }
-    rows = [(fmt, copy.count(), multiset_equal(d, copy.select(*d.columns)))
-            for fmt, copy in copies.items()]
+    recent = F.col("delivery_date") > F.lit(d.agg(F.date_sub(F.max("delivery_date"), 30)).first()[0])
+    expected = d.where(recent).count()
+    rows = []
+    for name, copy in columnar_copies(d, work_path(spark, "deliveries_columnar")).items():
+        count, same = compare_copy(d, copy)
+        rows.append((name, count, same and copy.where(recent).count() == expected))
     return spark.createDataFrame(rows, "format string, rows bigint, same boolean")
 
 

@@ -148,15 +148,16 @@ def best_trade_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
 
     For each candidate sell row, the cheapest earlier close (latest day among equal
     lows) comes from a running minimum over strictly earlier days; the best sell is the
-    largest gain, earliest day first. No gain above zero gives (NULL, NULL, 0.0).
+    largest gain, earliest day first. No gain above zero gives (NULL, NULL, 0.0), and so does
+    a symbol without any known close.
     """
-    pairs = (_quotes(spark, data_dir).where(F.col("price_close").isNotNull())
+    pairs = (_quotes(spark, data_dir)
              .select(*SYMBOL, "trade_date", "price_close").distinct()
              .withColumn("_d", F.unix_date("trade_date")))
     earlier = (Window.partitionBy(*SYMBOL).orderBy("_d")
                .rangeBetween(Window.unboundedPreceding, -1))
-    low = F.min(F.struct(F.col("price_close").alias("c"), (-F.col("_d")).alias("nd"))) \
-        .over(earlier)
+    low = F.min(F.when(F.col("price_close").isNotNull(), F.struct(
+        F.col("price_close").alias("c"), (-F.col("_d")).alias("nd")))).over(earlier)
     cand = pairs.withColumn("_low", low).withColumn(
         "_profit", F.col("price_close") - F.col("_low.c"))
     best = cand.groupBy(*SYMBOL).agg(F.max_by(
@@ -180,7 +181,7 @@ t AS (SELECT s.exchange, s.symbol, b.trade_date AS buy_date, s.trade_date AS sel
 best AS (SELECT * FROM t WHERE profit > 0 QUALIFY row_number() OVER (
            PARTITION BY exchange, symbol ORDER BY profit DESC, sell_date, buy_close, buy_date DESC) = 1)
 SELECT k.exchange, k.symbol, best.buy_date, best.sell_date, coalesce(best.profit, 0.0) AS profit
-FROM (SELECT DISTINCT exchange, symbol FROM p) k
+FROM (SELECT DISTINCT exchange, symbol FROM daily_quotes) k
 LEFT JOIN best ON k.exchange = best.exchange AND k.symbol = best.symbol
 """
 

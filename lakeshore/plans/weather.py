@@ -52,10 +52,11 @@ def weather_lines_parse(spark: SparkSession, data_dir: str,
     """
     out = out_dir or work_path(spark, "weather_load")
     parsed = parse_weather_lines(_lines(spark, data_dir))
-    (parsed.withColumn("part", F.when(F.col("valid"), "readings").otherwise("quarantine"))
-     .select("part", "file_name", "line_no", "obs_date", "zip", "temp", "reason")
-     .write.partitionBy("part").parquet(out))
-    return (spark.read.parquet(f"{out}/part=readings")
+    loaded = (parsed.withColumn("part", F.when(F.col("valid"), "readings").otherwise("quarantine"))
+              .select("part", "file_name", "line_no", "obs_date", "zip", "temp", "reason"))
+    loaded.write.partitionBy("part").parquet(out)
+    # With its schema given, a load without any valid line reads back as an empty table.
+    return (spark.read.schema(loaded.schema).parquet(out).where(F.col("part") == "readings")
             .select("file_name", "line_no", "obs_date", "zip", "temp"))
 
 

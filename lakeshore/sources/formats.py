@@ -8,6 +8,7 @@ read back as the same instants.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -63,6 +64,10 @@ def read_xml(spark: SparkSession, path: str, schema: StructType, row_tag: str) -
             .option("timestampFormat", TIMESTAMP_FORMAT).option("mode", "FAILFAST").load(path))
 
 
-def multiset_equal(a: DataFrame, b: DataFrame) -> bool:
-    """True when both hold the same rows with the same multiplicities."""
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+def compare_copy(original: DataFrame, copy: DataFrame) -> tuple[int, bool]:
+    """The rows of ``copy``, and whether they are those of ``original`` with the same
+    multiplicities. One pass: each distinct row counts up on one side and down on the other."""
+    sides = original.withColumn("_copy", F.lit(0)).unionByName(copy.withColumn("_copy", F.lit(1)))
+    balance = sides.groupBy(*original.columns).agg(F.sum("_copy").alias("copied"), F.count(F.lit(1)).alias("all"))
+    rows, same = balance.agg(F.sum("copied"), F.every(F.col("all") == 2 * F.col("copied"))).first()
+    return rows or 0, same is not False

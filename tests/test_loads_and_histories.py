@@ -303,3 +303,64 @@ def test_masked_names(spark, tmp_path):
     found = accounts.accounts_masked(spark, data).orderBy("account_id").collect()
     assert [(r.owner_masked, r.all_caps) for r in found] == [
         ("A** L****", False), ("A**", True), ("", False), ("", False), (None, None), ("É* 𝒳**", False), ("1*", False)]
+
+
+# Storage
+
+
+def test_reading_some_days_skips_the_other_files(spark, data_dir, tmp_path):
+    from lakeshore.plans.layouts import columnar_copies
+
+    d = spark.read.parquet(f"{data_dir}/deliveries.parquet")
+    # Otherwise a table this small is stored in one file.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        copies = columnar_copies(d, str(tmp_path))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    one_day = F.col("delivery_date") == dt.date(2020, 3, 2)
+    for name in ("parquet", "orc"):
+        found = copies[name].where(one_day).select("delivery_id", "delivery_date")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        try:
+            assert len(found.collect()) == d.where(one_day).count() > 0
+        finally:
+            spark.conf.unset("spark.sql.adaptive.enabled")
+        scan = found._jdf.queryExecution().executedPlan()
+        while not scan.children().isEmpty():
+            scan = scan.children().head()
+        assert scan.metrics().apply("numOutputRows").value() < d.count() / 2, name
+
+
+def test_comparing_copies_counts_repeats(spark):
+    from lakeshore.sources.formats import compare_copy
+
+    a = spark.createDataFrame([(1, None), (1, None), (2, "x")], "a int, b string")
+    assert compare_copy(a, a) == (3, True)
+    assert compare_copy(a, a.distinct()) == (2, False)
+    assert compare_copy(a, a.unionByName(a.limit(1))) == (4, False)
+    assert compare_copy(a.limit(0), a.limit(0)) == (0, True)
+
+
+def test_accounts_leave_no_rows_in_a_currency_they_left(spark, tmp_path):
+    change = "account_id long, lsn long, op string, changed_at timestamp, owner_name string, currency string, " \
+             "balance decimal(18,2), tier string"
+    early, late = at("2020-05-01"), at("2021-05-01")
+    log = [(1, 1, "c", early, "a", "EUR", None, None), (1, 3, "u", late, "a", "USD", None, None),
+           (2, 2, "c", early, "b", None, None, None), (2, 4, "d", late, None, None, None, None)]
+    data = write_tables(spark, tmp_path / "in", account_changes=(log, change))
+    rows = accounts.accounts_upsert_by_currency(spark, data, out_dir=str(tmp_path / "out")).collect()
+    assert {(r.key_scope, r.account_id, r.currency) for r in rows} == {("global", 1, "USD"), ("local", 1, "EUR"), ("local", 1, "USD")}
+    for folder in ("currency=EUR", "currency=__HIVE_DEFAULT_PARTITION__"):
+        assert spark.read.parquet(f"{tmp_path}/out/global/{folder}").count() == 0
+
+
+def test_input_without_valid_rows(spark, tmp_path):
+    from lakeshore.plans import weather
+
+    quote = "exchange string, symbol string, trade_date date, price_open double, price_high double, price_low double, " \
+            "price_close double, volume long, adj_close double"
+    data = write_tables(spark, tmp_path, weather_lines=([("f", 1, "date,zip,temp")], "file_name string, line_no int, line string"),
+                        daily_quotes=([("X", "A", dt.date(2010, 1, 4), 1.0, 1.0, 1.0, None, 1, 1.0)], quote))
+    assert weather.yearly_max_temperature(spark, data).count() == 0
+    assert [tuple(r) for r in quotes.best_trade_per_symbol(spark, data).collect()] == [("X", "A", None, None, 0.0)]
