@@ -137,7 +137,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, length: int) ->
 def rare_shingle_pairs(open_docs: DataFrame, texts: DataFrame, percent: int, length: int) -> DataFrame:
     """Pairs ``a``, ``b`` of different groups that may overlap by ``percent``; misses none.
 
-    ``open_docs`` has ``id``, ``n`` (its set's size), ``root`` (its group) and ``sketch``.
+    ``open_docs`` has ``id``, ``n`` (its set's size) and ``root`` (its group).
     Order shingles from rare to common. The first one that two sets share leaves room, in what
     follows it in each set, for the whole overlap that they need. So it is among the first few.
     """
@@ -157,12 +157,12 @@ def rare_shingle_pairs(open_docs: DataFrame, texts: DataFrame, percent: int, len
                .agg(F.max_by("root", F.struct("size", "root")).alias("main"), F.count("*").alias("groups"))
                .filter("groups > 1").drop("groups"))
     left = rare.join(largest, "shingle").filter("root <> main")
-    right = rare.select("shingle", *[F.col(c).alias(f"{c}2") for c in ("id", "n", "root", "sketch", "pos")])
+    right = rare.select("shingle", *[F.col(c).alias(f"{c}2") for c in ("id", "n", "root", "pos")])
     room = F.least(F.col("n") - F.col("pos"), F.col("n2") - F.col("pos2"))
     return (left.join(right, "shingle")
             .filter("root <> root2 and (root2 = main or id < id2)")
             .filter(room * (100 + percent) >= (F.col("n") + F.col("n2")) * percent)
-            .filter(_sizes_fit(percent)).filter(may_match(percent)("sketch", "sketch2", F.least("n", "n2")))
+            .filter(_sizes_fit(percent))
             .select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b")).distinct())
 
 
@@ -195,21 +195,26 @@ def near_duplicates(docs: DataFrame, percent: int = 80, star_rounds: int = 1,
         .agg(F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands"),
              F.any_value("sketch").alias("sketch")), "classes")
 
-    members = (classes.select(F.col("first_id").alias("id"), F.col("n_shingles").alias("n"), "sketch",
-                              F.explode("bands").alias("bucket"))
-               .withColumn("root", F.col("id")))
+    sizes = classes.select(F.col("first_id").alias("id"), F.col("n_shingles").alias("n"), "sketch")
+    # Only ids go into the buckets; sizes and sketches are looked up for the pairs that come out.
+    members = classes.select(F.col("first_id").alias("id"), F.explode("bands").alias("bucket")).withColumn(
+        "root", F.col("id"))
     links = classes.sparkSession.createDataFrame([], "a long, b long")
     roots = links.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
     def grouped(pairs: DataFrame) -> DataFrame:
         """Each linked document's group, with the pairs that prove similar added."""
+        ends = [sizes.select(F.col("id").alias(x), F.col("n").alias(f"n{i}"), F.col("sketch").alias(f"sketch{i}"))
+                for x, i in (("a", ""), ("b", "2"))]
+        pairs = (stored(pairs, "candidates").join(ends[0], "a").join(ends[1], "b").filter(_sizes_fit(percent))
+                 .filter(may_match(percent)("sketch", "sketch2", F.least("n", "n2"))).select("a", "b"))
         found = stored(_confirmed(stored(pairs, "pairs"), texts, percent, shingle_words), "confirmed")
         return connected_components(found.unionByName(
             roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
     for turn in range(star_rounds + 1):
         # The same documents tend to be centres of all their buckets, so pairs recur.
-        centre = F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("order"), "id", "n", "root", "sketch"))
+        centre = F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("order"), "id", "root"))
         others = members.groupBy("bucket").agg(
             centre.alias("c"), F.count("*").alias("size"), F.min("root").alias("low"),
             F.max("root").alias("high")).filter("size > 1 and low < high").drop("low", "high")
@@ -217,16 +222,13 @@ def near_duplicates(docs: DataFrame, percent: int = 80, star_rounds: int = 1,
         if members.isEmpty():
             break
         if turn == star_rounds:
-            open_docs = stored(members.select("id", "n", "root", "sketch").distinct(), "open")
+            open_docs = stored(members.select("id", "root").distinct().join(sizes.select("id", "n"), "id"), "open")
             roots = grouped(rare_shingle_pairs(open_docs, texts, percent, shingle_words))
             break
         roots = grouped(
-            members.select("id", "n", "root", "sketch", F.col("c.id").alias("id2"), F.col("c.n").alias("n2"),
-                           F.col("c.root").alias("root2"), F.col("c.sketch").alias("sketch2"))
-            .filter("root <> root2").filter(_sizes_fit(percent))
-            .filter(may_match(percent)("sketch", "sketch2", F.least("n", "n2")))
-            .select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b")).distinct())
-        members = (members.filter("size > 2 and id <> c.id").select("bucket", "id", "n", "sketch")
+            members.filter("root <> c.root")
+            .select(F.least("id", "c.id").alias("a"), F.greatest("id", "c.id").alias("b")).distinct())
+        members = (members.filter("size > 2 and id <> c.id").select("bucket", "id")
                    .join(roots.withColumnRenamed("node", "id"), "id", "left")
                    .withColumn("root", F.coalesce("root", "id")))
     groups = classes.select("k1", "k2", "n_shingles", F.col("first_id").alias("node")).join(
