@@ -122,11 +122,18 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = smaller.unionByName(low.withColumnRenamed("low", "b")).distinct()
 
 
+def _texts_of(ids: DataFrame, texts: DataFrame, most_broadcast: int = 1_000_000) -> DataFrame:
+    """The ``texts`` with one of the ``ids``. Up to ``most_broadcast`` ids go to every task, so
+    that other texts need no shuffle."""
+    ids = stored(ids.distinct(), "wanted_ids")
+    if ids.count() <= most_broadcast:
+        ids = F.broadcast(ids)
+    return texts.join(ids, "doc_id", "left_semi")
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, length: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full sets are similar enough."""
-    ends = pairs.select(F.col("a").alias("doc_id")).unionByName(
-        pairs.select(F.col("b").alias("doc_id"))).distinct()
-    texts = texts.join(ends, "doc_id", "left_semi")
+    texts = _texts_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), texts)
     side = {x: texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab"}
     sets = F.struct(*[text_shingles(f"text_{x}", length).alias(x) for x in "ab"])
     alike = let(sets, lambda s: let(F.size(F.array_intersect(s.a, s.b)), lambda common: (
@@ -141,7 +148,7 @@ def rare_shingle_pairs(open_docs: DataFrame, texts: DataFrame, percent: int, len
     Order shingles from rare to common. The first one that two sets share leaves room, in what
     follows it in each set, for the whole overlap that they need. So it is among the first few.
     """
-    shingles = stored(texts.join(open_docs.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    shingles = stored(_texts_of(open_docs.select(F.col("id").alias("doc_id")), texts)
                       .groupBy(F.col("doc_id").alias("id")).agg(F.any_value("text").alias("text"))
                       .select("id", F.explode(text_shingles("text", length)).alias("shingle")), "open_shingles")
     n = F.size("ordered")
@@ -206,7 +213,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, star_rounds: int = 1,
         """Each linked document's group, with the pairs that prove similar added."""
         ends = [sizes.select(F.col("id").alias(x), F.col("n").alias(f"n{i}"), F.col("sketch").alias(f"sketch{i}"))
                 for x, i in (("a", ""), ("b", "2"))]
-        pairs = (stored(pairs, "candidates").join(ends[0], "a").join(ends[1], "b").filter(_sizes_fit(percent))
+        pairs = (pairs.join(ends[0], "a").join(ends[1], "b").filter(_sizes_fit(percent))
                  .filter(may_match(percent)("sketch", "sketch2", F.least("n", "n2"))).select("a", "b"))
         found = stored(_confirmed(stored(pairs, "pairs"), texts, percent, shingle_words), "confirmed")
         return connected_components(found.unionByName(

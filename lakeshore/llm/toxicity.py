@@ -24,6 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _TOKEN = re.compile(r"\w+")
+
+
+def tokens_of(text: str) -> list[str]:
+    """The tokens of a text in lower case. They are cut first: changing case can add characters,
+    and with them tokens that the text does not have."""
+    return _TOKEN.findall(text.lower()) if text.isascii() else [w.lower() for w in _TOKEN.findall(text)]
+
 _AFFIXES = (3, 4, 5, 6)
 #: Tokens that one vectorised pass over a chain takes; bounds memory, not results.
 _CHUNK = 400_000
@@ -126,8 +133,7 @@ class ToxicField:
             batch.clear()
 
         for text in texts:
-            values = [known[w] if w in known else emission(w)
-                      for w in _TOKEN.findall(text.lower())]
+            values = [known[w] if w in known else emission(w) for w in tokens_of(text)]
             batch.append(values)
             size += len(values)
             if size >= _CHUNK:
@@ -165,12 +171,16 @@ def _summary(chances: np.ndarray) -> np.ndarray:
 
 def _without_copies(docs: list[list[str]], toxic: list[int]) -> tuple[list[list[str]], np.ndarray]:
     """One document of each group of near copies, whose words would else look telling only
-    because they recur. Copies mostly agree in the two words of lowest checksum."""
-    first: dict[tuple, int] = {}
+    because they recur. Copies mostly agree in the two words of lowest checksum; those that do
+    are copies if they share more than half of their words."""
+    kept: dict[tuple, list[set[str]]] = {}
+    chosen = []
     for i, tokens in enumerate(docs):
-        low = sorted({crc32(w.encode("utf-8", "replace")) for w in tokens})[:2]
-        first.setdefault((toxic[i], *low), i)
-    chosen = sorted(first.values())
+        own = set(tokens)
+        alike = kept.setdefault((toxic[i], *sorted({crc32(w.encode("utf-8", "replace")) for w in own})[:2]), [])
+        if not any(2 * len(own & other) > len(own | other) or own == other for other in alike):
+            alike.append(own)
+            chosen.append(i)
     return [docs[i] for i in chosen], np.array([toxic[i] for i in chosen], bool)
 
 
@@ -181,7 +191,7 @@ def fit_field(texts: list[str], toxic: list[int], min_documents: int = 3,
     A feature is telling if it stands in ``min_documents`` toxic documents and in
     ``min_share`` of them, ``min_ratio`` times as often as in clean ones.
     """
-    docs, labels = _without_copies([_TOKEN.findall(t.lower()) for t in texts], toxic)
+    docs, labels = _without_copies([tokens_of(t) for t in texts], toxic)
     held: list[Counter] = [Counter(), Counter()]
     for tokens, y in zip(docs, labels, strict=True):
         held[int(y)].update({f for w in set(tokens) for f in features(w)})
@@ -248,27 +258,27 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int = 3000,
                     max_characters: int = 6_000_000) -> tuple[list[str], list[int]]:
-    """At most ``max_documents`` labelled documents of each class, chosen by a hash of the
-    id, and in all at most ``max_characters``. Rows without text or label are left out."""
-    labels = labels.select("doc_id", F.col("toxic").cast("int").alias("_toxic")) \
-        .filter("_toxic in (0, 1)").dropDuplicates(["doc_id"])
-    pool = (docs.select("doc_id", "text").join(labels, "doc_id")
-            .filter("length(text) > 0")
-            .withColumn("_order", F.xxhash64("doc_id", F.lit("sample"))))
-    small = pool.filter(F.length("text") <= max_characters // 100)
-    texts: list[str] = []
-    toxic: list[int] = []
+    """At most ``max_documents`` labelled documents of each class, chosen by a hash of the id,
+    with half of ``max_characters`` for each class; a text that no longer fits is passed over.
+    Rows without text or label are left out.
+
+    Documents are chosen by id and length, so only the texts of the sample leave their tasks.
+    """
+    labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")) \
+        .filter("toxic in (0, 1)").dropDuplicates(["doc_id"])
+    pool = (docs.filter("length(text) > 0").select("doc_id", F.length("text").alias("size"))
+            .join(labels, "doc_id").withColumn("order", F.xxhash64("doc_id", F.lit("sample"))))
+    chosen: dict[int, int] = {}
     for label in (1, 0):
         room = max_characters // 2
-        chosen = (small.filter(F.col("_toxic") == label).select("_order", "doc_id", "text")
-                  .orderBy("_order", "doc_id", "text").limit(max_documents))
-        for row in chosen.toLocalIterator():
-            room -= len(row.text)
-            if room < 0:
-                break
-            texts.append(row.text)
-            toxic.append(label)
-    return texts, toxic
+        for row in pool.filter(F.col("toxic") == label).orderBy("order", "doc_id", "size").limit(max_documents).collect():
+            if row.size <= room and row.doc_id not in chosen:
+                room -= row.size
+                chosen[row.doc_id] = label
+    ids = docs.sparkSession.createDataFrame([(i,) for i in chosen], "doc_id long")
+    texts = {row.doc_id: row.text for row in docs.filter("length(text) > 0").select("doc_id", "text")
+             .join(F.broadcast(ids), "doc_id").collect()}  # at most two classes of max_documents
+    return [texts[i] for i in chosen], list(chosen.values())
 
 
 SCORES = "score double, spans array<struct<start: int, end: int, chance: double>>"

@@ -242,3 +242,17 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert {k: (r.response_id, r.status) for k, r in out.items()} == {
         3: (1, "resolved"), 4: (1, "resolved"), 5: (2, "changed"), 6: (None, "orphan")}
     assert out[3].headers == {"etag": 'W/"a"', "content-type": "t", "age": "9"}
+
+
+def test_toxic_spans_lie_in_the_text_as_it_is():
+    # Invented words stand for toxic ones. In lower case, the first word has more characters.
+    field = toxicity.fit_field(["so zumpt it is %d" % i for i in range(30)] + ["so it is %d" % i for i in range(90)],
+                               [1] * 30 + [0] * 90)
+    text = "\u0130\u0130\u0130 a zumpt b"
+    assert [text[a:b] for a, b, _ in field.spans(text, field.token_chances([text])[0])] == ["zumpt"]
+
+
+def test_unrelated_documents_are_no_copies():
+    docs = [["a", "b", *(f"{k}{i}" for i in range(9))] for k in "xyz"]
+    kept, labels = toxicity._without_copies([*docs, docs[0] + ["more"], []], [0, 0, 0, 0, 1])
+    assert kept == [*docs, []] and labels.tolist() == [False, False, False, True]
