@@ -11,6 +11,7 @@ the page's article or most of its text lies within.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -30,10 +31,18 @@ _ASIDE = frozenset("nav footer header aside dialog menu form".split())
 _REGIONS = frozenset("article main section div td body".split())
 #: Elements whose start ends an open paragraph or list item that was never closed.
 _CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
-_SKIPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|popup|"
+_ASIDE_NAME = (
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|popup|"
     r"modal|newsletter|subscribe|sidebar|widget|menu|nav\w*|breadcrumbs?|header|masthead|footer|"
-    r"comments?|replies|respond|disqus|related|share|social|toolbar|hidden)(?:$|[\s_-])", re.I)
+    r"comments?|replies|respond|disqus|related|share|social|toolbar|hidden)")
+_SKIPPED_NAMES = re.compile(rf"(?:^|[\s_-]){_ASIDE_NAME}(?:$|[\s_-])", re.I)
+#: In an article, names also come from its headings and words ("related-work"), so only those
+#: count that say nothing else.
+_SKIPPED_IN_ARTICLE = re.compile(
+    rf"(?:^|\s){_ASIDE_NAME}(?:[_-](?:area|bar|block|box|buttons?|container|form|links?|list|posts?|section))?"
+    r"(?:$|\s)", re.I)
+#: Elements of an article that are text whatever their name.
+_TEXT = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 _SKIPPED_ROLES = frozenset(("navigation", "banner", "contentinfo", "complementary", "search", "dialog",
                             "alert", "form", "menu", "menubar"))
 _SPACE = re.compile(r"\s+")
@@ -48,16 +57,8 @@ class Wrapper:
     loose: bool
     unlinked: int = 0
     opened: bool = False
-
-
-def _closed(wrapper: Wrapper | None) -> list[Wrapper]:
-    """The wrappers around a place that are still passed over."""
-    found = []
-    while wrapper:
-        if not wrapper.opened:
-            found.append(wrapper)
-        wrapper = wrapper.outer
-    return found
+    #: How many wrappers around its content are still passed over.
+    closed: int = 0
 
 
 @dataclass
@@ -79,33 +80,36 @@ class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        # Tag, skipped, region, wrapper.
-        self._open: list[tuple[str, bool, int, Wrapper | None]] = [("", False, 0, None)]
+        # Tag, skipped, region, wrapper, and "article" or "main" if within one.
+        self._open: list[tuple[str, bool, int, Wrapper | None, str]] = [("", False, 0, None, "")]
+        self._depth: Counter[str] = Counter()
         self._wrappers: list[Wrapper] = []
         self._articles: dict[str, list[Wrapper | None]] = {"article": [], "main": []}
-        self._regions = self._tags = self._linked = self._links = 0
+        self._regions = self._tags = self._linked = 0
         self._parts: list[str] = []
 
     def _end_line(self) -> None:
         text = _SPACE.sub(" ", "".join(self._parts)).strip()
         if text:
-            self.lines.append(Line(text, *self._open[-1][2:], self._tags, min(self._linked, len(text))))
+            self.lines.append(Line(text, *self._open[-1][2:4], self._tags, min(self._linked, len(text))))
         self._parts, self._tags, self._linked = [], 0, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in _INLINE:
             self._end_line()
             if tag in _CLOSED_BY_NEXT and self._open[-1][0] == tag:
-                self._open.pop()
+                self._close_from(len(self._open) - 1)
         self._tags += 1
         if tag in _VOID:
             if tag == "br":
                 self._parts.append("\n")
             return
         named = dict(attrs)
-        _, skipped, region, wrapper = self._open[-1]
+        _, skipped, region, wrapper, within = self._open[-1]
         skipped = skipped or tag in _SKIPPED or "hidden" in named
-        by_name = any(_SKIPPED_NAMES.search(named.get(n) or "") for n in ("class", "id"))
+        names = _SKIPPED_IN_ARTICLE if within == "article" else _SKIPPED_NAMES
+        by_name = (within != "article" or tag not in _TEXT) and any(
+            names.search(named.get(n) or "") for n in ("class", "id"))
         by_role = (named.get("role") or "").lower() in _SKIPPED_ROLES
         if tag in self._articles and not skipped and not by_name:
             self._articles[tag].append(wrapper)
@@ -115,28 +119,39 @@ class _Lines(HTMLParser):
             else:
                 wrapper = Wrapper(wrapper, tag == "form" or tag not in _ASIDE and not by_role)
                 self._wrappers.append(wrapper)
-        if tag in _REGIONS and not self._in_article():
+        if tag in _REGIONS and not within:
             self._regions += 1
             region = self._regions
-        self._links += tag == "a"
-        self._open.append((tag, skipped, region, wrapper))
+        if tag in self._articles and within != "article":
+            within = tag
+        self._depth[tag] += 1
+        self._open.append((tag, skipped, region, wrapper, within))
 
-    def _in_article(self) -> bool:
-        return any(tag in ("article", "main") for tag, *_ in self._open)
+    def _close_from(self, at: int) -> None:
+        self._depth.subtract(tag for tag, *_ in self._open[at:])
+        del self._open[at:]
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE:
             self._end_line()
-        at = next((i for i in range(len(self._open) - 1, 0, -1) if self._open[i][0] == tag), 0)
-        # A stray end tag closes nothing; an inline one does not close the blocks around it.
-        if at and (tag not in _INLINE or all(t in _INLINE for t, *_ in self._open[at:])):
-            self._links -= sum(t == "a" for t, *_ in self._open[at:])
-            del self._open[at:]
+        if not self._depth[tag]:
+            return  # a stray end tag closes nothing
+        at = len(self._open) - 1
+        while self._open[at][0] != tag:
+            if tag in _INLINE and self._open[at][0] not in _INLINE:
+                return  # an inline one does not close the blocks around it
+            at -= 1
+        self._close_from(at)
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1][1]:
             self._parts.append(data)
-            self._linked += len(data) if self._links else 0
+            self._linked += len(data) if self._depth["a"] else 0
+
+    def _count_closed(self) -> None:
+        for wrapper in self._wrappers:  # outer ones come first
+            around = wrapper.outer.closed if wrapper.outer else 0
+            wrapper.closed = around + (not wrapper.opened)
 
     def finish(self) -> list[Line]:
         """The lines outside wrappers, after opening those around the page's content."""
@@ -144,18 +159,23 @@ class _Lines(HTMLParser):
         self._end_line()
         # Articles deeper in wrappers than others are comments or teasers.
         for places in self._articles.values():
-            around = [_closed(w) for w in places]
-            least = min(map(len, around), default=0)
-            for wrapper in (w for ws in around if len(ws) == least for w in ws):
-                wrapper.opened = True
-        if not any(not _closed(w) for w in self._articles["article"]):
+            self._count_closed()
+            least = min((w.closed if w else 0 for w in places), default=0)
+            for wrapper in [w for w in places if w and w.closed == least]:
+                while wrapper and not wrapper.opened:
+                    wrapper.opened, wrapper = True, wrapper.outer
+        self._count_closed()
+        if not any(w is None or not w.closed for w in self._articles["article"]):
             for line in self.lines:
-                for wrapper in _closed(line.wrapper):
-                    wrapper.unlinked += len(line.text) - line.linked
+                if line.wrapper:
+                    line.wrapper.unlinked += len(line.text) - line.linked
             total = sum(len(line.text) - line.linked for line in self.lines)
-            for wrapper in self._wrappers:
+            for wrapper in reversed(self._wrappers):
+                if wrapper.outer:
+                    wrapper.outer.unlinked += wrapper.unlinked
                 wrapper.opened |= wrapper.loose and 2 * wrapper.unlinked > total
-        return [line for line in self.lines if not _closed(line.wrapper)]
+            self._count_closed()
+        return [line for line in self.lines if not (line.wrapper and line.wrapper.closed)]
 
 
 def smoothed(density: np.ndarray, sigma: float = 1.0) -> np.ndarray:

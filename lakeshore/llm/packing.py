@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeshore.llm.tokenizing import END, shipped, worker_encoding
+from lakeshore.llm.tokenizing import END, ship_vocabulary, worker_tokenizer
 from lakeshore.llm.storage import stored
 
 Pattern = tuple[tuple[int, ...], int]
@@ -113,14 +113,14 @@ def pack_lengths(counts: dict[int, int], capacity: int, effort: int = 4000) -> l
 def tokenized_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = 2048) -> DataFrame:
     """Each document's ids and its end mark, cut into pieces of at most ``capacity``. Only the
     first piece of a long document can be shorter. A NULL text counts as empty."""
-    name = shipped(docs.sparkSession, tokenizer_dir)
+    ship_vocabulary(docs.sparkSession, tokenizer_dir)
 
     def cut(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = worker_encoding(name)
+        tokenizer = worker_tokenizer()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = np.append(tokenizer.encode_to_numpy(text) if text else [], END).astype("<u4")
+                ids = np.append(tokenizer.ids(text), END).astype("<u4")
                 ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
                 rows += [(doc_id, i, max(0, end - capacity), end) for i, end in enumerate(ends)]
                 rows[-len(ends):] = [(d, i, a, b - a, crc32(ids[a:b].tobytes()))

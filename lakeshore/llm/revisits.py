@@ -18,7 +18,7 @@ BODY_HEADERS = ("content-encoding", "content-length", "content-range", "content-
                 "transfer-encoding")
 
 
-def canonical_url(url: Column) -> Column:
+def canonical_url(url: Column | str) -> Column:
     """One spelling per address: no scheme, ``www.``, default port, fragment, tracking
     parameters or final slash, and the host in lower case."""
     bare = F.regexp_replace(F.regexp_replace(F.trim(url), r"#.*$", ""), r"(?i)^https?://(www\.)?", "")
@@ -46,39 +46,40 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     there is nothing to compare; ``orphan`` without an earlier response. Only the first and
     third merge headers: the revisit's values win except those that describe the body. The
     others have NULL headers. Of responses at the same instant the one with the largest id
-    counts. Rows with NULL in ``url`` or ``captured_at`` are orphans if they are revisits.
+    counts. Rows with NULL in ``url`` or ``captured_at`` are orphans if they are revisits. Repeated
+    rows count once; other columns are ignored. An empty table gives an empty result.
     """
     rows = stored(captures.select(
-        "record_id", canonical_url(F.col("url")).alias("address"), "captured_at",
-        (F.col("kind") == "response").alias("full"), F.to_date("captured_at").alias("day"))
-        .filter("full is not null"), "captures")
-    known = rows.filter("address is not null and captured_at is not null")
-    response = F.when(F.col("full"), F.struct("captured_at", "record_id"))
+        "record_id", canonical_url(F.col("url")).alias("address"), F.to_date("captured_at").alias("day"),
+        # Microseconds as numbers let a window end before the revisit's own instant.
+        F.unix_micros(F.col("captured_at").cast("timestamp")).alias("at"),
+        (F.col("kind") == "response").alias("full"),
+        F.sort_array(F.map_entries(_lower_names(F.col("headers")))).alias("headers"))
+        .filter("full is not null").distinct(), "captures")
+    placed = F.col("address").isNotNull() & F.col("at").isNotNull()
+    known = rows.filter(placed)
+    response = F.when(F.col("full"), F.struct("at", "record_id", "headers"))
     earlier = (Window.partitionBy("address").orderBy("day")
                .rowsBetween(Window.unboundedPreceding, -1))
     days = (known.groupBy("address", "day").agg(F.max(response).alias("last"))
             .select("address", "day", F.last("last", True).over(earlier).alias("carried")))
-    so_far = (Window.partitionBy("address", "day").orderBy("captured_at")
+    so_far = (Window.partitionBy("address", "day").orderBy("at")
               .rangeBetween(Window.unboundedPreceding, -1))
-    # Microseconds as numbers let the window end before the revisit's own instant.
-    timed = known.withColumn("captured_at", F.unix_micros("captured_at"))
-    found = (timed.withColumn("latest", F.max(F.when(F.col("full"), F.struct("captured_at", "record_id")))
-                              .over(so_far))
+    found = (known.withColumn("latest", F.max(response).over(so_far))
              .filter("not full").join(days, ["address", "day"])
-             .select("record_id", F.coalesce("latest.record_id", "carried.record_id").alias("response_id")))
-
-    headers = captures.select("record_id", _lower_names(F.col("headers")).alias("h"))
-    revisits = rows.filter("not full").select("record_id").join(found, "record_id", "left")
-    both = (revisits.join(headers.withColumnRenamed("h", "new"), "record_id", "left")
-            .join(headers.select(F.col("record_id").alias("response_id"), F.col("h").alias("old")),
-                  "response_id", "left"))
+             .select("record_id", "headers", F.coalesce("latest", "carried").alias("of")))
+    # A revisit is no response itself, so this is NULL of the same type.
+    unplaced = rows.filter(~placed & ~F.col("full")).select("record_id", "headers", response.alias("of"))
+    both = found.unionByName(unplaced).select(
+        "record_id", F.col("of").isNull().alias("alone"), F.col("of.record_id").alias("response_id"),
+        F.map_from_entries("headers").alias("new"), F.map_from_entries("of.headers").alias("old"))
 
     def tag(h: str) -> Column:
         return F.regexp_replace(F.col(h)["etag"], r"^W/", "")
 
     same = F.coalesce(tag("new") == tag("old"),
                       F.col("new")["last-modified"] == F.col("old")["last-modified"])
-    status = (F.when(F.col("response_id").isNull(), "orphan").when(same, "resolved")
+    status = (F.when(F.col("alone"), "orphan").when(same, "resolved")
               .when(~same, "changed").otherwise("unverified"))
     update = F.map_filter("new", lambda k, _: ~k.isin(*BODY_HEADERS))
     keep = F.map_filter("old", lambda k, _: ~F.map_contains_key(update, k))

@@ -13,11 +13,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyarrow import fs
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeshore.llm.storage import stored
-from lakeshore.llm.tokenizing import END, shipped, worker_encoding
+from lakeshore.llm.tokenizing import END, ship_vocabulary, worker_tokenizer
 from lakeshore.session import work_path
 
 
@@ -43,14 +44,14 @@ def permuted(index: np.ndarray, size: int, key: int, rounds: int = 4) -> np.ndar
 def token_sequences(docs: DataFrame, tokenizer_dir: str, length: int) -> DataFrame:
     """Each document's ids with an end mark, in pieces of ``length``, as records: the number of
     ids and the ids, 16 bits each, filled up with end marks."""
-    name = shipped(docs.sparkSession, tokenizer_dir)
+    ship_vocabulary(docs.sparkSession, tokenizer_dir)
 
     def cut(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = worker_encoding(name)
+        tokenizer = worker_tokenizer()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = np.append(tokenizer.encode_to_numpy(text) if text else [], END).astype("<u2")
+                ids = np.append(tokenizer.ids(text), END).astype("<u2")
                 for piece, a in enumerate(range(0, len(ids), length)):
                     part = ids[a:a + length]
                     record = np.full(length + 1, END, "<u2")
@@ -104,9 +105,15 @@ def record_bytes(length: int) -> int:
     return 2 * (length + 1) + 1
 
 
-def read_shard(spark: SparkSession, folder: str, shard: int, length: int = 256,
-               first: int = 0) -> list[list[int]]:
-    """The ids of a shard's sequences in order, from the record numbered ``first`` on."""
-    records = spark.sparkContext.binaryRecords(f"{folder}/shard={shard}", record_bytes(length))
-    rows = [np.frombuffer(r[:-1], "<u2") for r in records.collect()[first:]]
-    return [r[1:r[0] + 1].tolist() for r in rows]
+def read_shard(folder: str, shard: int, length: int = 256, first: int = 0) -> Iterator[list[int]]:
+    """The ids of a shard's sequences in order, one at a time, from the record numbered ``first``
+    on. Nothing before it is read, and no Spark session is needed."""
+    store, root = fs.FileSystem.from_uri(folder)
+    files = store.get_file_info(fs.FileSelector(f"{root}/shard={shard}"))
+    path, = (f.path for f in files if f.base_name.startswith("part-"))
+    size = record_bytes(length)
+    with store.open_input_file(path) as file:
+        file.seek(first * size)
+        while record := file.read(size):
+            ids = np.frombuffer(record[:-1], "<u2")
+            yield ids[1:ids[0] + 1].tolist()

@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import time
 from collections import Counter
 from zlib import crc32
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lakeshore.llm import html_text, language_model, mixing, near_dedup, nearest, packing, quality
-from lakeshore.llm import revisits, toxicity, training_order
+from lakeshore.llm import revisits, tokenizing, toxicity, training_order
 from lakeshore.llm.text import py_words
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, size string, row string"
@@ -136,12 +137,21 @@ def test_training_order_is_a_permutation_and_reads_back(spark, docs, no_docs):
     placed, where = training_order.write_training_order(docs, folder, length=64, shard_rows=1000)
     rows = placed.collect()
     assert sorted(r.slot for r in rows) == list(range(len(rows)))
-    records = training_order.read_shard(spark, where, 0, 64)
+    records = list(training_order.read_shard(where, 0, 64))
     assert [len(r) for r in records] == [r.n_tokens for r in sorted(rows, key=lambda r: r.slot)[:1000]]
-    assert training_order.read_shard(spark, where, 0, 64, first=7) == records[7:]
+    assert list(training_order.read_shard(where, 0, 64, first=7)) == records[7:]
     assert training_order.write_training_order(no_docs, folder)[0].count() == 0
 
 
+def test_ids_equal_those_of_the_full_tokenizer():
+    from tokenizers import Tokenizer
+    folder = os.environ["TOKENIZER_DIR"]
+    full, fast = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")), tokenizing.TextTokenizer(folder)
+    for text in ("a b<|endoftext|> c", "x" + " " * 1_000_000 + "y", "\n" * 99_999 + " z", "It's 12\u00a0\u20ac.  \n ", ""):
+        assert fast.ids(text).tolist() == full.encode(text, add_special_tokens=False).ids
+    assert fast.ids(None).tolist() == []
+
+
 def test_language_scores_sum_to_one_after_any_context(spark, docs, no_docs, texts):
     rows = {r.doc_id: r for r in language_model.score_language(docs, docs).collect()}
     counts = Counter(w for t in [*texts, texts[5], "no id"] for w in [*py_words(t, lower=True), "\n"])
@@ -228,6 +238,21 @@ def test_main_text_inside_wrappers_with_names_of_other_things():
     assert html_text.main_text(f"<article>{text}</article><form><p>{text * 3}</p></form>") == text
 
 
+def test_names_in_an_article_are_its_own():
+    # Made-up pages. Headings give their words to ids, which then look like those of menus.
+    body = "A sentence of the article that is long enough to count."
+    page = (f'<article><h2 id="related-work">Related work</h2><section id="notices-of-motion"><p>{body}</p></section>'
+            f'<p id="share-of-votes">{body}</p><div class="share-buttons">Tell all your friends</div></article>')
+    assert html_text.main_text(page) == f"Related work\n\n{body}\n\n{body}"
+
+
+def test_deep_pages_take_linear_time():
+    for start in ("<div>", '<div class="menu">', "<b>", "<article>"):
+        begun = time.process_time()
+        html_text.main_text(start * 50_000 + "text" + "</i></b>" * 50_000)
+        assert time.process_time() - begun < 10
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     day = "2024-01-0%d 10:00:00"
     rows = [(1, "http://www.A.com/p?utm_source=x#top", day % 1, "response", {"ETag": '"a"', "Content-Type": "t"}),
@@ -235,10 +260,12 @@ def test_revisits_take_the_latest_earlier_response(spark):
             (3, "https://a.com/p", day % 2, "revisit", {"etag": 'W/"a"', "Content-Type": "u", "Age": "9"}),
             (4, "https://a.com/p", day % 3, "revisit", {"etag": '"a"'}),
             (5, "https://a.com/p", day % 4, "revisit", {"etag": '"c"'}),
-            (6, None, None, "revisit", None)]
+            (6, None, None, "revisit", None)] * 2
     captures = spark.createDataFrame(rows, "record_id long, url string, captured_at string, kind string, "
                                      "headers map<string,string>").withColumn("captured_at", F.to_timestamp("captured_at"))
-    out = {r.record_id: r for r in revisits.resolve_revisits(captures).collect()}
+    found = revisits.resolve_revisits(captures).collect()
+    out = {r.record_id: r for r in found}
+    assert len(found) == len(out) and revisits.resolve_revisits(captures.limit(0)).count() == 0
     assert {k: (r.response_id, r.status) for k, r in out.items()} == {
         3: (1, "resolved"), 4: (1, "resolved"), 5: (2, "changed"), 6: (None, "orphan")}
     assert out[3].headers == {"etag": 'W/"a"', "content-type": "t", "age": "9"}
