@@ -90,83 +90,96 @@ def js_distance(p: Column, q: Column) -> Column:
         F.zip_with(shares(p), shares(q), lambda a, b: (part(a, b) + part(b, a)) / 2))))
 
 
-def common_words(docs: DataFrame, n_common: int, min_share: float) -> DataFrame:
-    """One row per language: its ``n_common`` commonest words, their counts (all other words
-    last) over all documents. One more row, with ``overall`` true, is for all languages.
-
-    Languages with less than ``min_share`` of all words have no row of their own, so there are
-    at most ``1 / min_share`` and one. Documents without a language form a group of their own.
-    """
-    by_lang = (docs.select("lang", F.explode(words("text")).alias("word"))
-               .groupBy("lang", "word").agg(F.count("*").alias("n")).withColumn("overall", F.lit(False)))
-    counts = by_lang.unionByName(by_lang.groupBy("word").agg(F.sum("n").alias("n")).withColumns(
-        {"lang": F.lit(None).cast("string"), "overall": F.lit(True)}))
-    by_count = Window.partitionBy("overall", "lang").orderBy(F.desc("n"), "word")
-    top = (counts.withColumn("rank", F.row_number().over(by_count))
-           .filter(F.col("rank") <= n_common).groupBy("overall", "lang")
-           .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "n"))).alias("top")))
-    totals = by_lang.groupBy("lang").agg(F.sum("n").alias("all_words"))
-    every = totals.agg(F.sum("all_words").alias("every_word")).filter("every_word is not null")
-    totals = (totals.join(F.broadcast(every), F.col("all_words") >= min_share * F.col("every_word"))
-              .select(F.col("lang").alias("ref_lang"), "all_words", F.lit(False).alias("ref_overall"))
-              .unionByName(every.select(F.lit(None).cast("string").alias("ref_lang"),
-                                        F.col("every_word").alias("all_words"),
-                                        F.lit(True).alias("ref_overall"))))
-    others = F.col("all_words") - F.aggregate("top.n", F.lit(0).cast("long"), lambda a, x: a + x)
-    return (totals.join(top, F.col("lang").eqNullSafe(F.col("ref_lang"))
-                        & (F.col("overall") == F.col("ref_overall")))
-            .select("overall", "ref_lang", F.col("top.word").alias("ref_words"),
-                    F.concat("top.n", F.array(others)).alias("ref_counts")))
+#: What a document weighs in a reference, shared among its words or characters in whole units, so
+#: that sums do not depend on their order.
+_WEIGHT = 2**26
+
+
+def _leaning(own: Column, overall: Column, every: Column, documents: int) -> Column:
+    """An own weight with ``documents`` average ones added."""
+    return own + documents * _WEIGHT * (overall / every)
+
+
+def word_references(docs: DataFrame, n_common: int, prior: int) -> DataFrame:
+    """``ref_lang``, ``ref_words`` and ``ref_counts`` for each language of rows with ``lang`` and
+    words ``w``: its commonest words, and their weights with that of all other words last.
+
+    Candidates are the ``n_common`` heaviest words of the language and of all languages. Documents
+    without a language form a group of their own."""
+    weights = stored(
+        docs.select("lang", F.explode("w").alias("word"),
+                    F.greatest(F.lit(1), F.floor(_WEIGHT / F.size("w"))).alias("weight"))
+        .groupBy("lang", "word").agg(F.sum("weight").alias("own")), "word_weights")
+    overall = stored(weights.groupBy("word").agg(F.sum("own").alias("overall")), "overall_weights")
+    every = overall.agg(F.sum("overall").alias("every"))
+    totals = weights.groupBy("lang").agg(F.sum("own").alias("own_total"))
+
+    by_weight = Window.partitionBy("lang").orderBy(F.desc("own"), "word")
+    heavy = (weights.withColumn("rank", F.row_number().over(by_weight)).filter(F.col("rank") <= n_common)
+             .select("lang", "word", "own"))
+    heavy_overall = overall.orderBy(F.desc("overall"), "word").limit(n_common)
+    # Weights of zero give every language a row for each overall word.
+    candidates = (heavy.unionByName(weights.join(F.broadcast(heavy_overall), "word").select("lang", "word", "own"))
+                  .unionByName(totals.select("lang", F.lit(0).cast("long").alias("own"))
+                               .join(F.broadcast(heavy_overall.select("word"))))
+                  .groupBy("lang", "word").agg(F.max("own").alias("own")))
+    leaning = (candidates.join(overall, "word").join(F.broadcast(every))
+               .withColumn("weight", _leaning(F.col("own"), F.col("overall"), F.col("every"), prior)))
+    top = (leaning.groupBy("lang").agg(F.slice(F.sort_array(F.collect_list(
+        F.struct((-F.col("weight")).alias("order"), "word", "weight"))), 1, n_common).alias("top")))
+    others = F.col("own_total") + prior * _WEIGHT - F.aggregate("top.weight", F.lit(0.0), lambda a, x: a + x)
+    return (top.join(totals.withColumnRenamed("lang", "ref_lang"), F.col("lang").eqNullSafe(F.col("ref_lang")))
+            .select("ref_lang", F.col("top.word").alias("ref_words"),
+                    F.concat("top.weight", F.array(F.greatest(F.lit(0.0), others))).alias("ref_counts")))
+
+
+def class_references(counted: DataFrame, prior: int) -> DataFrame:
+    """``class_lang`` and ``ref_classes``, the weights of the character classes, for each language."""
+    n = F.aggregate("classes", F.lit(0).cast("long"), lambda a, x: a + x)
+    sums = counted.groupBy("lang").agg(*[
+        F.sum(F.floor(F.col("classes")[i] * _WEIGHT / n)).alias(f"c{i}") for i in range(5)])
+    overall = sums.agg(*[F.sum(f"c{i}").alias(f"all{i}") for i in range(5)])
+    every = sum((F.col(f"all{i}") for i in range(1, 5)), F.col("all0"))
+    return sums.join(F.broadcast(overall)).select(F.col("lang").alias("class_lang"), F.array(*[
+        _leaning(F.col(f"c{i}"), F.col(f"all{i}"), every, prior) for i in range(5)]).alias("ref_classes"))
 
 
 def divergence_quality(docs: DataFrame, class_bound: float = 0.2, word_bound: float = 0.25,
                        short_text_allowance: float = 1.0, min_words: int = 50,
-                       n_common: int = 12, min_share: float = 0.001) -> DataFrame:
+                       n_common: int = 12, prior: int = 10) -> DataFrame:
     """Judge every document; returns ``doc_id``, its counts, distances and verdict.
 
     ``base_failed`` is true for fewer than ``min_words`` words (too short for a histogram
     to mean much) or when more than half of the words stand in repeated 3-word windows.
     The others are kept if both distances from their language's reference are within
     bounds. Small samples stray further from any distribution, so both bounds widen by
-    ``short_text_allowance / sqrt(n_words)``. Languages with less than ``min_share`` of all
-    words are too rare for a reference of their own, and their codes may be mistyped; their
-    documents are compared with all documents.
+    ``short_text_allowance / sqrt(n_words)``.
+
+    Every document of ``min_words`` words or more weighs the same in its language's reference,
+    however long it is. Each reference has ``prior`` average documents of all languages added: a
+    common language hardly notices, a rare one or a mistyped code leans on them.
 
     NULL and empty texts have no words, so they fail. Repeated rows are judged each for
     itself; other columns are ignored. An empty table gives an empty result.
     """
-    docs = docs.select("doc_id", "lang", F.coalesce("text", F.lit("")).alias("text"))
-    vocabulary = stored(common_words(docs, n_common, min_share), "common_words")
-    own = F.broadcast(vocabulary.filter("not overall").drop("overall"))
-    overall = F.broadcast(vocabulary.filter("overall").select(
-        F.col("ref_words").alias("all_ref_words"), F.col("ref_counts").alias("all_ref_counts")))
+    docs = docs.select("doc_id", "lang", F.coalesce("text", F.lit("")).alias("text")).withColumn("w", words("text"))
+    references = stored(word_references(docs.filter(F.size("w") >= min_words), n_common, prior), "common_words")
     hits = F.filter("w", lambda x: F.array_contains("ref_words", x))
     each = F.transform("ref_words", lambda c: F.size("hits") - F.size(F.array_remove("hits", c)))
     # Only the counts are stored: the reference for character classes is a sum over them.
     counted = stored(
-        text_counts(docs.withColumn("w", words("text")))
-        .join(own, F.col("lang").eqNullSafe(F.col("ref_lang")), "left")
-        .join(overall, F.lit(True), "left")
-        .withColumns({"rare": F.col("ref_words").isNull(),
-                      "ref_words": F.coalesce("ref_words", "all_ref_words"),
-                      "ref_counts": F.coalesce("ref_counts", "all_ref_counts")})
+        text_counts(docs).join(references, F.col("lang").eqNullSafe(F.col("ref_lang")), "left")
         .withColumn("hits", hits)
         .withColumn("word_counts", F.concat(each, F.array(F.size("w") - F.size("hits"))))
-        .drop("text", "w", "hits", "ref_lang", "ref_words", "all_ref_words", "all_ref_counts"),
-        "text_counts")
-    summed = F.array(*[F.sum(F.col("classes")[i]) for i in range(5)])
-    classes = F.broadcast(counted.filter("not rare").groupBy(F.col("lang").alias("ref_lang"))
-                          .agg(summed.alias("ref_classes")))
-    all_classes = F.broadcast(counted.agg(summed.alias("all_ref_classes")))
+        .drop("text", "w", "hits", "ref_lang", "ref_words"), "text_counts")
+    classes = stored(class_references(counted.filter(F.col("n_words") >= min_words), prior), "class_weights")
     allowance = F.lit(short_text_allowance) / F.sqrt(F.greatest("n_words", F.lit(1)))
 
     def near(distance: str, bound: float) -> Column:
         return F.coalesce(F.col(distance) <= bound + allowance, F.lit(True))
 
     return (
-        counted.join(classes, F.col("lang").eqNullSafe(F.col("ref_lang")), "left")
-        .join(all_classes, F.lit(True), "left")
-        .withColumn("ref_classes", F.coalesce("ref_classes", "all_ref_classes"))
+        counted.join(classes, F.col("lang").eqNullSafe(F.col("class_lang")), "left")
         .withColumns({
             "base_failed": (F.col("n_words") < min_words)
             | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")),

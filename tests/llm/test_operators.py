@@ -52,13 +52,23 @@ def test_quality_counts_and_verdict(docs, no_docs, texts):
         repeated = {k + j for k, w in enumerate(windows) if counts[w] > 1 for j in range(3)}
         assert (rows[i].n_words, rows[i].n_repeat_words) == (len(words), len(repeated))
         assert rows[i].word_chars == sum(map(len, words))
-    # One text of filler outweighs this small corpus; verdicts are for the rest of it.
-    short = quality.divergence_quality(docs.filter("length(text) < 50000")).collect()
-    kept = {r.doc_id for r in short if r.kept}
-    assert kept == set(range(63))
+        solid = "".join(words)
+        assert rows[i].n_symbols == sum(c in "#*$%&|<>" for c in solid)
+        filled = [line for line in (text or "").split("\n") if py_words(line)]
+        assert rows[i].n_dup_lines == len(filled) - len(set(filled))
+    # The long text of filler weighs no more than others.
+    assert {i for i, r in rows.items() if r.kept} == set(range(63))
     assert quality.divergence_quality(no_docs).count() == 0
 
 
+def test_one_long_text_changes_no_other_verdict(docs, spark):
+    # Made-up words, more of them than in all other texts.
+    long_text = " ".join(f"made{i}up" for i in range(60_000))
+    more = docs.select("doc_id", "lang", "text").union(spark.createDataFrame(
+        [(9999, "en", long_text)], "doc_id long, lang string, text string"))
+    assert {r.doc_id for r in quality.divergence_quality(more).filter("kept").collect()} == set(range(63))
+
+
 def test_quality_judges_documents_of_rare_languages(docs, texts, spark):
     # Made up: a mistyped language code with one text of symbols and one like all others.
     common = [(i, t, "en") for i, t in enumerate(texts[:60] * 40)]
