@@ -107,8 +107,8 @@ def word_references(docs: DataFrame, n_common: int, prior: int) -> DataFrame:
     Candidates are the ``n_common`` heaviest words of the language and of all languages. Documents
     without a language form a group of their own."""
     weights = stored(
-        docs.select("lang", F.explode("w").alias("word"),
-                    F.greatest(F.lit(1), F.floor(_WEIGHT / F.size("w"))).alias("weight"))
+        docs.select("lang", "w", F.greatest(F.lit(1), F.floor(_WEIGHT / F.size("w"))).alias("weight"))
+        .select("lang", F.explode("w").alias("word"), "weight")
         .groupBy("lang", "word").agg(F.sum("weight").alias("own")), "word_weights")
     overall = stored(weights.groupBy("word").agg(F.sum("own").alias("overall")), "overall_weights")
     every = overall.agg(F.sum("overall").alias("every"))
