@@ -8,8 +8,9 @@ share a bucket.
 Equal sets are merged first. In each bucket all members are then compared with one centre,
 so candidates grow with the documents and not with their pairs, and every candidate is
 confirmed on the full sets. Documents that still share a bucket with another group are
-joined exactly: sets that overlap enough have one of their rarest shingles in common, so
-only those are matched.
+matched exactly: sets that overlap enough have one of their rarest shingles in common. Each
+document is compared with one member of every group that it has such a shingle in common
+with, and then only with members that differ from that one in the same way.
 """
 
 from __future__ import annotations
@@ -141,34 +142,63 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, length: int) ->
     return pairs.join(side["a"], "a").join(side["b"], "b").filter(alike).select("a", "b")
 
 
-def rare_shingle_pairs(open_docs: DataFrame, texts: DataFrame, percent: int, length: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of different groups that may overlap by ``percent``; misses none.
+def _rarest(lists: DataFrame, keep: Column) -> DataFrame:
+    """The first ``keep`` of each row's ``items``, ordered from rare to common among the rows of the
+    same ``of``: ``item`` and its place ``pos`` in that order. Items of a single row are left out."""
+    row = [c for c in lists.columns if c != "items"]
+    items = stored(lists.select(*row, F.explode("items").alias("item")), "items")
+    return (items.join(items.groupBy("of", "item").agg(F.count("*").alias("df")), ["of", "item"])
+            .groupBy(*row).agg(F.sort_array(F.collect_list(F.struct("df", "item"))).alias("ordered"))
+            .select(*row, F.posexplode(F.slice("ordered", 1, keep.cast("int")))).filter("col.df > 1")
+            .select(*row, "pos", F.col("col.item").alias("item")))
 
-    ``open_docs`` has ``id``, ``n`` (its set's size) and ``root`` (its group).
+
+def groups_in_reach(sets: DataFrame, percent: int) -> DataFrame:
+    """Each document's ``id`` with the larger groups ``of`` that may hold a set that overlaps with its
+    own by ``percent``; misses none.
+
+    ``sets`` has ``id``, ``items``, ``n`` (their number), ``root`` (its group) and the group's ``size``.
     Order shingles from rare to common. The first one that two sets share leaves room, in what
     follows it in each set, for the whole overlap that they need. So it is among the first few.
     """
-    shingles = stored(_texts_of(open_docs.select(F.col("id").alias("doc_id")), texts)
-                      .groupBy(F.col("doc_id").alias("id")).agg(F.any_value("text").alias("text"))
-                      .select("id", F.explode(text_shingles("text", length)).alias("shingle")), "open_shingles")
-    n = F.size("ordered")
-    first_few = (n - F.ceil(n * percent / 100) + 1).cast("int")
-    rare = (shingles.join(shingles.groupBy("shingle").agg(F.count("*").alias("df")), "shingle")
-            .groupBy("id")
-            .agg(F.sort_array(F.collect_list(F.struct("df", "shingle"))).alias("ordered"))
-            .select("id", F.posexplode(F.slice("ordered", 1, first_few))).filter("col.df > 1")
-            .select("id", "pos", F.col("col.shingle").alias("shingle")))
-    rare = stored(rare.join(open_docs, "id"), "rare_shingles")
-    # Most holders of a shingle may be in one group already; they need no pairs among them.
-    largest = (rare.groupBy("shingle", "root").agg(F.count("*").alias("size")).groupBy("shingle")
-               .agg(F.max_by("root", F.struct("size", "root")).alias("main"), F.count("*").alias("groups"))
-               .filter("groups > 1").drop("groups"))
-    left = rare.join(largest, "shingle").filter("root <> main")
-    right = rare.select("shingle", *[F.col(c).alias(f"{c}2") for c in ("id", "n", "root", "pos")])
-    room = F.least(F.col("n") - F.col("pos"), F.col("n2") - F.col("pos2"))
-    return (left.join(right, "shingle")
-            .filter("root <> root2 and (root2 = main or id < id2)")
-            .filter(room * (100 + percent) >= (F.col("n") + F.col("n2")) * percent)
+    rare = stored(_rarest(sets.withColumn("of", F.lit(0)), F.expr(f"n - ceil(n * {percent} / 100) + 1"))
+                  .drop("of"), "rare_shingles")
+    # Documents meet groups and not their members, of which there may be many.
+    groups = rare.groupBy("item", F.col("root").alias("of"), F.col("size").alias("size2")).agg(
+        F.min("n").alias("low"), F.max("n").alias("high"), F.max(F.col("n") - F.col("pos")).alias("room"))
+    return (rare.join(groups, "item").filter("size < size2 or size = size2 and root < of")
+            .filter(F.least(F.col("n") - F.col("pos"), "room") * (100 + percent)
+                    >= (F.col("n") + F.col("low")) * percent)
+            .filter(f"n * 100 >= low * {percent} and high * 100 >= n * {percent}")
+            .select("id", "of").distinct())
+
+
+def shared_difference_pairs(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of a document and a member of a group that may overlap by ``percent``.
+
+    ``apart`` has ``id``, ``of`` (a group) and ``centre``, a member of it that is not similar to the
+    document; ``sets`` is as in :func:`groups_in_reach`. What differs between two sets is what
+    differs between one of them and the centre, less what both differ in. The document
+    alone is too far from the centre, so a similar member shares more than half of its own differences
+    with it. One of these is among the rarer half, which hardly any other member has.
+    """
+    near, far = 100 - percent, 100 + percent
+    members = sets.select("id", F.col("root").alias("of")).join(
+        apart.select("of", "centre").distinct(), "of").filter("id <> centre")
+    both = (apart.select("id", "of", "centre", F.lit(False).alias("inside"))
+            .unionByName(members.withColumn("inside", F.lit(True)))
+            .join(sets.select("id", "n", "items"), "id")
+            .join(sets.select(F.col("id").alias("centre"), F.col("n").alias("n_centre"),
+                              F.col("items").alias("others")), "centre"))
+    lists = both.select("id", "of", "inside", "n", "n_centre", F.concat(
+        F.array_except("items", "others"), F.array_except("others", "items")).alias("items")).withColumn(
+        "d", F.size("items"))
+    shared = F.expr(f"if(inside, floor((d * {far} - (n - n_centre) * {near}) / {2 * far}) + 1, "
+                    f"greatest(1, ceil((d * {far} - (n + n_centre) * {near}) / {2 * far})))")
+    first = stored(_rarest(lists, F.col("d") - shared + 1), "rare_differences")
+    right = first.filter("inside").select("of", "item", *[F.col(c).alias(f"{c}2") for c in ("id", "n", "d", "pos")])
+    return (first.filter("not inside").join(right, ["of", "item"])
+            .filter(f"least(d - pos, d2 - pos2) * {2 * far} >= (d + d2) * {far} - (n + n2) * {near}")
             .filter(_sizes_fit(percent))
             .select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b")).distinct())
 
@@ -229,8 +259,24 @@ def near_duplicates(docs: DataFrame, percent: int = 80, star_rounds: int = 1,
         if members.isEmpty():
             break
         if turn == star_rounds:
-            open_docs = stored(members.select("id", "root").distinct().join(sizes.select("id", "n"), "id"), "open")
-            roots = grouped(rare_shingle_pairs(open_docs, texts, percent, shingle_words))
+            # The documents in the largest buckets are the most like the rest of their groups.
+            open_docs = stored(members.groupBy("id", "root").agg(F.sum("size").alias("shared")), "open")
+            groups = open_docs.groupBy(F.col("root").alias("of")).agg(
+                F.count("*").alias("size"), F.max_by("id", F.struct("shared", "id")).alias("centre"))
+            sets_of = stored(
+                _texts_of(open_docs.select(F.col("id").alias("doc_id")), texts)
+                .groupBy(F.col("doc_id").alias("id")).agg(F.any_value("text").alias("text"))
+                .select("id", text_shingles("text", shingle_words).alias("items"))
+                .join(open_docs.select("id", F.col("root").alias("of")), "id").join(groups, "of")
+                .select("id", "items", F.size("items").alias("n"), F.col("of").alias("root"), "size"), "open_sets")
+            reach = stored(groups_in_reach(sets_of, percent).join(groups, "of"), "reach")
+            roots = grouped(reach.select(F.least("id", "centre").alias("a"),
+                                         F.greatest("id", "centre").alias("b")).distinct())
+            now = [roots.select(F.col("node").alias(x), F.col("root").alias(f"{x}_root")) for x in ("id", "centre")]
+            apart = stored(reach.filter("size > 1").join(now[0], "id", "left").join(now[1], "centre", "left")
+                           .filter("coalesce(id_root, id) <> coalesce(centre_root, centre)")
+                           .select("id", "of", "centre"), "apart")
+            roots = grouped(shared_difference_pairs(apart, sets_of, percent))
             break
         roots = grouped(
             members.filter("root <> c.root")

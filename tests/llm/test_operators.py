@@ -109,6 +109,37 @@ def test_near_duplicates_equal_brute_force(docs, no_docs, texts, length, options
     assert near_dedup.near_duplicates(no_docs).count() == 0
 
 
+def test_documents_just_outside_a_large_group_are_not_compared_with_all_of_it(spark, monkeypatch):
+    # Made up: copies of one text with few words changed, and copies with nearly too many changed.
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for changes in [2] * 150 + [7, 8, 9, 10] * 15:
+        text = list(base)
+        for k in rng.sample(range(150), changes):
+            text[k] = f"x{rng.randrange(500)}"
+        texts.append(text)
+    sets = [set(zip(t, t[1:])) for t in texts]
+    root = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if root[a] != root[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    compared = []
+    confirmed = near_dedup._confirmed
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(near_dedup, "_confirmed", counted)
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = near_dedup.near_duplicates(table, shingle_words=2).collect()
+    assert [r.component_id for r in sorted(rows, key=lambda r: r.doc_id)] == root
+    assert 1 < len(set(root)) and sum(compared) < 10 * len(texts)
+
+
 def test_pipeline_stages_tell_rows_without_or_with_equal_ids_apart(spark, texts):
     rows = [(1, texts[0]), (1, texts[0]), (None, texts[2]), (None, texts[3]), (None, texts[0]), (7, texts[2])]
     table = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows],
