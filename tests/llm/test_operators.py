@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from lakeshore.llm import html_text, language_model, mixing, near_dedup, nearest, packing, quality
 from lakeshore.llm import revisits, tokenizing, toxicity, training_order
+from lakeshore.llm.storage import stored
 from lakeshore.llm.text import py_words
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, size string, row string"
@@ -229,6 +230,41 @@ def test_language_model_holds_ngrams_of_rare_words(spark):
     assert score[0] > score[1] + 3
 
 
+def test_language_model_stores_few_bytes_a_word(spark):
+    rng = random.Random(5)
+    train = spark.createDataFrame([(i, " ".join(f"w{int(rng.paretovariate(0.6)) % 20_000}" for _ in range(1000)))
+                                   for i in range(200)], "doc_id long, text string").repartition(1)
+    folder = spark.conf.get("spark.checkpoint.dir")
+
+    def size():
+        return sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(folder) for f in files)
+
+    before = size()
+    assert language_model.score_language(train, train).count() == 200
+    assert size() - before < 12 * 200_000
+
+
+def test_language_model_takes_training_texts_by_condition(spark, docs):
+    some = F.col("doc_id") % 3 == 0
+    one, other = (sorted(map(tuple, language_model.score_language(docs, train).collect()), key=str)
+                  for train in (some, docs.filter(some)))
+    assert one == other
+
+
+def test_shuffle_files_go_when_a_result_is_stored(spark):
+    def files():
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return {f for folder in folders for _, _, names in os.walk(folder) for f in names if f.endswith(".data")}
+
+    before = files()
+    assert stored(spark.range(100_000).repartition(4, "id"), "numbers").count() == 100_000
+    until = time.time() + 20
+    while files() - before and time.time() < until:
+        time.sleep(0.2)
+    # The count has a shuffle of its own, of a few bytes for each file read.
+    assert len(files() - before) <= 4
+
+
 def test_toxic_stems_are_found_with_their_offsets(docs):
     rng = random.Random(1)
     clean = [" ".join(rng.choices([f"w{i}" for i in range(300)], k=80)) for _ in range(200)]
