@@ -45,14 +45,12 @@ def text_shingles(text: str, length: int) -> Column:
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
     """One row of ``BINS`` minima for each set of 64-bit hashes; an empty set gives all ones."""
-    sizes = [len(s) for s in sets]
-    flat = np.concatenate([np.asarray(s, "int64") for s in sets] or [[]]).astype("int64").view("uint64")
-    mixed = flat * np.uint64(0x9E3779B97F4A7C15)
-    mixed ^= mixed >> np.uint64(32)
-    bins = (mixed * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(33)) % np.uint64(BINS)
-    out = np.full(len(sets) * BINS, _EMPTY)
-    np.minimum.at(out, np.repeat(np.arange(len(sets)), sizes) * BINS + bins.astype("int64"), mixed)
-    out = out.reshape(-1, BINS)
+    out = np.full((len(sets), BINS), _EMPTY)
+    for row, shingles in zip(out, sets, strict=True):  # one at a time, as there may be millions in all
+        mixed = np.asarray(shingles, "int64").view("uint64") * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(32)
+        bins = (mixed * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(33)) % np.uint64(BINS)
+        np.minimum.at(row, bins.astype("int64"), mixed)
 
     orders = np.argsort(np.random.default_rng(7).random((BINS, BINS)), axis=1)
     filled = out != _EMPTY

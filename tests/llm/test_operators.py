@@ -4,6 +4,7 @@ import math
 import os
 import random
 import time
+import tracemalloc
 from collections import Counter
 from zlib import crc32
 
@@ -265,6 +266,17 @@ def test_shuffle_files_go_when_a_result_is_stored(spark):
     assert len(files() - before) <= 4
 
 
+def test_signatures_of_many_sets_take_little_memory():
+    sets = [np.arange(i, i + 20_000) * 7919 for i in range(100)]
+    near_dedup.signatures(sets[:1])
+    tracemalloc.start()
+    found = near_dedup.signatures(sets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8_000_000
+    assert (found[7] == near_dedup.signatures([sets[7]])[0]).all()
+
+
 def test_toxic_stems_are_found_with_their_offsets(docs):
     rng = random.Random(1)
     clean = [" ".join(rng.choices([f"w{i}" for i in range(300)], k=80)) for _ in range(200)]
