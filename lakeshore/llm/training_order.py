@@ -17,10 +17,13 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeshore.llm.storage import stored
+from lakeshore.llm.storage import brief_shuffles, stored
 from lakeshore.llm.tokenizing import END, ship_vocabulary, worker_tokenizer
 from lakeshore.session import work_path
 
+#: How many times, at most, shards are written; each time a part of them.
+_WRITES = 4
+
 
 def permuted(index: np.ndarray, size: int, key: int, rounds: int = 4) -> np.ndarray:
     """The place of each ``index`` in a permutation of ``range(size)`` that ``key`` selects."""
@@ -91,10 +94,14 @@ def write_training_order(docs: DataFrame, tokenizer_dir: str, key: int = 1, leng
     ordered = (placed.join(F.broadcast(starts), "file")
                .withColumn("slot", slot(F.col("start") + F.col("row")))
                .withColumn("shard", F.floor(F.col("slot") / shard_rows)))
-    if shards:
-        (ordered.select("shard", "slot", F.col("record").cast("string").alias("record"))
-         .repartitionByRange(shards, "shard").sortWithinPartitions("shard", "slot")
-         .select("shard", "record").write.partitionBy("shard").text(folder))
+    # Only a part of the records is in a shuffle at any time, beside the stored ones and the shards.
+    step = max(1, -(-shards // _WRITES))
+    for first in range(0, shards, step):
+        with brief_shuffles(spark):
+            (ordered.filter(F.col("shard").between(first, first + step - 1))
+             .select("shard", "slot", F.col("record").cast("string").alias("record"))
+             .repartitionByRange(min(step, shards - first), "shard").sortWithinPartitions("shard", "slot")
+             .select("shard", "record").write.mode("append").partitionBy("shard").text(folder))
     position = (F.col("slot") % shard_rows) * record_bytes(length)
     return ordered.select("doc_id", "piece", "n_tokens", "slot", "shard",
                           position.alias("position")), folder
