@@ -260,7 +260,7 @@ def test_shuffle_files_go_when_a_result_is_stored(spark):
     before = files()
     assert stored(spark.range(100_000).repartition(4, "id"), "numbers").count() == 100_000
     until = time.time() + 20
-    while files() - before and time.time() < until:
+    while len(files() - before) > 4 and time.time() < until:
         time.sleep(0.2)
     # The count has a shuffle of its own, of a few bytes for each file read.
     assert len(files() - before) <= 4
