@@ -245,6 +245,22 @@ def test_language_model_stores_few_bytes_a_word(spark):
     assert size() - before < 12 * 200_000
 
 
+def test_language_model_sends_failure_weights_only_to_texts_outside_training(spark):
+    rng = random.Random(6)
+    docs = spark.createDataFrame([(i, " ".join(f"w{int(rng.paretovariate(0.8)) % 5000}" for _ in range(500)))
+                                  for i in range(200)], "doc_id long, text string").repartition(8, "doc_id")
+    folder = spark.conf.get("spark.checkpoint.dir")
+
+    def sent(outside):
+        """Bytes of what was added up for the contexts, if some documents are not trained on."""
+        before = set(os.listdir(folder))
+        assert language_model.score_language(docs, F.col("doc_id") >= outside).count() == 200
+        return sum(os.path.getsize(os.path.join(folder, d, f)) for d in set(os.listdir(folder)) - before
+                   if d.startswith("ngram_contexts") for f in os.listdir(os.path.join(folder, d)))
+
+    assert sent(0) < 2000 < 20_000 < sent(100)
+
+
 def test_language_model_takes_training_texts_by_condition(spark, docs):
     some = F.col("doc_id") % 3 == 0
     one, other = (sorted(map(tuple, language_model.score_language(docs, train).collect()), key=str)
