@@ -261,6 +261,13 @@ def test_language_model_sends_failure_weights_only_to_texts_outside_training(spa
     assert sent(0) < 2000 < 20_000 < sent(100)
 
 
+def test_hashes_are_ranked_as_by_unique():
+    near = np.arange(5000) % 70  # equal in all the bits that are sorted first
+    for hashes in (near[:0], near, near[::-1] - 35, np.array([2**63 - 1, -2**63, 7, -1, 7]), near * 2**55):
+        for found, expected in zip(language_model.ranked(hashes), np.unique(hashes, return_inverse=True), strict=True):
+            assert found.tolist() == expected.tolist()
+
+
 def test_language_model_takes_training_texts_by_condition(spark, docs):
     some = F.col("doc_id") % 3 == 0
     one, other = (sorted(map(tuple, language_model.score_language(docs, train).collect()), key=str)
