op1_quality_rules: add up word by word only the words that may be common

Symptom: Finding the dozen commonest words of each language shuffled more data than the documents themselves hold.
Evidence: Over 0.51 GB of documents 549 MB were shuffled, 364 MB of it the weights of every different word in each task, nearly all of them rare.
Fix: Words are weighed in 16,384 groups by their hash first, and only words of groups heavy enough to hold a common word are added up one by one; results are exactly the same, texts are read once more but split once per reading.
Effect: at 0.6 GB of input CPU 604 -> 519 s, shuffle 0.48 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.83 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 134 -> 70 MB; at 6 GB of input CPU 3817 -> 3130 s, shuffle 2.86 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 13.42 -> 18.22 GB, longest task 51 -> 47 s, peak JVM execution memory of a task 235 -> 72 MB; with hot keys, at 0.6 GB of input CPU 349 -> 245 s, shuffle 0.22 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.54 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 84 -> 69 MB.

@@ -93,6 +93,8 @@ def js_distance(p: Column, q: Column) -> Column:
 #: What a document weighs in a reference, shared among its words or characters in whole units, so
 #: that sums do not depend on their order.
 _WEIGHT = 2**26
+#: Words are weighed in so many groups, by their hash, before any are added up one by one.
+_WORD_GROUPS = 2**14
 
 
 def _leaning(own: Column, overall: Column, every: Column, documents: int) -> Column:
@@ -100,19 +102,63 @@ def _leaning(own: Column, overall: Column, every: Column, documents: int) -> Col
     return own + documents * _WEIGHT * (overall / every)
 
 
-def word_references(docs: DataFrame, n_common: int, prior: int) -> DataFrame:
+def _with_all(weights: DataFrame, key: str) -> DataFrame:
+    """``weight`` by ``lang`` and ``key``, and with ``all`` = 1 that of all languages together."""
+    return (weights.groupingSets([["lang", key], [key]], "lang", key)
+            .agg(F.grouping("lang").alias("all"), F.sum("weight").alias("weight")))
+
+
+def _heaviest(weights: DataFrame, n: int) -> DataFrame:
+    """The ``n`` heaviest rows of each language and of all together, from those of :func:`_with_all`."""
+    place = F.row_number().over(Window.partitionBy("all", "lang").orderBy(F.desc("weight")))
+    return weights.withColumn("place", place).filter(F.col("place") <= n).drop("place")
+
+
+def common_word_weights(found: DataFrame, groups: DataFrame, n_common: int) -> DataFrame:
+    """``weight`` by ``lang`` and ``word`` for the ``n_common`` heaviest words of each language and of
+    all languages, and for some others. A word that is in the result is there with all its languages.
+
+    ``found`` has a row for each word of each text, ``groups`` the weights of the words' groups. A word
+    weighs no more than its group, and most words are rare. So only the words of the heaviest groups
+    are added up one by one, then those of any other group that might hold one of the heaviest words."""
+
+    def by_word(chosen: DataFrame) -> DataFrame:
+        return stored(found.join(F.broadcast(chosen), "group", "left_semi")
+                      .groupBy("lang", "word").agg(F.sum("weight").alias("weight")), "word_weights")
+
+    bounds = stored(_with_all(groups, "group"), "group_bounds")
+    # Stored, because groups of equal weight may be taken either way when this is worked out again.
+    first = stored(_heaviest(bounds, 2 * n_common).select("group").distinct(), "heavy_groups")
+    weights = by_word(first)
+    top = _heaviest(_with_all(weights, "word"), n_common)
+    # Of equal weights, groups come before words: one of their words may be first by its letters.
+    heavier_words = F.sum("is_word").over(
+        Window.partitionBy("all", "lang").orderBy(F.desc("weight"), "is_word"))
+    others = (bounds.join(first, "group", "left_anti").withColumn("is_word", F.lit(0))
+              .unionByName(top.withColumn("is_word", F.lit(1)), allowMissingColumns=True)
+              .withColumn("heavier_words", heavier_words)
+              .filter((F.col("is_word") == 0) & (F.col("heavier_words") < n_common))
+              .select("group").distinct())
+    return weights if others.isEmpty() else weights.unionByName(by_word(others))
+
+
+def word_references(docs: DataFrame, min_words: int, n_common: int, prior: int) -> DataFrame:
     """``ref_lang``, ``ref_words`` and ``ref_counts`` for each language of rows with ``lang`` and
-    words ``w``: its commonest words, and their weights with that of all other words last.
+    ``min_words`` words ``w`` or more: its commonest words, and their weights with that of all other
+    words last.
 
     Candidates are the ``n_common`` heaviest words of the language and of all languages. Documents
     without a language form a group of their own."""
-    weights = stored(
-        docs.select("lang", "w", F.greatest(F.lit(1), F.floor(_WEIGHT / F.size("w"))).alias("weight"))
-        .select("lang", F.explode("w").alias("word"), "weight")
-        .groupBy("lang", "word").agg(F.sum("weight").alias("own")), "word_weights")
+    share = F.floor(F.try_divide(F.lit(_WEIGHT), F.size("w")))
+    # Short texts are left out where words are taken: a filter would split every text once more.
+    found = (docs.select("lang", "w", F.greatest(F.lit(1), share).alias("weight"))
+             .select("lang", F.explode(F.when(F.size("w") >= min_words, F.col("w"))).alias("word"), "weight")
+             .withColumn("group", F.pmod(F.hash("word"), F.lit(_WORD_GROUPS))))
+    groups = stored(found.groupBy("lang", "group").agg(F.sum("weight").alias("weight")), "word_groups")
+    totals = groups.groupBy("lang").agg(F.sum("weight").alias("own_total"))
+    every = groups.agg(F.sum("weight").alias("every"))
+    weights = common_word_weights(found, groups, n_common).withColumnRenamed("weight", "own")
     overall = stored(weights.groupBy("word").agg(F.sum("own").alias("overall")), "overall_weights")
-    every = overall.agg(F.sum("overall").alias("every"))
-    totals = weights.groupBy("lang").agg(F.sum("own").alias("own_total"))
 
     by_weight = Window.partitionBy("lang").orderBy(F.desc("own"), "word")
     heavy = (weights.withColumn("rank", F.row_number().over(by_weight)).filter(F.col("rank") <= n_common)
@@ -163,7 +209,7 @@ def divergence_quality(docs: DataFrame, class_bound: float = 0.2, word_bound: fl
     itself; other columns are ignored. An empty table gives an empty result.
     """
     docs = docs.select("doc_id", "lang", F.coalesce("text", F.lit("")).alias("text")).withColumn("w", words("text"))
-    references = stored(word_references(docs.filter(F.size("w") >= min_words), n_common, prior), "common_words")
+    references = stored(word_references(docs, min_words, n_common, prior), "common_words")
     hits = F.filter("w", lambda x: F.array_contains("ref_words", x))
     each = F.transform("ref_words", lambda c: F.size("hits") - F.size(F.array_remove("hits", c)))
     # Only the counts are stored: the reference for character classes is a sum over them.

@@ -17,6 +17,7 @@ from lakeshore.llm import html_text, language_model, mixing, near_dedup, nearest
 from lakeshore.llm import revisits, tokenizing, toxicity, training_order
 from lakeshore.llm.storage import stored
 from lakeshore.llm.text import py_words
+from lakeshore.llm.text import words as text_words
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, size string, row string"
 
@@ -81,6 +82,55 @@ def test_quality_judges_documents_of_rare_languages(docs, texts, spark):
     assert not rows[5000].base_failed and not rows[5000].kept and rows[5001].kept
 
 
+def test_common_words_equal_brute_force(docs, spark, monkeypatch):
+    """Also where all words of a language weigh the same, so that no few groups hold its heaviest."""
+    flat = " ".join(f"even{i}" for i in range(90))
+    table = (docs.select("lang", "text").union(spark.createDataFrame(
+        [("flat", flat), ("flat", flat), ("flat", None), ("flat", "too short")], "lang string, text string")))
+    summed = []
+    monkeypatch.setattr(quality, "stored", lambda df, name: summed.append(name) or stored(df, name))
+    found = {r.ref_lang: r for r in quality.word_references(
+        table.withColumn("w", text_words("text")), 50, 3, 10).collect()}
+    assert summed.count("word_weights") == 2
+
+    own = {}
+    for lang, text in table.collect():
+        words = py_words(text)
+        for word in words if len(words) >= 50 else []:
+            own.setdefault(lang, Counter())[word] += 2**26 // len(words)
+    overall = sum(own.values(), Counter())
+    every = overall.total()
+    assert found.keys() == own.keys()
+
+    def heaviest(weights):
+        return sorted(weights, key=lambda word: (-weights[word], word))[:3]
+
+    for lang, weights in own.items():
+        leaning = {word: weights[word] + 10 * 2**26 * (overall[word] / every)
+                   for word in {*heaviest(weights), *heaviest(overall)}}
+        assert found[lang].ref_words == heaviest(leaning)
+        top = [leaning[word] for word in heaviest(leaning)]
+        assert found[lang].ref_counts == pytest.approx([*top, weights.total() + 10 * 2**26 - sum(top)])
+
+
+def test_rare_words_are_not_summed_one_by_one(spark, monkeypatch):
+    # Made up: twenty common words, and many that come once each.
+    common = " ".join(f"common{i}" for i in range(20))
+    table = spark.createDataFrame(
+        [(i, "en", " ".join([common, *(f"made{i}x{k}" for k in range(400))])) for i in range(60)],
+        "doc_id long, lang string, text string")
+    rows = Counter()
+
+    def counted(df, name):
+        table = stored(df, name)
+        rows[name] += table.count()
+        return table
+
+    monkeypatch.setattr(quality, "stored", counted)
+    assert quality.divergence_quality(table).count() == 60
+    assert 20 <= rows["word_weights"] < 1000
+
+
 def test_mix_meets_its_targets(docs, no_docs):
     rows = mixing.mix_sources(docs).select("doc.source", "size", "source_size", "target", "taken").collect()
     assert len(rows) == docs.count() and all(0 <= r.taken <= 3 * r["size"] for r in rows)
